@@ -43,3 +43,25 @@ def encode_event_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("group.group_country").alias("group_country"),
     )
     return _distinct_rsvps(spark, tables_dir).select("rsvp_id", "mtime", card.alias("card"))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+
+PROJECT_NESTED_SQL = """
+SELECT "group".group_country AS group_country, "group".group_name AS group_name,
+       "group".group_state AS group_state,
+       CASE WHEN "group".group_topics IS NULL THEN NULL
+            ELSE list_transform("group".group_topics, lambda t: t.topic_name) END AS topic_name,
+       month(to_timestamp(floor(mtime / 1000))) AS month,
+       day(to_timestamp(floor(mtime / 1000))) AS day,
+       hour(to_timestamp(floor(mtime / 1000))) AS hour,
+       to_timestamp(floor(mtime / 1000)) AS time
+FROM rsvps
+"""
+
+TOPIC_NAMES_SQL = """
+SELECT DISTINCT rsvp_id, mtime,
+       CASE WHEN "group".group_topics IS NULL THEN NULL
+            ELSE list_transform("group".group_topics, lambda t: t.topic_name) END AS topic_names
+FROM rsvps
+"""

@@ -124,3 +124,122 @@ def hour_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _runs(spark, tables_dir).select(
         "run_id", hour_label(hours_before(end, 6)).alias("time_start"),
         hour_label(end).alias("time_end"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each job returns, with the default parameters. Tests compare
+# the jobs with these.
+
+FILTER_TIME_RANGE_SQL = """
+SELECT * FROM rsvp_facts
+WHERE time BETWEEN TIMESTAMPTZ '2025-02-10 12:00:00+00' AND TIMESTAMPTZ '2025-02-10 18:00:00+00'
+"""
+
+FILTER_COUNTRY_SQL = "SELECT * FROM rsvp_facts WHERE group_country = 'us'"
+
+ENRICH_STATE_NAME_SQL = """
+SELECT f.group_state, s.name AS state_name
+FROM (SELECT DISTINCT group_state FROM rsvp_facts WHERE group_country = 'us') f
+LEFT JOIN state_codes s ON upper(f.group_state) = s.code
+"""
+
+RSVPS_BY_COUNTRY_SQL = """
+SELECT group_country AS country, count(*) AS count FROM rsvp_facts
+WHERE time BETWEEN TIMESTAMPTZ '2025-02-10 12:00:00+00' AND TIMESTAMPTZ '2025-02-10 18:00:00+00'
+GROUP BY group_country
+"""
+
+GROUPS_BY_STATE_SQL = """
+SELECT s.name AS state,
+       coalesce(list_sort(list(DISTINCT f.group_name) FILTER (WHERE f.group_name IS NOT NULL)),
+                []::VARCHAR[]) AS group_names
+FROM rsvp_facts f LEFT JOIN state_codes s ON upper(f.group_state) = s.code
+WHERE f.group_country = 'us'
+  AND f.time BETWEEN TIMESTAMPTZ '2025-02-10 15:00:00+00' AND TIMESTAMPTZ '2025-02-10 18:00:00+00'
+GROUP BY s.name
+"""
+
+TOPIC_FREQUENCIES_SQL = """
+SELECT country, topic, count(*) AS count FROM (
+  SELECT group_country AS country, unnest(topic_name) AS topic FROM rsvp_facts
+  WHERE time BETWEEN TIMESTAMPTZ '2025-02-10 12:00:00+00' AND TIMESTAMPTZ '2025-02-10 18:00:00+00')
+WHERE topic IS NOT NULL GROUP BY country, topic
+"""
+
+TOP_TOPIC_BY_COUNTRY_SQL = f"""
+SELECT country, topic, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY count DESC, topic) AS rn
+  FROM ({TOPIC_FREQUENCIES_SQL})) WHERE rn = 1
+"""
+
+TOP_TOPIC_OVERALL_SQL = """
+SELECT country, topic, count FROM (
+  SELECT country, topic, count(*) AS count,
+         row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, topic) AS rn
+  FROM (SELECT group_country AS country, unnest(topic_name) AS topic FROM rsvp_facts)
+  WHERE topic IS NOT NULL GROUP BY country, topic) WHERE rn = 1
+"""
+
+UNKNOWN_STATE_CODES_SQL = """
+SELECT group_state, count(*) AS rows FROM rsvp_facts f
+WHERE group_country = 'us'
+  AND NOT EXISTS (SELECT 1 FROM state_codes s WHERE s.code = upper(f.group_state))
+GROUP BY group_state
+"""
+
+FACT_HOUR_DUPLICATES_SQL = """
+SELECT month, day, hour, sum(n) AS rows, count(*) AS distinct_rows,
+       sum(n) - count(*) AS extra_copies
+FROM (SELECT group_country, group_name, group_state, topic_name, month, day, hour, time,
+             count(*) AS n
+      FROM rsvp_facts GROUP BY ALL)
+GROUP BY month, day, hour
+"""
+
+_HOURS_SQL = """
+SELECT unnest(generate_series(TIMESTAMPTZ '2025-02-03 01:00:00+00',
+                              TIMESTAMPTZ '2025-02-17 00:00:00+00', INTERVAL 1 HOUR)) AS hour_end
+"""
+
+COUNTRY_COUNTS_EVERY_HOUR_SQL = f"""
+SELECT h.hour_end, f.group_country AS country, count(*) AS count
+FROM ({_HOURS_SQL}) h JOIN rsvp_facts f
+  ON f.time BETWEEN h.hour_end - INTERVAL 6 HOUR AND h.hour_end
+GROUP BY h.hour_end, f.group_country
+"""
+
+STATE_GROUPS_EVERY_HOUR_SQL = f"""
+SELECT h.hour_end, s.name AS state,
+       coalesce(list_sort(list(DISTINCT f.group_name) FILTER (WHERE f.group_name IS NOT NULL)),
+                []::VARCHAR[]) AS group_names
+FROM ({_HOURS_SQL}) h JOIN rsvp_facts f
+  ON f.time BETWEEN h.hour_end - INTERVAL 3 HOUR AND h.hour_end
+LEFT JOIN state_codes s ON upper(f.group_state) = s.code
+WHERE f.group_country = 'us'
+GROUP BY h.hour_end, s.name
+"""
+
+TOP_TOPICS_EVERY_HOUR_SQL = f"""
+SELECT hour_end, country, topic, count FROM (
+  SELECT hour_end, country, topic, count(*) AS count,
+         row_number() OVER (PARTITION BY hour_end, country ORDER BY count(*) DESC, topic) AS rn
+  FROM (SELECT h.hour_end, f.group_country AS country, unnest(f.topic_name) AS topic
+        FROM ({_HOURS_SQL}) h JOIN rsvp_facts f
+          ON f.time BETWEEN h.hour_end - INTERVAL 6 HOUR AND h.hour_end)
+  WHERE topic IS NOT NULL GROUP BY hour_end, country, topic) WHERE rn = 1
+"""
+
+TRAILING_HOURS_SQL = """
+SELECT run_id, date_trunc('hour', started_at) AS range_end,
+       date_trunc('hour', started_at) - INTERVAL 6 HOUR AS beg_6h,
+       date_trunc('hour', started_at) - INTERVAL 3 HOUR AS beg_3h
+FROM refresh_runs
+"""
+
+HOUR_LABELS_SQL = """
+SELECT run_id, strftime(date_trunc('hour', started_at) - INTERVAL 6 HOUR, '%H:00') AS time_start,
+       strftime(date_trunc('hour', started_at), '%H:00') AS time_end
+FROM refresh_runs
+"""
+
+SCAN_FACT_TABLE_SQL = "SELECT * FROM rsvp_facts"
