@@ -27,11 +27,16 @@ from meetpulse.schema import RESULT_PAYLOAD_SCHEMA, RESULT_TOPIC_KEYS
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 
 
-def decode_results(results: DataFrame) -> DataFrame:
-    """Parsed result messages: ``msg_id, topic, kafka_ts, p`` for JSON-object values."""
-    return (results.where(is_json_object(F.col("value")))
-            .select("msg_id", "topic", "kafka_ts",
-                    F.from_json("value", RESULT_PAYLOAD_SCHEMA).alias("p")))
+def decode_results(results: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Parsed result messages: ``msg_id, topic, kafka_ts, p``.
+
+    Values that are not JSON objects are dropped, or kept with a null ``p``
+    when ``keep_all`` is set.
+    """
+    ok = is_json_object(F.col("value"))
+    parsed = F.when(ok, F.from_json("value", RESULT_PAYLOAD_SCHEMA))
+    rows = results if keep_all else results.where(ok)
+    return rows.select("msg_id", "topic", "kafka_ts", parsed.alias("p"))
 
 
 def result_keys(decoded: DataFrame) -> DataFrame:
