@@ -22,8 +22,12 @@ def is_json_object(text: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """True when the text is one syntactically valid JSON value of any kind."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the text is one syntactically valid JSON value of any kind.
+
+    The VARIANT parser rejects objects with a repeated key, which are still
+    valid JSON; the object-key reader accepts those.
+    """
+    return F.try_parse_json(text).isNotNull() | F.json_object_keys(text).isNotNull()
 
 
 def topic_names(group_topics: Column) -> Column:

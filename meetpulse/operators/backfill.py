@@ -35,48 +35,59 @@ def _bucketed(facts: DataFrame) -> DataFrame:
         "_on_hour", (F.col("time") == h).cast("int"))
 
 
-def _fan_out(buckets: DataFrame, hours: int, start: Column, end: Column) -> DataFrame:
-    """Each bucket once per report hour it belongs to, as ``hour_end``."""
-    offsets = F.sequence(F.lit(1) - F.col("_on_hour"), F.lit(hours))
+def _fan_out(buckets: DataFrame, hours: int, start: Column, end: Column,
+             inclusive_end: bool = True) -> DataFrame:
+    """Each bucket once per report hour it belongs to, as ``hour_end``.
+
+    With ``inclusive_end=False`` the ranges are ``[H - hours, H)``, so a row on
+    the hour belongs to the next ``hours`` report hours only.
+    """
+    first = F.lit(1) - F.col("_on_hour") if inclusive_end else F.lit(1)
+    offsets = F.sequence(first, F.lit(hours))
     fanned = buckets.withColumn("_k", F.explode(offsets)).withColumn(
         "hour_end", F.col("_bucket") + F.make_dt_interval(hours=F.col("_k")))
     return fanned.where(F.col("hour_end").between(start, end)).drop("_k", "_bucket", "_on_hour")
 
 
-def _span(start: str | datetime, end: str | datetime) -> tuple[Column, Column]:
-    return ts_literal(start), ts_literal(end)
+def _span(start, end) -> tuple[Column, Column]:
+    as_col = lambda v: v if isinstance(v, Column) else ts_literal(v)
+    return as_col(start), as_col(end)
 
 
 def _prune_span(facts: DataFrame, start: Column, end: Column, hours: int) -> DataFrame:
+    """Only rows that some report hour of the span can use."""
     return facts.where(F.col("time").between(start - F.make_dt_interval(hours=F.lit(hours)), end))
 
 
 def country_counts_every_hour(facts: DataFrame, hours: int = 6,
-                              start: str | datetime = SPAN_START,
-                              end: str | datetime = SPAN_END) -> DataFrame:
+                              start: str | datetime | Column = SPAN_START,
+                              end: str | datetime | Column = SPAN_END,
+                              inclusive_end: bool = True) -> DataFrame:
     s, e = _span(start, end)
     buckets = (_bucketed(_prune_span(facts, s, e, hours))
                .groupBy(F.col("group_country").alias("country"), "_bucket", "_on_hour")
                .agg(F.count(F.lit(1)).alias("_n")))
-    return (_fan_out(buckets, hours, s, e).groupBy("hour_end", "country")
+    return (_fan_out(buckets, hours, s, e, inclusive_end).groupBy("hour_end", "country")
             .agg(F.sum("_n").alias("count")))
 
 
 def state_groups_every_hour(facts: DataFrame, states: DataFrame, hours: int = 3,
-                            start: str | datetime = SPAN_START,
-                            end: str | datetime = SPAN_END) -> DataFrame:
+                            start: str | datetime | Column = SPAN_START,
+                            end: str | datetime | Column = SPAN_END,
+                            inclusive_end: bool = True) -> DataFrame:
     s, e = _span(start, end)
     us = filter_country(_prune_span(facts, s, e, hours)).select("group_state", "group_name",
                                                                 "time")
     named = with_state_name(us, states)
     buckets = _bucketed(named).select("state", "group_name", "_bucket", "_on_hour").distinct()
-    return (_fan_out(buckets, hours, s, e).groupBy("hour_end", "state")
+    return (_fan_out(buckets, hours, s, e, inclusive_end).groupBy("hour_end", "state")
             .agg(F.sort_array(F.collect_set("group_name")).alias("group_names")))
 
 
 def top_topics_every_hour(facts: DataFrame, hours: int = 6,
-                          start: str | datetime = SPAN_START,
-                          end: str | datetime = SPAN_END) -> DataFrame:
+                          start: str | datetime | Column = SPAN_START,
+                          end: str | datetime | Column = SPAN_END,
+                          inclusive_end: bool = True) -> DataFrame:
     s, e = _span(start, end)
     buckets = (_bucketed(_prune_span(facts, s, e, hours))
                .select(F.col("group_country").alias("country"), "_bucket", "_on_hour",
@@ -84,7 +95,7 @@ def top_topics_every_hour(facts: DataFrame, hours: int = 6,
                .where(F.col("topic").isNotNull())
                .groupBy("country", "topic", "_bucket", "_on_hour")
                .agg(F.count(F.lit(1)).alias("_n")))
-    counts = (_fan_out(buckets, hours, s, e).groupBy("hour_end", "country", "topic")
+    counts = (_fan_out(buckets, hours, s, e, inclusive_end).groupBy("hour_end", "country", "topic")
               .agg(F.sum("_n").alias("count")))
     return top_per_key(counts, ["hour_end", "country"]).select("hour_end", "country", "topic",
                                                                 "count")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meetpulse.functions.time import calendar_parts, tumbling_window
-from meetpulse.operators import approx, decode
+from meetpulse.operators import approx, decode, lateness, quarantine
 from meetpulse.operators.decode import RECORD_COLUMNS
 from meetpulse.plans.common import messages, records
-from meetpulse.sources.messages import as_text
+from meetpulse.session import ensure_utc, new_work_dir
+from meetpulse.sources.messages import as_text, stream_messages
+from meetpulse.sources.paths import table_path
+from meetpulse.streaming.view_store import ViewStore
 
 
 def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +59,89 @@ def approx_cities_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct group cities per country across the feed."""
     return approx.approx_distinct_by_country(records(spark, tables_dir), "group_city",
                                              "est_cities")
+
+
+def publish_json_lines(spark: SparkSession, tables_dir: str,
+                       work_dir: str | None = None) -> DataFrame:
+    """Land raw lines: valid JSON goes to the message sink, the rest to quarantine.
+
+    Blank lines are skipped. Returns every landed line with its status, read
+    back from the two stored locations.
+    """
+    work = work_dir or new_work_dir(spark, "publish_json_lines")
+    status = decode.publish_status(messages(spark, tables_dir)).persist()
+    try:
+        (status.where(F.col("status") == "published").select("msg_id", "value")
+         .write.mode("overwrite").parquet(f"{work}/published"))
+        (status.where(F.col("status") == "rejected").select("msg_id", "value")
+         .write.mode("overwrite").parquet(f"{work}/quarantine"))
+    finally:
+        status.unpersist()
+    published = spark.read.parquet(f"{work}/published").withColumn("status", F.lit("published"))
+    rejected = spark.read.parquet(f"{work}/quarantine").withColumn("status", F.lit("rejected"))
+    return (published.unionByName(rejected).select("msg_id", "status", "value")
+            .orderBy("msg_id"))
+
+
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str,
+                            work_dir: str | None = None) -> DataFrame:
+    """Messages that fail validation, with the first failing reason.
+
+    Failing messages go to a quarantine table; the others pass on unchanged
+    to the accepted topic copy.
+    """
+    work = work_dir or new_work_dir(spark, "quarantine_bad_messages")
+    checked = quarantine.quarantine_reasons(messages(spark, tables_dir)).persist()
+    try:
+        (checked.where(F.col("reason").isNotNull()).select("msg_id", "reason", "value")
+         .write.mode("overwrite").parquet(f"{work}/quarantine"))
+        (checked.where(F.col("reason").isNull()).drop("reason")
+         .write.mode("overwrite").parquet(f"{work}/accepted"))
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{work}/quarantine").select("msg_id", "reason")
+
+
+def watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records a 10-hour event-time watermark drops, with hourly arrival batches."""
+    msgs = messages(spark, tables_dir)
+    late = lateness.late_records(decode.decode_records(msgs), msgs)
+    return late.where("dropped").select("msg_id", "event_time", "window_start", "batch_hour")
+
+
+def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hourly arrival batch: the watermark in force and how many records it drops."""
+    msgs = messages(spark, tables_dir)
+    return lateness.dropped_per_batch(decode.decode_records(msgs), msgs)
+
+
+LATEST_SCHEMA = T.StructType([
+    T.StructField("rsvp_id", T.LongType()),
+    T.StructField("latest", T.StructType([
+        T.StructField("mtime", T.LongType()), T.StructField("msg_id", T.LongType()),
+        T.StructField("response", T.StringType()), T.StructField("member_id", T.LongType()),
+        T.StructField("event_id", T.StringType())])),
+    T.StructField("n_messages", T.LongType()),
+])
+
+
+def latest_rsvp_response(spark: SparkSession, tables_dir: str,
+                         work_dir: str | None = None) -> DataFrame:
+    """Upsert RSVP changes from the feed stream into a keyed RSVP table.
+
+    Each micro-batch's changes are stored under its batch id and folded on
+    read (greatest ``(mtime, msg_id)`` wins; message counts add up), so a
+    replayed batch never counts twice.
+    """
+    work = work_dir or new_work_dir(spark, "latest_rsvp_response")
+    store = ViewStore(spark, f"{work}/rsvps", LATEST_SCHEMA, decode.upsert_latest)
+    ensure_utc(spark)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.write_delta(decode.rsvp_changes(decode.decode_records(batch)), batch_id)
+
+    stream = stream_messages(spark, table_path(tables_dir, "rsvp_messages"))
+    (stream.writeStream.foreachBatch(upsert)
+     .option("checkpointLocation", f"{work}/checkpoints/rsvps")
+     .trigger(availableNow=True).start().awaitTermination())
+    return decode.latest_columns(store.rows())

@@ -34,7 +34,14 @@ def create_empty_facts(spark: SparkSession, path: str) -> None:
 
 
 def _with_date(facts: DataFrame) -> DataFrame:
-    return facts.select(*FACT_COLUMNS, F.to_date("time").alias("date"))
+    """Fact rows with their ``date``, range-partitioned by time.
+
+    Each write task then covers a contiguous span of time and writes one or
+    two hour partitions instead of a file in every hour, and a busy hour is
+    split across tasks by the sampled range bounds instead of landing in one.
+    """
+    return (facts.select(*FACT_COLUMNS, F.to_date("time").alias("date"))
+            .repartitionByRange("time"))
 
 
 def append_facts(facts: DataFrame, path: str) -> None:
