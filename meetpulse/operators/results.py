@@ -63,19 +63,21 @@ def parse_iso(col) -> F.Column:
 
 # Normalized view rows. Every builder returns rows with ``since``.
 
-def country_rows(decoded: DataFrame) -> DataFrame:
+def country_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return (_topic(decoded, "data_1").where(F.col("p.countrys").isNotNull())
-            .select(F.col("p.countrys").alias("country"), F.col("kafka_ts").alias("since")))
+            .select(F.col("p.countrys").alias("country"), F.col("kafka_ts").alias("since"),
+                    *keep))
 
 
-def country_city_rows(decoded: DataFrame) -> DataFrame:
+def country_city_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(country, city) pairs; a null city marks a country reported with no cities."""
     return (_topic(decoded, "data_2").where(F.col("p.country").isNotNull())
             .select(F.col("p.country").alias("country"),
-                    F.explode_outer("p.citys").alias("city"), F.col("kafka_ts").alias("since")))
+                    F.explode_outer("p.citys").alias("city"), F.col("kafka_ts").alias("since"),
+                    *keep))
 
 
-def event_rows(decoded: DataFrame) -> DataFrame:
+def event_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One stored card per message, split into its id and the rest."""
     return (_topic(decoded, "data_3").where(F.col("p.event_id").isNotNull())
             .select("msg_id", F.col("p.event_id").alias("id"),
@@ -84,35 +86,35 @@ def event_rows(decoded: DataFrame) -> DataFrame:
                     F.col("p.topics").alias("topics"), F.col("p.group_name").alias("group_name"),
                     F.col("p.group_city").alias("group_city"),
                     F.col("p.group_country").alias("group_country"),
-                    F.col("kafka_ts").alias("since")))
+                    F.col("kafka_ts").alias("since"), *keep))
 
 
-def city_group_rows(decoded: DataFrame) -> DataFrame:
+def city_group_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(city, group_id, group_name) rows with one of the two set, or neither for a
     city reported with empty lists; the two sets stay independent."""
     msgs = _topic(decoded, "data_4").where(F.col("p.city").isNotNull())
     ids = msgs.select(F.col("p.city").alias("city"), F.explode_outer("p.group_ids").alias("group_id"),
                       F.lit(None).cast("string").alias("group_name"),
-                      F.col("kafka_ts").alias("since"))
+                      F.col("kafka_ts").alias("since"), *keep)
     names = msgs.select(F.col("p.city").alias("city"), F.lit(None).cast("bigint").alias("group_id"),
                         F.explode("p.group_names").alias("group_name"),
-                        F.col("kafka_ts").alias("since"))
+                        F.col("kafka_ts").alias("since"), *keep)
     return ids.unionByName(names)
 
 
-def group_card_rows(decoded: DataFrame) -> DataFrame:
+def group_card_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per card of a group, weighted by ``n`` (the card's copies)."""
     msgs = _topic(decoded, "data_5").where(F.col("p.group_id").isNotNull())
     cards = msgs.select(F.col("p.group_id").alias("group_id"), F.explode("p.event").alias("c"),
                         F.coalesce(F.col("p.copies"), F.lit(1)).alias("n"),
-                        F.col("kafka_ts").alias("since"))
+                        F.col("kafka_ts").alias("since"), *keep)
     return cards.select("group_id", F.col("c.event_id").alias("event_id"),
                         F.col("c.event_name").alias("event_name"),
                         parse_iso(F.coalesce(F.col("c.human_time"), F.col("c.time"))).alias("time"),
                         F.col("c.topics").alias("topics"), F.col("c.group_name").alias("group_name"),
                         F.col("c.group_city").alias("group_city"),
                         F.col("c.group_country").alias("group_country"),
-                        F.col("n").cast("bigint").alias("n"), "since")
+                        F.col("n").cast("bigint").alias("n"), "since", *keep)
 
 
 CARD_COLUMNS = ["event_id", "event_name", "time", "topics", "group_name", "group_city",

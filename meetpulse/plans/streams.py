@@ -172,3 +172,79 @@ def stream_json_sink(spark: SparkSession, tables_dir: str,
     cards = feed_views.event_cards(_records_stream(spark, tables_dir))
     sink = _run_topic(spark, feed_views.event_cards_json(cards), work, "cards")
     return sink.read(spark)
+
+
+RESULT_TOPICS = {
+    "data_1": lambda recs: feed_views.countries_json(feed_views.countries(recs)),
+    "data_2": lambda recs: feed_views.country_cities_json(feed_views.country_cities(recs)),
+    "data_3": lambda recs: feed_views.event_cards_json(feed_views.event_cards(recs)),
+    "data_4": lambda recs: feed_views.city_groups_json(feed_views.city_groups(recs)),
+    "data_5": lambda recs: feed_views.group_cards_json(feed_views.group_cards(recs)),
+}
+
+
+def start_result_topics(records: DataFrame, work: str, available_now: bool = True,
+                        topics: dict | None = None) -> dict:
+    """Start the five views side by side, each to its own topic and checkpoint."""
+    started = {}
+    for topic, build in (topics or RESULT_TOPICS).items():
+        sink = TopicSink(f"{work}/topics/{topic}")
+        started[topic] = (sink, sink.start(build(records), f"{work}/checkpoints/{topic}",
+                                           available_now=available_now, name=None))
+    return started
+
+
+def stream_result_topics(spark: SparkSession, tables_dir: str,
+                         work_dir: str | None = None) -> DataFrame:
+    """Run the five feed views as concurrent queries from one decoded stream.
+
+    Returns the number of messages committed to each result topic.
+    """
+    work = _dir(spark, "stream_result_topics", work_dir)
+    started = start_result_topics(_records_stream(spark, tables_dir), work)
+    for _sink, query in started.values():
+        query.awaitTermination()
+    counts = [sink.read(spark).select(F.lit(topic).alias("topic")) for topic, (sink, _q)
+              in started.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def feed_to_views(spark: SparkSession, tables_dir: str,
+                  work_dir: str | None = None) -> DataFrame:
+    """From the feed stream to the five cumulative keyed views in one job.
+
+    Five concurrent queries, each with its own checkpoint, fold their
+    micro-batches into the view stores keyed by batch id. Started again with
+    the same ``work_dir`` the job resumes where it stopped. Returns the key
+    and row counts of every view.
+    """
+    from meetpulse.plans.views import view_store, view_summary
+    work = _dir(spark, "feed_to_views", work_dir)
+    records = _records_stream(spark, tables_dir)
+    plan = {
+        "countries": (feed_views.countries(records), feed_views.country_view_rows, "update"),
+        "country_cities": (feed_views.country_cities(records),
+                           feed_views.country_city_view_rows, "append"),
+        "events": (feed_views.event_cards(records), feed_views.event_view_rows, "append"),
+        "city_groups": (feed_views.city_groups(records), feed_views.city_group_view_rows,
+                        "append"),
+        "group_cards": (feed_views.group_cards(records), feed_views.group_card_view_rows,
+                        "append"),
+    }
+    stores, queries = {}, []
+    for name, (view, to_rows, mode) in plan.items():
+        store = view_store(spark, work, name)
+        stores[name] = store
+
+        def fold(batch: DataFrame, batch_id: int, store=store, to_rows=to_rows) -> None:
+            store.write_delta(to_rows(batch), batch_id)
+
+        queries.append(view.writeStream.outputMode(mode).foreachBatch(fold)
+                       .option("checkpointLocation", f"{work}/checkpoints/{name}")
+                       .trigger(availableNow=True).start())
+    for q in queries:
+        q.awaitTermination()
+    return view_summary(stores)

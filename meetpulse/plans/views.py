@@ -195,3 +195,59 @@ def read_result_stream(spark: SparkSession, tables_dir: str,
      .option("checkpointLocation", f"{work}/checkpoints/decoded")
      .trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(f"{work}/decoded")
+
+
+def view_summary(stores: dict[str, ViewStore]) -> DataFrame:
+    """Per view: its number of keys and of stored rows."""
+    keys = {"countries": "country", "country_cities": "country", "events": "id",
+            "city_groups": "city", "group_cards": "group_id"}
+    parts = []
+    for name, store in stores.items():
+        rows = store.rows()
+        parts.append(rows.agg(F.countDistinct(keys[name]).alias("keys"),
+                              F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(name).alias("view"), "keys", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def views_from_results(spark: SparkSession, tables_dir: str,
+                       work_dir: str | None = None) -> DataFrame:
+    """Drain the five result topics into their cumulative views and compact them."""
+    work = work_dir or new_work_dir(spark, "views_from_results")
+    stores = fold_result_stream(spark, table_path(tables_dir, "result_messages"), work)
+    for store in stores.values():
+        store.compact()
+    return view_summary(stores)
+
+
+def compact_view_deltas(spark: SparkSession, tables_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
+    """Store each arrival day's view changes apart by batch id, merge them on
+    read, and compact them into a new version of every view.
+
+    The deltas of all batches are written in one distributed pass (each batch
+    id is one partition folder), so backfilling many batches costs one job.
+    Returns, per view, the merged-on-read key and row counts next to those of
+    the compacted version; the two agree.
+    """
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "compact_view_deltas")
+    day_id = F.datediff(F.to_date("kafka_ts"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    decoded = (results.decode_results(table(spark, tables_dir, "result_messages"))
+               .withColumn("batch_id", day_id).persist())
+    stores = {}
+    try:
+        for name, (_schema, build, _compact) in VIEWS.items():
+            stores[name] = view_store(spark, work, name)
+            stores[name].write_batches(build(decoded, keep=("batch_id",)))
+    finally:
+        decoded.unpersist()
+    merged = (view_summary(stores).withColumnRenamed("keys", "merged_keys")
+              .withColumnRenamed("rows", "merged_rows").cache())
+    merged.count()
+    for store in stores.values():
+        store.compact()
+    return merged.join(view_summary(stores), "view")

@@ -106,3 +106,40 @@ def event_cards_json(df: DataFrame, with_msg_id: bool = False) -> DataFrame:
     if with_msg_id:
         cols = ["msg_id"] + cols
     return df.select(card_json(*cols).alias("value"))
+
+
+# Normalized view rows (see ``operators.results``) from the output of each
+# view, for folding the feed straight into the keyed views. Rows with a null
+# key are left out of the views; ``since`` is when the micro-batch ran.
+
+def _since():
+    return F.current_timestamp().alias("since")
+
+
+def country_view_rows(df: DataFrame) -> DataFrame:
+    return df.where(F.col("country").isNotNull()).select("country", _since())
+
+
+def country_city_view_rows(df: DataFrame) -> DataFrame:
+    return df.where(F.col("country").isNotNull()).select(
+        "country", F.explode_outer("cities").alias("city"), _since())
+
+
+def event_view_rows(df: DataFrame) -> DataFrame:
+    return df.where(F.col("event_id").isNotNull()).select(
+        "msg_id", F.col("event_id").alias("id"), "event_name", "time", "topics", "group_name",
+        "group_city", "group_country", _since())
+
+
+def city_group_view_rows(df: DataFrame) -> DataFrame:
+    keyed = df.where(F.col("city").isNotNull())
+    ids = keyed.select("city", F.explode_outer("group_ids").alias("group_id"),
+                       F.lit(None).cast("string").alias("group_name"), _since())
+    names = keyed.select("city", F.lit(None).cast("bigint").alias("group_id"),
+                         F.explode("group_names").alias("group_name"), _since())
+    return ids.unionByName(names)
+
+
+def group_card_view_rows(df: DataFrame) -> DataFrame:
+    return df.where(F.col("group_id").isNotNull()).select(
+        "group_id", *CARD_KEYS, _since(), F.col("copies").cast("bigint").alias("n"))

@@ -48,6 +48,16 @@ class ViewStore:
         (self.compact_rows(rows.select(*self.schema.fieldNames())).write.mode("overwrite")
          .parquet(f"{self._deltas}/batch_id={batch_id}"))
 
+    def write_batches(self, rows: DataFrame) -> None:
+        """Store the rows of many batches at once; ``rows`` carries ``batch_id``.
+
+        Only the batch folders present in ``rows`` are replaced.
+        """
+        (rows.select(*self.schema.fieldNames(), "batch_id").repartitionByRange("batch_id")
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(self._deltas))
+
     def rows(self, through: int | None = None) -> DataFrame:
         """All view rows: newest version plus later deltas (up to batch ``through``
         when given), compacted on read."""
