@@ -1,9 +1,17 @@
 """Validating feed payloads against the feed schema, as sent.
 
-Checks run on the JSON itself (through a VARIANT parse), not on the typed
-decode, so that an id sent as the string "123" is caught even though it
-reads as digits. Each failing message gets the first failing reason in this
-order: ``empty``, ``not_json``, ``no_mtime``, ``no_rsvp_id``, ``bad_type``.
+Checks run on the JSON itself, not on the typed decode, so that an id sent as
+the string "123" is caught even though it reads as digits. Each failing
+message gets the first failing reason in this order: ``empty``, ``not_json``,
+``no_mtime``, ``no_rsvp_id``, ``bad_type``.
+
+The payload is parsed once into a VARIANT and its JSON type tree is rendered
+once (``schema_of_variant``), e.g.
+``OBJECT<event: OBJECT<event_id: STRING, time: BIGINT>, guests: STRING, ...>``.
+Every field check is then a match against that one string, and all the type
+checks are combined into a single regular expression built from the feed
+schema. Field names of the feed schema are unique across its nesting levels,
+so a name identifies its field.
 """
 
 from __future__ import annotations
@@ -17,76 +25,67 @@ from meetpulse.schema import FEED_SCHEMA
 
 REASONS = ["empty", "not_json", "no_mtime", "no_rsvp_id", "bad_type"]
 
+# JSON types a present value may have, by declared type. JSON null (VOID) is
+# always allowed. Integers that do not fit in 64 bits render as DECIMAL or DOUBLE.
+_INTEGER = "BIGINT"
+_NUMBER = r"BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)"
+_STRING = "STRING"
+_OBJECT = "OBJECT<"
+_ARRAY_OF_OBJECTS = r"ARRAY<(?:OBJECT<|VOID>)"
 
-def _kind(v: Column) -> Column:
-    """The JSON type of a variant value; null when the field is absent."""
-    return F.schema_of_variant(v)
 
-
-def _ok(kind: Column, dtype: T.DataType) -> Column:
-    """Whether a present value of JSON type ``kind`` fits ``dtype`` (JSON null always does)."""
+def _allowed(dtype: T.DataType) -> str:
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        good = kind == "BIGINT"
-    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
-        good = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-    elif isinstance(dtype, T.StringType):
-        good = kind == "STRING"
-    elif isinstance(dtype, T.StructType):
-        good = kind.startswith("OBJECT")
-    elif isinstance(dtype, T.ArrayType):
-        good = kind.startswith("ARRAY")
-    else:
-        raise TypeError(dtype)
-    return kind.isNull() | (kind == "VOID") | good
-
-
-def _field_checks(v: Column, schema: T.StructType) -> list[Column]:
-    checks = []
+        return _INTEGER + "[,>]"
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return f"(?:{_NUMBER})[,>]"
+    if isinstance(dtype, T.StringType):
+        return _STRING + "[,>]"
+    if isinstance(dtype, T.StructType):
+        return _OBJECT
+    if isinstance(dtype, T.ArrayType):
+        return _ARRAY_OF_OBJECTS
+    raise TypeError(dtype)
+
+
+def _fields(schema: T.StructType):
     for f in schema.fields:
-        sub = F.try_variant_get(v, f"$.{f.name}", "variant")
-        checks.append(_ok(_kind(sub), f.dataType))
-        if isinstance(f.dataType, T.StructType):
-            checks.extend(_field_checks(sub, f.dataType))
-        elif isinstance(f.dataType, T.ArrayType):
-            elem = f.dataType.elementType
-            items = F.try_variant_get(v, f"$.{f.name}", "array<variant>")
+        yield f.name, f.dataType
+        inner = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
+        if isinstance(inner, T.StructType):
+            yield from _fields(inner)
+
 
-            checks.append(F.coalesce(F.forall(items, _item_check(elem)), F.lit(True)))
-    return checks
+def bad_type_pattern(schema: T.StructType = FEED_SCHEMA) -> str:
+    """One regex that matches a type tree holding any field of the wrong JSON type."""
+    alts = [f"{name}: (?!VOID[,>]|{_allowed(dtype)})" for name, dtype in _fields(schema)]
+    return "(?:<|, )(?:" + "|".join(alts) + ")"
 
 
-def _item_check(elem: T.DataType):
-    def ok(e: Column) -> Column:
-        conds = [_ok(_kind(e), elem)]
-        if isinstance(elem, T.StructType):
-            conds.extend(_field_checks(e, elem))
-        return _all(conds)
-    return ok
+def _present(field: str) -> str:
+    return f"(?:<|, ){field}: (?!VOID[,>])"
 
 
-def _all(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+BAD_TYPE = bad_type_pattern()
+HAS_MTIME = _present("mtime")
+HAS_RSVP_ID = _present("rsvp_id")
 
 
-def well_typed(v: Column) -> Column:
-    """True when every known payload field holds a value of its JSON type."""
-    return _all(_field_checks(v, FEED_SCHEMA))
+def _reason(value: Column, text: Column, types: Column) -> Column:
+    return (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
+            .when(~is_json_object(text), F.lit("not_json"))
+            .when(~types.rlike(HAS_MTIME), F.lit("no_mtime"))
+            .when(~types.rlike(HAS_RSVP_ID), F.lit("no_rsvp_id"))
+            .when(types.rlike(BAD_TYPE), F.lit("bad_type")))
 
 
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Every message with its first failing reason, or a null reason when usable."""
-    text = payload_text("value")
-    v = F.col("_v")
-    present = lambda path: F.try_variant_get(v, path, "variant").isNotNull() & (
-        _kind(F.try_variant_get(v, path, "variant")) != "VOID")
-    reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
-              .when(~is_json_object(F.col("_text")), F.lit("not_json"))
-              .when(~present("$.mtime"), F.lit("no_mtime"))
-              .when(~present("$.rsvp_id"), F.lit("no_rsvp_id"))
-              .when(v.isNotNull() & ~well_typed(v), F.lit("bad_type")))
-    # The payload is parsed once into a column, which every check then reads.
-    parsed = messages.withColumn("_text", text).withColumn("_v", F.try_parse_json("_text"))
-    return parsed.withColumn("reason", reason).drop("_text", "_v")
+    types = F.schema_of_variant(F.try_parse_json(F.col("_text")))
+    # The type tree is bound once to the lambda variable, so the checks read
+    # one parse; as a plain column the optimizer would inline the parse into
+    # every check.
+    reason = F.element_at(F.transform(F.array(types), lambda t: _reason(
+        F.col("value"), F.col("_text"), F.coalesce(t, F.lit("")))), 1)
+    return (messages.withColumn("_text", payload_text("value"))
+            .withColumn("reason", reason).drop("_text"))

@@ -34,14 +34,14 @@ def create_empty_facts(spark: SparkSession, path: str) -> None:
 
 
 def _with_date(facts: DataFrame) -> DataFrame:
-    """Fact rows with their ``date``, range-partitioned by time.
+    """Fact rows with their ``date``, rebalanced by (date, hour) for the write.
 
-    Each write task then covers a contiguous span of time and writes one or
-    two hour partitions instead of a file in every hour, and a busy hour is
-    split across tasks by the sampled range bounds instead of landing in one.
+    One shuffle groups each hour's rows, so a task writes one file per hour
+    instead of every task writing a file in every hour; adaptive execution
+    splits an hour that is too big for one task and packs small ones together.
     """
     return (facts.select(*FACT_COLUMNS, F.to_date("time").alias("date"))
-            .repartitionByRange("time"))
+            .hint("rebalance", "date", "hour"))
 
 
 def append_facts(facts: DataFrame, path: str) -> None:

@@ -53,7 +53,7 @@ class ViewStore:
 
         Only the batch folders present in ``rows`` are replaced.
         """
-        (rows.select(*self.schema.fieldNames(), "batch_id").repartitionByRange("batch_id")
+        (rows.select(*self.schema.fieldNames(), "batch_id").hint("rebalance", "batch_id")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(self._deltas))
