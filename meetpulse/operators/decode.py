@@ -54,11 +54,14 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ("kafka_ts",)) -
 def dedupe_redelivered(messages: DataFrame) -> DataFrame:
     """First copy of each identical payload: ``msg_id`` (smallest) and ``copies``.
 
-    Grouping is on the exact bytes, with map-side partial aggregation, so
-    redelivered copies in the same partition never cross the network twice.
+    Payloads are identified by their SHA-256 digest and length rather than by
+    the bytes themselves, so the shuffle moves 40 bytes per message instead of
+    the whole payload; two different payloads sharing both is not a practical
+    possibility. Partial aggregation combines copies map-side.
     """
-    return (messages.where(F.col("value").isNotNull())
-            .groupBy("value")
+    value = F.col("value")
+    return (messages.where(value.isNotNull())
+            .groupBy(F.sha2(value, 256).alias("_digest"), F.length(value).alias("_len"))
             .agg(F.min("msg_id").alias("msg_id"), F.count(F.lit(1)).alias("copies"))
             .select("msg_id", "copies"))
 

@@ -147,8 +147,10 @@ def all_countries(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 # requests are answered from the batch-decoded topic without replaying it.
 
 def _rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Compacted view rows: each element once, with its first arrival time."""
     decoded = results.decode_results(table(spark, tables_dir, "result_messages"))
-    return VIEWS[name][1](decoded)
+    _schema, build, compact = VIEWS[name]
+    return compact(build(decoded))
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,11 +178,11 @@ def events_for_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer size of every logged streaming lookup, as the views stood at its time."""
-    decoded = results.decode_results(table(spark, tables_dir, "result_messages")).persist()
+    decoded = results.decode_results(table(spark, tables_dir, "result_messages"))
+    rows = {name: compact(build(decoded)) for name, (_s, build, compact) in VIEWS.items()}
     return lookups.api_lookup_batch(
-        _requests(spark, tables_dir), results.country_rows(decoded),
-        results.country_city_rows(decoded), results.event_rows(decoded),
-        results.city_group_rows(decoded), results.group_card_rows(decoded))
+        _requests(spark, tables_dir), rows["countries"], rows["country_cities"],
+        rows["events"], rows["city_groups"], rows["group_cards"])
 
 
 def read_result_stream(spark: SparkSession, tables_dir: str,
