@@ -15,7 +15,7 @@ from meetpulse.operators.decode import decode_records
 from meetpulse.operators.facts import (
     facts_from_records, filter_country, project_nested, trailing_range, with_state_name,
 )
-from meetpulse.operators.joins import broadcast_if_small
+from meetpulse.operators.joins import BROADCAST_MAX_ROWS
 from meetpulse.plans.common import AS_OF, facts, messages, states, table
 from meetpulse.session import ensure_utc, new_work_dir, ts_literal
 from meetpulse.sources.paths import exists, table_path
@@ -250,33 +250,43 @@ def batch_refresh_cycle(spark: SparkSession, tables_dir: str, work_dir: str | No
         runs = runs.where(F.col("run_id") <= F.lit(cutoff)) if cutoff is not None else runs.limit(0)
     ranges = run_ranges(runs, prev_end).persist()
     try:
-        if ranges.limit(1).count() == 0:
+        # One small action gives everything the driver needs about the chunk:
+        # its runs, the span of report hours and the number of run hours.
+        step = F.unix_seconds("load_end") - F.unix_seconds("load_start")
+        info = ranges.agg(
+            F.count(F.lit(1)).alias("n"), F.min("run_id").alias("first"),
+            F.max("run_id").alias("last"), F.min(F.unix_seconds("load_end")).alias("lo"),
+            F.max(F.unix_seconds("load_end")).alias("hi"),
+            F.sum(F.greatest(step, F.lit(0)) / 3600).alias("hours")).first()
+        if info.n == 0:
             return _cycle_log(spark, log_path)
-        hours = broadcast_if_small(run_hours(ranges))
+        hours = run_hours(ranges)
+        if info.hours <= BROADCAST_MAX_ROWS:
+            hours = F.broadcast(hours)
         recs = decode_records(messages(spark, tables_dir)).withColumn(
             "hour", hour_floor("rsvp_time"))
         loaded = (recs.join(hours, "hour").where(F.col("kafka_ts") <= F.col("started_at"))
                   .persist())
-        overwrite_fact_hours(facts_from_records(loaded), fact_path)
-        counts = loaded.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        log = (ranges.join(counts, "run_id", "left")
-               .select("run_id", "started_at", "load_start", "load_end",
-                       F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")))
-        lo, hi = ranges.agg(F.min(F.unix_seconds("load_end")),
-                            F.max(F.unix_seconds("load_end"))).first()
-        per_run = _reports_per_run(scan_facts(spark, fact_path), lo, hi,
-                                   states(spark, tables_dir))
-        by_run = ranges.select("run_id", F.col("load_end").alias("hour_end")).join(
-            per_run, "hour_end").drop("hour_end")
-        first_run, last_run = ranges.agg(F.min("run_id"), F.max("run_id")).first()
-        by_run.write.mode("overwrite").parquet(f"{work}/report_history/chunk={first_run}")
-        current = spark.read.parquet(f"{work}/report_history/chunk={first_run}").where(
-            F.col("run_id") == F.lit(last_run)).drop("run_id")
-        for name in REPORTS:
-            replace_table(current.where(F.col("report") == name),
-                          f"{work}/reports/{name}")
-        log.write.mode("overwrite").parquet(f"{log_path}/chunk={first_run}")
-        loaded.unpersist()
+        try:
+            overwrite_fact_hours(facts_from_records(loaded), fact_path)
+            counts = loaded.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
+            log = (ranges.join(counts, "run_id", "left")
+                   .select("run_id", "started_at", "load_start", "load_end",
+                           F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
+                           .alias("rows_loaded")))
+            per_run = _reports_per_run(scan_facts(spark, fact_path), info.lo, info.hi,
+                                       states(spark, tables_dir))
+            by_run = ranges.select("run_id", F.col("load_end").alias("hour_end")).join(
+                per_run, "hour_end").drop("hour_end")
+            history = f"{work}/report_history/chunk={info.first}"
+            by_run.write.mode("overwrite").parquet(history)
+            current = spark.read.parquet(history).where(
+                F.col("run_id") == F.lit(info.last)).drop("run_id")
+            for name in REPORTS:
+                replace_table(current.where(F.col("report") == name), f"{work}/reports/{name}")
+            log.write.mode("overwrite").parquet(f"{log_path}/chunk={info.first}")
+        finally:
+            loaded.unpersist()
     finally:
         ranges.unpersist()
     return _cycle_log(spark, log_path)
