@@ -145,3 +145,16 @@ def latest_rsvp_response(spark: SparkSession, tables_dir: str,
      .option("checkpointLocation", f"{work}/checkpoints/rsvps")
      .trigger(availableNow=True).start().awaitTermination())
     return decode.latest_columns(store.rows())
+
+
+def response_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: how many distinct RSVPs it received and how many of them were
+    sent with both answers (``yes`` and ``no``) over the feed."""
+    recs = records(spark, tables_dir).where(F.col("rsvp_id").isNotNull())
+    per_rsvp = recs.groupBy("event_id", "rsvp_id").agg(
+        F.countDistinct("response").alias("_answers"),
+        F.max((F.col("response") == "yes").cast("int")).alias("_yes"),
+        F.max((F.col("response") == "no").cast("int")).alias("_no"))
+    return per_rsvp.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("rsvps"),
+        F.sum(((F.col("_yes") == 1) & (F.col("_no") == 1)).cast("bigint")).alias("flipped"))

@@ -298,3 +298,23 @@ def _cycle_log(spark: SparkSession, log_path: str) -> DataFrame:
             "run_id", "load_start", "load_end", "rows_loaded")
     return (spark.read.schema(CYCLE_LOG_SCHEMA).parquet(log_path)
             .select("run_id", "load_start", "load_end", "rows_loaded"))
+
+
+def missed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run of the hourly loop: feed records whose hour that run loaded but
+    that arrived only after the run started, so they never reach the fact table.
+
+    Columns: run_id, load_start, load_end, missed (records), max_delay_s (the
+    longest wait between the run's start and such a record's arrival).
+    """
+    ensure_utc(spark)
+    ranges = run_ranges(table(spark, tables_dir, "refresh_runs").select("run_id", "started_at"))
+    hours = run_hours(ranges)
+    recs = decode_records(messages(spark, tables_dir)).withColumn("hour", hour_floor("rsvp_time"))
+    late = (recs.join(hours, "hour").where(F.col("kafka_ts") > F.col("started_at"))
+            .groupBy("run_id").agg(
+                F.count(F.lit(1)).alias("missed"),
+                F.max(F.unix_micros("kafka_ts") - F.unix_micros("started_at")).alias("_us")))
+    return (ranges.join(late, "run_id")
+            .select("run_id", "load_start", "load_end", "missed",
+                    (F.col("_us") / 1_000_000).alias("max_delay_s")))

@@ -5,15 +5,15 @@ Layout under ``root``::
 
     deltas/batch_id=<n>/        rows contributed by micro-batch n
     versions/upto=<n>/          compacted view through batch n
-    CURRENT                     the batch id of the newest complete version
 
 Writing a delta overwrites exactly its own ``batch_id`` folder, so a
 micro-batch replayed after a failure replaces its earlier attempt and nothing
-is counted twice. Readers take the newest version plus the deltas after it
-(partition pruning on ``batch_id`` skips the rest) and fold them with the
-view's compaction function. Compaction writes a new version folder and only
-then moves ``CURRENT``, so a reader never sees a half-written version and the
-job never overwrites a path it is reading.
+is counted twice. Readers take the newest complete version (one whose write
+committed, i.e. has ``_SUCCESS``) plus the deltas after it (partition pruning
+on ``batch_id`` skips the rest) and fold them with the view's compaction
+function. Compaction writes a new version folder next to the old ones, so a
+reader never sees a half-written version and the job never overwrites a path
+it is reading.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meetpulse.sources.paths import exists, list_dirs, read_text, write_text
+from meetpulse.sources.paths import exists, list_dirs
 
 
 class ViewStore:
@@ -40,8 +40,11 @@ class ViewStore:
         return f"{self.root}/deltas"
 
     def current_version(self) -> int | None:
-        text = read_text(self.spark, f"{self.root}/CURRENT")
-        return int(text) if text else None
+        """The batch id of the newest committed version, if any."""
+        done = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.root}/versions")
+                if d.startswith("upto=")
+                and exists(self.spark, f"{self.root}/versions/{d}/_SUCCESS")]
+        return max(done) if done else None
 
     def write_delta(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows (pre-compacted) under its batch id."""
@@ -94,5 +97,4 @@ class ViewStore:
             return self.current_version()
         merged = self.rows(through=upto)
         merged.write.mode("overwrite").parquet(f"{self.root}/versions/upto={upto}")
-        write_text(self.spark, f"{self.root}/CURRENT", str(upto))
         return upto

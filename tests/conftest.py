@@ -36,19 +36,3 @@ def spark():
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meetpulse-test-"))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return tables("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return tables("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        tables("odd")) else tables("odd")

@@ -234,3 +234,18 @@ def test_envelopes(spark, scale):
 def test_empty_envelope(spark):
     env = facts.report_countries(spark, tables("sf0.01"), as_of="2030-01-01 00:00:00").collect()
     assert len(env) == 1 and env[0].statistics == [] and env[0].time_start == "18:00"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_response_flips(spark, scale):
+    d = tables(scale)
+    answers = defaultdict(set)
+    for r in feed_oracle.records(d):
+        if r["rsvp_id"] is not None:
+            answers[(r["event_id"], r["rsvp_id"])].add(r["response"])
+    per_event = defaultdict(lambda: [0, 0])
+    for (e, _i), a in answers.items():
+        per_event[e][0] += 1
+        per_event[e][1] += int({"yes", "no"} <= a)
+    expected = [{"event_id": e, "rsvps": n, "flipped": f} for e, (n, f) in per_event.items()]
+    assert_same_rows(feed.response_flips(spark, d).collect(), expected)

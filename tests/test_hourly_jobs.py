@@ -132,3 +132,21 @@ def test_batch_refresh_cycle_resumes(spark, recs):
     hourly.refresh_reports(scan_facts(spark, f"{work}/facts"), states(spark, d),
                            last_end, ref)
     assert_same_rows(stored, hourly.read_reports(spark, ref).collect())
+
+
+def test_missed_late_arrivals(spark, recs):
+    d = tables("sf0.01")
+    runs = duck(d, "SELECT run_id, started_at FROM refresh_runs ORDER BY run_id")
+    expected, prev = [], None
+    for r in runs:
+        started = r["started_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        end = started.replace(minute=0, second=0, microsecond=0)
+        start = prev if prev is not None else end - dt.timedelta(hours=1)
+        late = [x for x in recs if x["mtime"] is not None and x["kafka_ts"] > started
+                and start <= feed_oracle.seconds(x["mtime"]) < end]
+        if late:
+            expected.append({"run_id": r["run_id"], "load_start": start, "load_end": end,
+                             "missed": len(late), "max_delay_s": round(max(
+                                 (x["kafka_ts"] - started).total_seconds() for x in late), 6)})
+        prev = end
+    assert_same_rows(hourly.missed_late_arrivals(spark, d).collect(), expected)
