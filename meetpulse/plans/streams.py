@@ -31,8 +31,9 @@ def _feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = N
                            max_files_per_trigger=max_files)
 
 
-def _records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_records(_feed_stream(spark, tables_dir))
+def _records_stream(spark: SparkSession, tables_dir: str,
+                    max_files: int | None = None) -> DataFrame:
+    return decode_records(_feed_stream(spark, tables_dir, max_files))
 
 
 def _dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
@@ -70,9 +71,9 @@ def stream_countries(spark: SparkSession, tables_dir: str,
     return _read_json(spark, sink, schema).select(F.col("countrys").alias("country"))
 
 
-def _country_cities(spark, tables_dir, work_dir, clock, job):
+def _country_cities(spark, tables_dir, work_dir, clock, job, max_files=None):
     work = _dir(spark, job, work_dir)
-    view = feed_views.country_cities(_records_stream(spark, tables_dir), clock)
+    view = feed_views.country_cities(_records_stream(spark, tables_dir, max_files), clock)
     sink = _run_topic(spark, feed_views.country_cities_json(view), work, "data_2")
     schema = T.StructType([T.StructField("country", T.StringType()),
                            T.StructField("citys", T.ArrayType(T.StringType()))] + WINDOW_FIELDS)
@@ -81,10 +82,14 @@ def _country_cities(spark, tables_dir, work_dir, clock, job):
         F.coalesce("citys", F.array().cast("array<string>")).alias("cities"))
 
 
-def stream_country_cities(spark: SparkSession, tables_dir: str,
-                          work_dir: str | None = None) -> DataFrame:
-    """Distinct cities per country per closed event-time window (topic ``data_2``)."""
-    return _country_cities(spark, tables_dir, work_dir, "event_time", "stream_country_cities")
+def stream_country_cities(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Distinct cities per country per closed event-time window (topic ``data_2``).
+
+    ``max_files`` bounds the landed files read per micro-batch.
+    """
+    return _country_cities(spark, tables_dir, work_dir, "event_time", "stream_country_cities",
+                           max_files)
 
 
 def stream_country_cities_rsvp_clock(spark: SparkSession, tables_dir: str,
