@@ -7,7 +7,7 @@ Result topics:
 * ``data_3`` an event card, one per RSVP.
 * ``data_4`` ``{city, group_ids[], group_names[]}``: groups of a city in one window.
 * ``data_5`` ``{group_id, event[cards]}``: cards of a group in one window. A
-  message may carry ``copies``: how many times each listed card occurred.
+  card may carry ``copies``: how many RSVPs it stands for (1 when absent).
 
 Each view is kept *normalized*: one row per (key, element) with ``since``, the
 arrival time of the element's first message, instead of one growing array per
@@ -106,7 +106,7 @@ def group_card_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """One row per card of a group, weighted by ``n`` (the card's copies)."""
     msgs = _topic(decoded, "data_5").where(F.col("p.group_id").isNotNull())
     cards = msgs.select(F.col("p.group_id").alias("group_id"), F.explode("p.event").alias("c"),
-                        F.coalesce(F.col("p.copies"), F.lit(1)).alias("n"),
+                        F.col("p.copies").alias("_copies"),
                         F.col("kafka_ts").alias("since"), *keep)
     return cards.select("group_id", F.col("c.event_id").alias("event_id"),
                         F.col("c.event_name").alias("event_name"),
@@ -114,7 +114,8 @@ def group_card_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
                         F.col("c.topics").alias("topics"), F.col("c.group_name").alias("group_name"),
                         F.col("c.group_city").alias("group_city"),
                         F.col("c.group_country").alias("group_country"),
-                        F.col("n").cast("bigint").alias("n"), "since", *keep)
+                        F.coalesce(F.col("c.copies"), F.col("_copies"), F.lit(1))
+                        .cast("bigint").alias("n"), "since", *keep)
 
 
 CARD_COLUMNS = ["event_id", "event_name", "time", "topics", "group_name", "group_city",

@@ -127,8 +127,8 @@ def stream_city_groups_rsvp_clock(spark: SparkSession, tables_dir: str,
 
 GROUP_CARDS_SCHEMA = T.StructType([
     T.StructField("group_id", T.LongType()),
-    T.StructField("event", T.ArrayType(T.StructType([T.StructField("event_id", T.StringType())]))),
-    T.StructField("copies", T.LongType()),
+    T.StructField("event", T.ArrayType(T.StructType([T.StructField("event_id", T.StringType()),
+                                                     T.StructField("copies", T.LongType())]))),
 ] + WINDOW_FIELDS)
 
 
@@ -137,14 +137,13 @@ def stream_group_events(spark: SparkSession, tables_dir: str,
     """Cards per group per closed event-time window (``data_5``), flattened to
     one row per (group, window, event id) with the number of cards."""
     work = _dir(spark, "stream_group_events", work_dir)
-    view = feed_views.group_cards(_records_stream(spark, tables_dir), "event_time")
+    view = feed_views.group_card_lists(_records_stream(spark, tables_dir), "event_time")
     sink = _run_topic(spark, feed_views.group_cards_json(view), work, "data_5")
     msgs = _read_json(spark, sink, GROUP_CARDS_SCHEMA)
-    cards = msgs.select("group_id", "window_start", "window_end",
-                        F.explode("event").alias("c"), F.coalesce("copies", F.lit(1)).alias("n"))
+    cards = msgs.select("group_id", "window_start", "window_end", F.explode("event").alias("c"))
     return (cards.groupBy("group_id", "window_start", "window_end",
                           F.col("c.event_id").alias("event_id"))
-            .agg(F.sum("n").alias("n_cards")))
+            .agg(F.sum(F.coalesce("c.copies", F.lit(1))).alias("n_cards")))
 
 
 CARD_SCHEMA = T.StructType([
@@ -184,7 +183,7 @@ RESULT_TOPICS = {
     "data_2": lambda recs: feed_views.country_cities_json(feed_views.country_cities(recs)),
     "data_3": lambda recs: feed_views.event_cards_json(feed_views.event_cards(recs)),
     "data_4": lambda recs: feed_views.city_groups_json(feed_views.city_groups(recs)),
-    "data_5": lambda recs: feed_views.group_cards_json(feed_views.group_cards(recs)),
+    "data_5": lambda recs: feed_views.group_cards_json(feed_views.group_card_lists(recs)),
 }
 
 

@@ -12,7 +12,9 @@ happens) or ``rsvp_time`` (when the RSVP was made).
 
 Cards of a group are aggregated per distinct card with a count (``copies``)
 rather than collected one per RSVP, so a group with a huge number of RSVPs in
-a window holds one state row per distinct card, not an ever-growing list.
+a window holds one state row per distinct card, not an ever-growing list. A
+second, chained aggregation gathers each closed window's distinct cards into
+the one card list of the ``data_5`` message.
 """
 
 from __future__ import annotations
@@ -65,10 +67,23 @@ def _card_columns() -> list[Column]:
 
 def group_cards(records: DataFrame, clock: str = "event_time") -> DataFrame:
     """Distinct cards per (group, window) with their number of RSVPs."""
+    return group_cards_windowed(records, clock).select("group_id", *_bounds(), *CARD_KEYS,
+                                                        "copies")
+
+
+def group_card_lists(records: DataFrame, clock: str = "event_time") -> DataFrame:
+    """Per (group, closed window): the list of its distinct cards, each with ``copies``."""
+    # The window struct carries the event-time watermark, so the second
+    # aggregation closes together with the first.
+    return (group_cards_windowed(records, clock).groupBy("group_id", "w")
+            .agg(F.collect_list(F.struct(*CARD_KEYS, "copies")).alias("event"))
+            .select("group_id", *_bounds(), "event"))
+
+
+def group_cards_windowed(records: DataFrame, clock: str = "event_time") -> DataFrame:
     cards = records.select("group_id", F.col(clock).alias("_clock"), *_card_columns())
     return (_windowed(cards, "_clock", [F.col("group_id")] + [F.col(c) for c in CARD_KEYS])
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .select("group_id", *_bounds(), *CARD_KEYS, "copies"))
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def event_cards(records: DataFrame) -> DataFrame:
@@ -94,10 +109,14 @@ def city_groups_json(df: DataFrame) -> DataFrame:
 
 
 def group_cards_json(df: DataFrame) -> DataFrame:
-    card = F.struct("event_id", "event_name", F.col("time").alias("human_time"), "topics",
-                    "group_name", "group_city", "group_country")
-    return df.select(card_json("group_id", F.array(card).alias("event"), "copies",
-                               "window_start", "window_end").alias("value"))
+    """``{group_id, event: [card with human_time and copies], window_start, window_end}``."""
+    cards = F.transform("event", lambda c: F.struct(
+        c["event_id"].alias("event_id"), c["event_name"].alias("event_name"),
+        c["time"].alias("human_time"), c["topics"].alias("topics"),
+        c["group_name"].alias("group_name"), c["group_city"].alias("group_city"),
+        c["group_country"].alias("group_country"), c["copies"].alias("copies")))
+    return df.select(card_json("group_id", cards.alias("event"), "window_start",
+                               "window_end").alias("value"))
 
 
 def event_cards_json(df: DataFrame, with_msg_id: bool = False) -> DataFrame:
