@@ -253,3 +253,79 @@ def compact_view_deltas(spark: SparkSession, tables_dir: str,
     for store in stores.values():
         store.compact()
     return merged.join(view_summary(stores), "view")
+
+
+# Reference SQL (DuckDB dialect) stating what the view and decoding jobs return.
+
+_OBJECTS = """
+SELECT msg_id, topic, kafka_ts, value FROM result_messages
+WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+"""
+
+MERGE_COUNTRIES_SQL = f"""
+SELECT DISTINCT json_extract_string(value, '$.countrys') AS country
+FROM ({_OBJECTS}) WHERE topic = 'data_1' AND json_extract_string(value, '$.countrys') IS NOT NULL
+"""
+
+ALL_COUNTRIES_SQL = f"""
+SELECT coalesce(list_sort(list(country)), []::VARCHAR[]) AS countries FROM ({MERGE_COUNTRIES_SQL})
+"""
+
+MERGE_COUNTRY_CITIES_SQL = f"""
+WITH m AS (SELECT json_extract_string(value, '$.country') AS country,
+                  json_extract_string(value, '$.citys[*]') AS citys
+           FROM ({_OBJECTS}) WHERE topic = 'data_2'
+             AND json_extract_string(value, '$.country') IS NOT NULL),
+     pairs AS (SELECT country, unnest(citys) AS city FROM m)
+SELECT k.country,
+       coalesce(list_sort(list(DISTINCT p.city) FILTER (WHERE p.city IS NOT NULL)),
+                []::VARCHAR[]) AS cities
+FROM (SELECT DISTINCT country FROM m) k LEFT JOIN pairs p ON p.country = k.country
+GROUP BY k.country
+"""
+
+MERGE_CITY_GROUPS_SQL = f"""
+WITH m AS (SELECT json_extract_string(value, '$.city') AS city,
+                  json_extract(value, '$.group_ids[*]') AS ids,
+                  json_extract_string(value, '$.group_names[*]') AS names
+           FROM ({_OBJECTS}) WHERE topic = 'data_4'
+             AND json_extract_string(value, '$.city') IS NOT NULL),
+     ids AS (SELECT city, unnest(ids)::BIGINT AS group_id FROM m),
+     names AS (SELECT city, unnest(names) AS group_name FROM m)
+SELECT k.city,
+       coalesce((SELECT list_sort(list(DISTINCT group_id)) FROM ids
+                 WHERE ids.city = k.city AND group_id IS NOT NULL), []::BIGINT[]) AS group_ids,
+       coalesce((SELECT list_sort(list(DISTINCT group_name)) FROM names
+                 WHERE names.city = k.city AND group_name IS NOT NULL), []::VARCHAR[])
+         AS group_names
+FROM (SELECT DISTINCT city FROM m) k
+"""
+
+MERGE_GROUP_EVENTS_SQL = f"""
+WITH cards AS (
+  SELECT json_extract(value, '$.group_id')::BIGINT AS group_id,
+         unnest(json_extract(value, '$.event[*]')) AS card
+  FROM ({_OBJECTS}) WHERE topic = 'data_5' AND json_extract(value, '$.group_id') IS NOT NULL
+    AND json_type(json_extract(value, '$.group_id')) <> 'NULL')
+SELECT group_id, json_extract_string(card, '$.event_id') AS event_id,
+       sum(coalesce(json_extract(card, '$.copies')::BIGINT, 1)) AS n_cards
+FROM cards GROUP BY ALL
+"""
+
+READ_RESULT_STREAM_SQL = """
+SELECT msg_id, topic,
+       CASE WHEN NOT (json_valid(value) AND json_type(value::JSON) = 'OBJECT') THEN NULL
+            WHEN topic = 'data_1' THEN json_extract_string(value, '$.countrys')
+            WHEN topic = 'data_2' THEN json_extract_string(value, '$.country')
+            WHEN topic = 'data_3' THEN json_extract_string(value, '$.event_id')
+            WHEN topic = 'data_4' THEN json_extract_string(value, '$.city')
+            WHEN topic = 'data_5' THEN json_extract_string(value, '$.group_id') END AS key_value,
+       CASE WHEN NOT (json_valid(value) AND json_type(value::JSON) = 'OBJECT') THEN NULL
+            WHEN topic = 'data_2' AND json_type(value::JSON, '$.citys') = 'ARRAY'
+              THEN json_array_length(value::JSON, '$.citys')::INTEGER
+            WHEN topic = 'data_4' AND json_type(value::JSON, '$.group_ids') = 'ARRAY'
+              THEN json_array_length(value::JSON, '$.group_ids')::INTEGER
+            WHEN topic = 'data_5' AND json_type(value::JSON, '$.event') = 'ARRAY'
+              THEN json_array_length(value::JSON, '$.event')::INTEGER END AS n_items
+FROM result_messages
+"""

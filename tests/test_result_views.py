@@ -101,3 +101,21 @@ def test_read_result_stream(spark, data):
         expected.append({"msg_id": m, "topic": t, "key_value": None if k is None else str(k),
                          "n_items": len(items) if isinstance(items, list) else None})
     assert_same_rows(views.read_result_stream(spark, d).collect(), expected)
+
+
+SQL_CASES = [
+    (views.merge_countries, views.MERGE_COUNTRIES_SQL),
+    (views.all_countries, views.ALL_COUNTRIES_SQL),
+    (views.merge_country_cities, views.MERGE_COUNTRY_CITIES_SQL),
+    (views.merge_city_groups, views.MERGE_CITY_GROUPS_SQL),
+    (views.merge_group_events, views.MERGE_GROUP_EVENTS_SQL),
+    (views.read_result_stream, views.READ_RESULT_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("scale", SCALES)
+def test_views_match_reference_sql(spark, job, sql, scale):
+    from tests.compare import duck
+    d = tables(scale)
+    assert_same_rows(job(spark, d).collect(), duck(d, sql))
