@@ -6,7 +6,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meetpulse.functions.time import hour_floor, hour_label, hours_before
 from meetpulse.operators import approx, backfill, envelopes, facts as fact_ops, reports

@@ -13,12 +13,12 @@ from meetpulse.functions.time import hour_floor
 from meetpulse.operators import backfill, reports
 from meetpulse.operators.decode import decode_records
 from meetpulse.operators.facts import (
-    facts_from_records, filter_country, project_nested, trailing_range, with_state_name,
+    facts_from_records, filter_country, project_nested, trailing_range,
 )
 from meetpulse.operators.joins import BROADCAST_MAX_ROWS
 from meetpulse.plans.common import AS_OF, facts, messages, states, table
 from meetpulse.session import ensure_utc, new_work_dir, ts_literal
-from meetpulse.sources.paths import exists, table_path
+from meetpulse.sources.paths import exists
 from meetpulse.sources.tables import (
     append_facts, overwrite_fact_hours, scan_facts, scan_table,
 )

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from meetpulse.operators import lookups, results
 from meetpulse.plans.common import table
 from meetpulse.session import ensure_utc, new_work_dir
-from meetpulse.sources.messages import stream_messages
 from meetpulse.sources.paths import table_path
 from meetpulse.streaming.view_store import ViewStore
 

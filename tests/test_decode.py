@@ -4,7 +4,6 @@ hand-made malformed payloads."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from meetpulse.operators.decode import RECORD_COLUMNS, decode_records
 from meetpulse.plans import feed

@@ -3,7 +3,6 @@ each against a plain-Python version."""
 
 import datetime as dt
 import json
-import re
 from collections import defaultdict
 
 import pytest

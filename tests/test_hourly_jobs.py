@@ -2,7 +2,6 @@
 
 import datetime as dt
 import tempfile
-from collections import Counter
 
 import pytest
 

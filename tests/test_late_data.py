@@ -6,7 +6,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from meetpulse.operators.decode import decode_records
 from meetpulse.operators.lateness import late_records

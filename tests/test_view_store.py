@@ -3,7 +3,6 @@
 import tempfile
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from meetpulse.operators import results
