@@ -198,6 +198,22 @@ def start_result_topics(records: DataFrame, work: str, available_now: bool = Tru
     return started
 
 
+def land_records(spark: SparkSession, tables_dir: str, work: str,
+                 available_now: bool = True) -> DataFrame:
+    """Decode the feed once into a typed record table and stream from it.
+
+    The five views then share one JSON parse per message instead of parsing
+    the feed five times. The table is written by an exactly-once file sink with
+    its own checkpoint; the returned stream reads its committed files.
+    """
+    records = _records_stream(spark, tables_dir)
+    query = start_table_sink(records, f"{work}/records", f"{work}/checkpoints/records",
+                             available_now=available_now)
+    if available_now:
+        query.awaitTermination()
+    return spark.readStream.schema(records.schema).parquet(f"{work}/records")
+
+
 def stream_result_topics(spark: SparkSession, tables_dir: str,
                          work_dir: str | None = None) -> DataFrame:
     """Run the five feed views as concurrent queries from one decoded stream.
@@ -205,7 +221,7 @@ def stream_result_topics(spark: SparkSession, tables_dir: str,
     Returns the number of messages committed to each result topic.
     """
     work = _dir(spark, "stream_result_topics", work_dir)
-    started = start_result_topics(_records_stream(spark, tables_dir), work)
+    started = start_result_topics(land_records(spark, tables_dir, work), work)
     for _sink, query in started.values():
         query.awaitTermination()
     counts = [sink.read(spark).select(F.lit(topic).alias("topic")) for topic, (sink, _q)
@@ -227,7 +243,7 @@ def feed_to_views(spark: SparkSession, tables_dir: str,
     """
     from meetpulse.plans.views import view_store, view_summary
     work = _dir(spark, "feed_to_views", work_dir)
-    records = _records_stream(spark, tables_dir)
+    records = land_records(spark, tables_dir, work)
     plan = {
         "countries": (feed_views.countries(records), feed_views.country_view_rows, "update"),
         "country_cities": (feed_views.country_cities(records),
