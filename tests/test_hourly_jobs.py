@@ -149,3 +149,12 @@ def test_missed_late_arrivals(spark, recs):
                                  (x["kafka_ts"] - started).total_seconds() for x in late), 6)})
         prev = end
     assert_same_rows(hourly.missed_late_arrivals(spark, d).collect(), expected)
+
+
+def test_scan_empty_table(spark):
+    from meetpulse.schema import FACT_SCHEMA
+    from meetpulse.sources.tables import create_empty_facts, scan_table
+    path = tempfile.mkdtemp(prefix="meetpulse-empty-") + "/facts"
+    create_empty_facts(spark, path)
+    df = scan_table(spark, path)
+    assert df.count() == 0 and df.schema == FACT_SCHEMA
