@@ -158,3 +158,21 @@ def response_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_rsvp.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("rsvps"),
         F.sum(((F.col("_yes") == 1) & (F.col("_no") == 1)).cast("bigint")).alias("flipped"))
+
+
+def arrival_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival hour: how long after their RSVP time records arrived.
+
+    Columns: arrival_hour, records, p50_s, p95_s and max_s (lag in seconds;
+    percentiles from the mergeable quantile sketch). The spread of this lag is
+    what a watermark delay on the RSVP clock has to cover.
+    """
+    from meetpulse.functions.time import hour_floor
+    lag = (F.unix_micros("kafka_ts") - F.unix_micros("rsvp_time")) / F.lit(1_000_000)
+    recs = records(spark, tables_dir).where(F.col("rsvp_time").isNotNull()).select(
+        hour_floor("kafka_ts").alias("arrival_hour"), lag.alias("lag"))
+    return recs.groupBy("arrival_hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.percentile_approx("lag", 0.5).alias("p50_s"),
+        F.percentile_approx("lag", 0.95).alias("p95_s"),
+        F.max("lag").alias("max_s"))

@@ -248,3 +248,24 @@ def test_response_flips(spark, scale):
         per_event[e][1] += int({"yes", "no"} <= a)
     expected = [{"event_id": e, "rsvps": n, "flipped": f} for e, (n, f) in per_event.items()]
     assert_same_rows(feed.response_flips(spark, d).collect(), expected)
+
+
+def test_arrival_lag_by_hour(spark):
+    import math
+    d = tables("sf0.01")
+    lags = defaultdict(list)
+    for r in feed_oracle.records(d):
+        if r["mtime"] is None:
+            continue
+        hour = r["kafka_ts"].replace(minute=0, second=0, microsecond=0)
+        lags[hour].append((r["kafka_ts"] - feed_oracle.seconds(r["mtime"])).total_seconds())
+    got = {r.arrival_hour: r for r in feed.arrival_lag_by_hour(spark, d).collect()}
+    assert set(got) == set(lags)
+    for hour, values in lags.items():
+        values.sort()
+        pick = lambda p: values[max(0, math.ceil(p * len(values)) - 1)]
+        r = got[hour]
+        assert r.records == len(values)
+        assert math.isclose(r.max_s, values[-1], abs_tol=1e-6)
+        assert math.isclose(r.p50_s, pick(0.5), abs_tol=1e-6)
+        assert math.isclose(r.p95_s, pick(0.95), abs_tol=1e-6)
