@@ -36,47 +36,52 @@ def _closed(recs, clock, key, fold):
     return [fold(k, w, rs) for (k, w), rs in groups.items()]
 
 
-@pytest.fixture(scope="module")
-def recs():
-    out = feed_oracle.records(tables("sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    d = tables(request.param)
+    out = feed_oracle.records(d)
     for r in out:
         r["event_time"] = feed_oracle.seconds(r["event_time_ms"])
         r["rsvp_time"] = feed_oracle.seconds(r["mtime"])
-    return out
+    return d, out
 
 
-def test_stream_countries(spark, recs):
-    got = streams.stream_countries(spark, tables("sf0.01")).collect()
+def test_stream_countries(spark, data):
+    d, recs = data
+    got = streams.stream_countries(spark, d).collect()
     assert_same_rows(got, [{"country": c} for c in {r["group_country"] for r in recs}])
 
 
 @pytest.mark.parametrize("clock", ["event_time", "rsvp_time"])
-def test_stream_country_cities(spark, recs, clock):
+def test_stream_country_cities(spark, data, clock):
+    d, recs = data
     job = (streams.stream_country_cities if clock == "event_time"
            else streams.stream_country_cities_rsvp_clock)
     expected = _closed(recs, clock, "group_country", lambda k, w, rs: {
         "country": k, "window_start": w[0], "window_end": w[1],
         "cities": sorted({r["group_city"] for r in rs} - {None})})
-    assert_same_rows(job(spark, tables("sf0.01")).collect(), expected)
+    assert_same_rows(job(spark, d).collect(), expected)
 
 
 @pytest.mark.parametrize("clock", ["event_time", "rsvp_time"])
-def test_stream_city_groups(spark, recs, clock):
+def test_stream_city_groups(spark, data, clock):
+    d, recs = data
     job = (streams.stream_city_groups if clock == "event_time"
            else streams.stream_city_groups_rsvp_clock)
     expected = _closed(recs, clock, "group_city", lambda k, w, rs: {
         "city": k, "window_start": w[0], "window_end": w[1],
         "group_ids": sorted({r["group_id"] for r in rs} - {None}),
         "group_names": sorted({r["group_name"] for r in rs} - {None})})
-    assert_same_rows(job(spark, tables("sf0.01")).collect(), expected)
+    assert_same_rows(job(spark, d).collect(), expected)
 
 
-def test_stream_group_events(spark, recs):
+def test_stream_group_events(spark, data):
+    d, recs = data
     rows = _closed(recs, "event_time", "group_id", lambda k, w, rs: (k, w, Counter(
         r["event_id"] for r in rs)))
     expected = [{"group_id": g, "window_start": w[0], "window_end": w[1], "event_id": e,
                  "n_cards": n} for g, w, c in rows for e, n in c.items()]
-    assert_same_rows(streams.stream_group_events(spark, tables("sf0.01")).collect(), expected)
+    assert_same_rows(streams.stream_group_events(spark, d).collect(), expected)
 
 
 def _card(r):
@@ -86,13 +91,15 @@ def _card(r):
             "mtime": r["mtime"], "rsvp_id": r["rsvp_id"]}
 
 
-def test_stream_event_cards(spark, recs):
+def test_stream_event_cards(spark, data):
+    d, recs = data
     expected = [dict(msg_id=r["msg_id"], **_card(r)) for r in recs]
-    assert_same_rows(streams.stream_event_cards(spark, tables("sf0.01")).collect(), expected)
+    assert_same_rows(streams.stream_event_cards(spark, d).collect(), expected)
 
 
-def test_stream_json_sink(spark, recs):
-    got = [json.loads(r.value) for r in streams.stream_json_sink(spark, tables("sf0.01")).collect()]
+def test_stream_json_sink(spark, data):
+    d, recs = data
+    got = [json.loads(r.value) for r in streams.stream_json_sink(spark, d).collect()]
     expected = []
     for r in recs:
         c = _card(r)
