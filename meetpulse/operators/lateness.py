@@ -6,10 +6,13 @@ batches minus the delay (none before the first batch, or while no event time
 has been seen). A record is dropped as late when its window has already
 closed: ``window_end <= watermark``.
 
-The per-batch maxima form one row per arrival hour, so the running maximum
-over them is a small single-partition window whose size grows with the time
-span, not with the data; the records then pick up their batch's watermark
-through a broadcast join on the batch hour.
+The work takes two passes - the watermarks need the maxima of all earlier
+batches before any record can be judged - over a narrow projection of the
+records (id, event time, arrival hour) that is computed once. The per-batch
+maxima form one row per arrival hour, so the running maximum over them is a
+small single-partition window whose size grows with the time span, not with
+the data; the records then pick up their batch's watermark through a
+broadcast join on the batch hour.
 """
 
 from __future__ import annotations
@@ -23,12 +26,16 @@ from meetpulse.operators.joins import broadcast_if_small
 DELAY_HOURS = 10
 
 
-def batch_watermarks(records: DataFrame, messages: DataFrame,
+def arrivals(records: DataFrame) -> DataFrame:
+    """The narrow projection both passes read: id, event time and arrival hour."""
+    return records.select("msg_id", "event_time", hour_floor("kafka_ts").alias("batch_hour"))
+
+
+def batch_watermarks(timed: DataFrame, messages: DataFrame,
                      delay_hours: int = DELAY_HOURS) -> DataFrame:
-    """Per arrival-hour batch: the watermark in force at its start."""
+    """Per arrival-hour batch (every hour with a message): the watermark at its start."""
     batches = messages.select(hour_floor("kafka_ts").alias("batch_hour")).distinct()
-    maxima = (records.groupBy(hour_floor("kafka_ts").alias("batch_hour"))
-              .agg(F.max("event_time").alias("_max")))
+    maxima = timed.groupBy("batch_hour").agg(F.max("event_time").alias("_max"))
     earlier = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -1)
     return (batches.join(maxima, "batch_hour", "left")
             .withColumn("watermark", F.max("_max").over(earlier)
@@ -36,23 +43,20 @@ def batch_watermarks(records: DataFrame, messages: DataFrame,
             .drop("_max"))
 
 
-def late_records(records: DataFrame, messages: DataFrame,
-                 delay_hours: int = DELAY_HOURS) -> DataFrame:
+def late_records(timed: DataFrame, marks: DataFrame) -> DataFrame:
     """Records with an event time, flagged ``dropped`` when their window had closed."""
-    marks = broadcast_if_small(batch_watermarks(records, messages, delay_hours))
-    timed = (records.where(F.col("event_time").isNotNull())
-             .select("msg_id", "event_time", F.window("event_time", WINDOW).alias("w"),
-                     hour_floor("kafka_ts").alias("batch_hour")))
-    return (timed.join(marks, "batch_hour")
+    w = F.window("event_time", WINDOW)
+    return (timed.where(F.col("event_time").isNotNull())
+            .select("msg_id", "event_time", w.alias("w"), "batch_hour")
+            .join(broadcast_if_small(marks), "batch_hour")
             .withColumn("dropped", F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False)))
             .select("msg_id", "event_time", F.col("w.start").alias("window_start"),
                     "batch_hour", "watermark", "dropped"))
 
 
-def dropped_per_batch(records: DataFrame, messages: DataFrame,
-                      delay_hours: int = DELAY_HOURS) -> DataFrame:
-    marks = batch_watermarks(records, messages, delay_hours)
-    counts = (late_records(records, messages, delay_hours).groupBy("batch_hour")
+def dropped_per_batch(timed: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per batch: the watermark in force, its records with an event time, and drops."""
+    counts = (late_records(timed, marks).groupBy("batch_hour")
               .agg(F.count(F.lit(1)).alias("records"),
                    F.sum(F.col("dropped").cast("bigint")).alias("dropped")))
     return (marks.join(counts, "batch_hour", "left")

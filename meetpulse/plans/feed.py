@@ -10,7 +10,7 @@ from meetpulse.functions.time import calendar_parts, tumbling_window
 from meetpulse.operators import approx, decode, lateness, quarantine
 from meetpulse.operators.decode import RECORD_COLUMNS
 from meetpulse.plans.common import messages, records
-from meetpulse.session import ensure_utc, new_work_dir
+from meetpulse.session import ensure_checkpoint_dir, ensure_utc, new_work_dir
 from meetpulse.sources.messages import as_text, stream_messages
 from meetpulse.sources.paths import table_path
 from meetpulse.streaming.view_store import ViewStore
@@ -102,17 +102,29 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{work}/quarantine").select("msg_id", "reason")
 
 
+def _lateness_inputs(spark: SparkSession, tables_dir: str):
+    """The decoded arrivals and the watermark of every batch.
+
+    The arrivals are decoded once and checkpointed to the shared folder, so
+    both passes read the narrow projection instead of parsing the feed again.
+    """
+    ensure_checkpoint_dir(spark)
+    msgs = messages(spark, tables_dir)
+    timed = lateness.arrivals(decode.decode_records(msgs)).checkpoint(eager=True)
+    return timed, lateness.batch_watermarks(timed, msgs)
+
+
 def watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records a 10-hour event-time watermark drops, with hourly arrival batches."""
-    msgs = messages(spark, tables_dir)
-    late = lateness.late_records(decode.decode_records(msgs), msgs)
+    timed, marks = _lateness_inputs(spark, tables_dir)
+    late = lateness.late_records(timed, marks)
     return late.where("dropped").select("msg_id", "event_time", "window_start", "batch_hour")
 
 
 def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly arrival batch: the watermark in force and how many records it drops."""
-    msgs = messages(spark, tables_dir)
-    return lateness.dropped_per_batch(decode.decode_records(msgs), msgs)
+    timed, marks = _lateness_inputs(spark, tables_dir)
+    return lateness.dropped_per_batch(timed, marks)
 
 
 LATEST_SCHEMA = T.StructType([

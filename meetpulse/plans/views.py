@@ -246,9 +246,9 @@ def compact_view_deltas(spark: SparkSession, tables_dir: str,
             stores[name].write_batches(build(decoded, keep=("batch_id",)))
     finally:
         decoded.unpersist()
-    merged = (view_summary(stores).withColumnRenamed("keys", "merged_keys")
-              .withColumnRenamed("rows", "merged_rows").cache())
-    merged.count()
+    # One small row per view, taken before compaction.
+    merged = spark.createDataFrame(view_summary(stores).collect(), "view string, merged_keys "
+                                   "bigint, merged_rows bigint")
     for store in stores.values():
         store.compact()
     return merged.join(view_summary(stores), "view")

@@ -34,6 +34,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared folder; returns it."""
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/meetpulse/rdd-checkpoints")
+    return root
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` that no other run uses."""
     return f"{work_root(spark)}/meetpulse/{job}/{uuid.uuid4().hex}"

@@ -8,7 +8,7 @@ import tempfile
 
 
 from meetpulse.operators.decode import decode_records
-from meetpulse.operators.lateness import late_records
+from meetpulse.operators.lateness import arrivals, batch_watermarks, late_records
 from meetpulse.plans import streams
 from meetpulse.schema import MESSAGE_SCHEMA
 
@@ -47,7 +47,8 @@ def test_watermark_drops_late_row_and_closes_window(spark):
     assert [(r.window_start, r.window_end, r.cities) for r in out] == [
         (BASE, BASE + dt.timedelta(hours=10), ["a", "b"])]
     msgs = spark.read.parquet(f"{tables_dir}/rsvp_messages.parquet")
-    flagged = late_records(decode_records(msgs), msgs).where("dropped").collect()
+    timed = arrivals(decode_records(msgs))
+    flagged = late_records(timed, batch_watermarks(timed, msgs)).where("dropped").collect()
     assert [r.msg_id for r in flagged] == [5]
 
 
