@@ -31,6 +31,18 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, spark: SparkSession, splits: int | None = None) -> DataFrame:
+    """Hash-distribute messages over the cluster's cores when they arrive in fewer
+    splits (a topic landed as one file with one row group would otherwise be
+    decoded by a single task). ``splits`` is the number of input splits when
+    known; a large topic arrives in many splits and is left as it is.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if splits is not None and splits >= cores:
+        return df
+    return df.repartition(cores, F.col("msg_id"))
+
+
 def read_messages(spark: SparkSession, location: str, fmt: str = "parquet",
                   options: dict | None = None) -> DataFrame:
     """Bounded read of a whole topic from the earliest position.
@@ -44,7 +56,8 @@ def read_messages(spark: SparkSession, location: str, fmt: str = "parquet",
               .option("startingOffsets", "earliest").option("endingOffsets", "latest")
               .options(**options).load())
         return _from_kafka(df)
-    return spark.read.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(location)
+    df = spark.read.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(location)
+    return spread(df, spark, df.rdd.getNumPartitions())
 
 
 def stream_messages(spark: SparkSession, location: str, fmt: str = "parquet",
@@ -65,8 +78,9 @@ def stream_messages(spark: SparkSession, location: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, location):
+        # A single landed file gives one split per micro-batch.
         folder, name = location.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).load(folder)
+        return spread(reader.option("pathGlobFilter", name).load(folder), spark)
     return reader.load(location)
 
 
