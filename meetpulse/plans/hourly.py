@@ -3,7 +3,7 @@ the three report tables, and replaying the hourly loop over its run times."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -139,24 +139,16 @@ def overwrite_table(spark: SparkSession, tables_dir: str, as_of: str | datetime
     Without ``report_table`` a new table is made that first holds the report
     of the day before, so the replacement is visible.
     """
-    from meetpulse.plans.facts import rsvps_by_country
     path = report_table
     if path is None:
         path = f"{new_work_dir(spark, 'overwrite_table')}/country_data"
-        day_before = ts_literal(as_of) - F.make_dt_interval(days=F.lit(1))
-        earlier = reports.count_by_country(trailing_range_col(facts(spark, tables_dir),
-                                                              day_before, 6))
-        replace_table(earlier, path)
-    fresh = rsvps_by_country(spark, tables_dir, as_of)
-    replace_table(fresh, path)
+        end = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)
+        replace_table(reports.rsvps_by_country(facts(spark, tables_dir),
+                                               end - timedelta(days=1)), path)
+    replace_table(reports.rsvps_by_country(facts(spark, tables_dir), as_of), path)
     return spark.read.parquet(path)
 
 
-def trailing_range_col(fact_rows: DataFrame, end, hours: int) -> DataFrame:
-    return fact_rows.where(F.col("time").between(
-        end - F.make_dt_interval(hours=F.lit(hours)), end))
-
-
 # Replaying the hourly loop.
 #
 # Run k ends its range at ``end_k``, the hour its start falls in, and loads
@@ -172,7 +164,7 @@ def trailing_range_col(fact_rows: DataFrame, end, hours: int) -> DataFrame:
 #
 # Progress is logged per chunk of runs; a restarted replay reads the log and
 # continues after the last completed run. Every write replaces exactly what
-# its chunk produces (fact hours, report partitions by run, log entries), so
+# its chunk produces (fact hours, the chunk's report history, log entries), so
 # a chunk cut short and run again leaves no duplicates.
 
 CYCLE_LOG_SCHEMA = T.StructType([
