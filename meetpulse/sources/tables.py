@@ -17,9 +17,16 @@ FACT_PARTITIONS = ["date", "hour"]
 STORED_FACT_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
 
-def scan_table(spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA) -> DataFrame:
-    """Read a stored table with an explicit schema, so an empty table still resolves."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def scan_table(spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA,
+               fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read a stored table with an explicit schema, so an empty table still resolves.
+
+    ``fmt`` and ``options`` name any Spark data source (a document-store
+    connector takes its database and collection as options and no path).
+    """
+    reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
+    df = reader.load(path) if path else reader.load()
+    return df.select(*schema.fieldNames())
 
 
 def scan_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -58,6 +65,8 @@ def overwrite_fact_hours(facts: DataFrame, path: str) -> None:
      .partitionBy(*FACT_PARTITIONS).parquet(path))
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
+                    options: dict | None = None) -> None:
     """Replace a stored (report) table in full, never appending."""
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    writer.save(path) if path else writer.save()
