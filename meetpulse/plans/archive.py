@@ -52,10 +52,10 @@ SELECT "group".group_country AS group_country, "group".group_name AS group_name,
        "group".group_state AS group_state,
        CASE WHEN "group".group_topics IS NULL THEN NULL
             ELSE list_transform("group".group_topics, lambda t: t.topic_name) END AS topic_name,
-       month(to_timestamp(floor(mtime / 1000))) AS month,
-       day(to_timestamp(floor(mtime / 1000))) AS day,
-       hour(to_timestamp(floor(mtime / 1000))) AS hour,
-       to_timestamp(floor(mtime / 1000)) AS time
+       month(timezone('UTC', to_timestamp(floor(mtime / 1000)))) AS month,
+       day(timezone('UTC', to_timestamp(floor(mtime / 1000)))) AS day,
+       hour(timezone('UTC', to_timestamp(floor(mtime / 1000)))) AS hour,
+       timezone('UTC', to_timestamp(floor(mtime / 1000))) AS time
 FROM rsvps
 """
 

@@ -129,12 +129,14 @@ def hour_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # stating what each job returns, with the default parameters. Tests compare
 # the jobs with these.
 
-FILTER_TIME_RANGE_SQL = """
-SELECT * FROM rsvp_facts
+FACT_COLUMNS_SQL = "group_country, group_name, group_state, topic_name, month, day, hour, timezone('UTC', time) AS time"
+
+FILTER_TIME_RANGE_SQL = f"""
+SELECT {FACT_COLUMNS_SQL} FROM rsvp_facts
 WHERE time BETWEEN TIMESTAMPTZ '2025-02-10 12:00:00+00' AND TIMESTAMPTZ '2025-02-10 18:00:00+00'
 """
 
-FILTER_COUNTRY_SQL = "SELECT * FROM rsvp_facts WHERE group_country = 'us'"
+FILTER_COUNTRY_SQL = f"SELECT {FACT_COLUMNS_SQL} FROM rsvp_facts WHERE group_country = 'us'"
 
 ENRICH_STATE_NAME_SQL = """
 SELECT f.group_state, s.name AS state_name
@@ -196,14 +198,14 @@ GROUP BY month, day, hour
 """
 
 _HOURS_SQL = """
-SELECT unnest(generate_series(TIMESTAMPTZ '2025-02-03 01:00:00+00',
-                              TIMESTAMPTZ '2025-02-17 00:00:00+00', INTERVAL 1 HOUR)) AS hour_end
+SELECT unnest(generate_series(TIMESTAMP '2025-02-03 01:00:00',
+                              TIMESTAMP '2025-02-17 00:00:00', INTERVAL 1 HOUR)) AS hour_end
 """
 
 COUNTRY_COUNTS_EVERY_HOUR_SQL = f"""
 SELECT h.hour_end, f.group_country AS country, count(*) AS count
 FROM ({_HOURS_SQL}) h JOIN rsvp_facts f
-  ON f.time BETWEEN h.hour_end - INTERVAL 6 HOUR AND h.hour_end
+  ON timezone('UTC', f.time) BETWEEN h.hour_end - INTERVAL 6 HOUR AND h.hour_end
 GROUP BY h.hour_end, f.group_country
 """
 
@@ -212,7 +214,7 @@ SELECT h.hour_end, s.name AS state,
        coalesce(list_sort(list(DISTINCT f.group_name) FILTER (WHERE f.group_name IS NOT NULL)),
                 []::VARCHAR[]) AS group_names
 FROM ({_HOURS_SQL}) h JOIN rsvp_facts f
-  ON f.time BETWEEN h.hour_end - INTERVAL 3 HOUR AND h.hour_end
+  ON timezone('UTC', f.time) BETWEEN h.hour_end - INTERVAL 3 HOUR AND h.hour_end
 LEFT JOIN state_codes s ON upper(f.group_state) = s.code
 WHERE f.group_country = 'us'
 GROUP BY h.hour_end, s.name
@@ -224,21 +226,23 @@ SELECT hour_end, country, topic, count FROM (
          row_number() OVER (PARTITION BY hour_end, country ORDER BY count(*) DESC, topic) AS rn
   FROM (SELECT h.hour_end, f.group_country AS country, unnest(f.topic_name) AS topic
         FROM ({_HOURS_SQL}) h JOIN rsvp_facts f
-          ON f.time BETWEEN h.hour_end - INTERVAL 6 HOUR AND h.hour_end)
+          ON timezone('UTC', f.time) BETWEEN h.hour_end - INTERVAL 6 HOUR AND h.hour_end)
   WHERE topic IS NOT NULL GROUP BY hour_end, country, topic) WHERE rn = 1
 """
 
 TRAILING_HOURS_SQL = """
-SELECT run_id, date_trunc('hour', started_at) AS range_end,
-       date_trunc('hour', started_at) - INTERVAL 6 HOUR AS beg_6h,
-       date_trunc('hour', started_at) - INTERVAL 3 HOUR AS beg_3h
+SELECT run_id, date_trunc('hour', timezone('UTC', started_at)) AS range_end,
+       date_trunc('hour', timezone('UTC', started_at)) - INTERVAL 6 HOUR AS beg_6h,
+       date_trunc('hour', timezone('UTC', started_at)) - INTERVAL 3 HOUR AS beg_3h
 FROM refresh_runs
 """
 
 HOUR_LABELS_SQL = """
-SELECT run_id, strftime(date_trunc('hour', started_at) - INTERVAL 6 HOUR, '%H:00') AS time_start,
-       strftime(date_trunc('hour', started_at), '%H:00') AS time_end
+SELECT run_id,
+       strftime(date_trunc('hour', timezone('UTC', started_at)) - INTERVAL 6 HOUR, '%H:00')
+         AS time_start,
+       strftime(date_trunc('hour', timezone('UTC', started_at)), '%H:00') AS time_end
 FROM refresh_runs
 """
 
-SCAN_FACT_TABLE_SQL = "SELECT * FROM rsvp_facts"
+SCAN_FACT_TABLE_SQL = f"SELECT {FACT_COLUMNS_SQL} FROM rsvp_facts"

@@ -69,4 +69,7 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
                     options: dict | None = None) -> None:
     """Replace a stored (report) table in full, never appending."""
     writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
-    writer.save(path) if path else writer.save()
+    if path:
+        writer.save(path)
+    else:
+        writer.save()
