@@ -328,3 +328,82 @@ SELECT msg_id, topic,
               THEN json_array_length(value::JSON, '$.event')::INTEGER END AS n_items
 FROM result_messages
 """
+
+MERGE_EVENTS_SQL = f"""
+SELECT msg_id, json_extract_string(value, '$.event_id') AS id,
+       json_extract_string(value, '$.event_name') AS event_name,
+       CAST(rtrim(json_extract_string(value, '$.time'), 'Z') AS TIMESTAMP) AS time,
+       CASE WHEN json_type(value::JSON, '$.topics') = 'ARRAY'
+            THEN json_extract_string(value, '$.topics[*]') END AS topics,
+       json_extract_string(value, '$.group_name') AS group_name,
+       json_extract_string(value, '$.group_city') AS group_city,
+       json_extract_string(value, '$.group_country') AS group_country
+FROM ({_OBJECTS}) WHERE topic = 'data_3' AND json_extract_string(value, '$.event_id') IS NOT NULL
+"""
+
+
+def _requests_sql(route: str) -> str:
+    return (f"SELECT request_id, requested_at, arg FROM api_requests "
+            f"WHERE route = '/streaming/{route}/'")
+
+
+CITIES_FOR_COUNTRY_SQL = f"""
+WITH m AS (SELECT kafka_ts, json_extract_string(value, '$.country') AS country,
+                  coalesce(json_extract_string(value, '$.citys[*]'), []) AS citys
+           FROM ({_OBJECTS}) WHERE topic = 'data_2'
+             AND json_extract_string(value, '$.country') IS NOT NULL),
+     c AS (SELECT country, kafka_ts,
+                  unnest(CASE WHEN len(citys) = 0 THEN [NULL] ELSE citys END) AS city FROM m)
+SELECT r.request_id, r.arg AS country,
+       coalesce(list_sort(list(DISTINCT c.city) FILTER (WHERE c.city IS NOT NULL)),
+                []::VARCHAR[]) AS cities
+FROM ({_requests_sql('cities_for_country')}) r
+JOIN c ON c.country = r.arg AND c.kafka_ts <= r.requested_at
+GROUP BY r.request_id, r.arg
+"""
+
+GROUPS_FOR_CITY_SQL = f"""
+WITH m AS (SELECT kafka_ts, json_extract_string(value, '$.city') AS city,
+                  json_extract(value, '$.group_ids[*]') AS ids,
+                  json_extract_string(value, '$.group_names[*]') AS names
+           FROM ({_OBJECTS}) WHERE topic = 'data_4'
+             AND json_extract_string(value, '$.city') IS NOT NULL),
+     g AS (SELECT city, kafka_ts, unnest(ids)::BIGINT AS gid, NULL AS gname FROM m
+           UNION ALL SELECT city, kafka_ts, NULL, unnest(names) FROM m
+           UNION ALL SELECT city, kafka_ts, NULL, NULL FROM m)
+SELECT r.request_id, r.arg AS city,
+       coalesce(list_sort(list(DISTINCT g.gid) FILTER (WHERE g.gid IS NOT NULL)),
+                []::BIGINT[]) AS group_ids,
+       coalesce(list_sort(list(DISTINCT g.gname) FILTER (WHERE g.gname IS NOT NULL)),
+                []::VARCHAR[]) AS group_names
+FROM ({_requests_sql('city_group')}) r
+JOIN g ON g.city = r.arg AND g.kafka_ts <= r.requested_at
+GROUP BY r.request_id, r.arg
+"""
+
+EVENT_BY_ID_SQL = f"""
+WITH e AS (SELECT m.*, o.kafka_ts FROM ({MERGE_EVENTS_SQL}) m
+           JOIN result_messages o USING (msg_id))
+SELECT request_id, event_id, event_name, time, topics, group_name, group_city, group_country
+FROM (SELECT r.request_id, e.id AS event_id, e.event_name, e.time, e.topics, e.group_name,
+             e.group_city, e.group_country,
+             row_number() OVER (PARTITION BY r.request_id ORDER BY e.msg_id) AS rn
+      FROM ({_requests_sql('event_id')}) r
+      JOIN e ON e.id = r.arg AND e.kafka_ts <= r.requested_at)
+WHERE rn = 1
+"""
+
+EVENTS_FOR_GROUP_SQL = f"""
+WITH r AS (SELECT request_id, requested_at, TRY_CAST(trim(arg) AS BIGINT) AS gid
+           FROM ({_requests_sql('group_event')})
+           WHERE regexp_full_match(trim(arg), '[+-]?[0-9]+')),
+     cards AS (SELECT kafka_ts, json_extract(value, '$.group_id')::BIGINT AS group_id,
+                      unnest(json_extract(value, '$.event[*]')) AS card
+               FROM ({_OBJECTS}) WHERE topic = 'data_5'
+                 AND json_type(json_extract(value, '$.group_id')) NOT IN ('NULL'))
+SELECT r.request_id, c.group_id,
+       sum(coalesce(json_extract(c.card, '$.copies')::BIGINT, 1)) AS n_cards,
+       count(DISTINCT json_extract_string(c.card, '$.event_id')) AS n_events
+FROM r JOIN cards c ON c.group_id = r.gid AND c.kafka_ts <= r.requested_at
+GROUP BY r.request_id, c.group_id
+"""

@@ -110,6 +110,11 @@ SQL_CASES = [
     (views.merge_city_groups, views.MERGE_CITY_GROUPS_SQL),
     (views.merge_group_events, views.MERGE_GROUP_EVENTS_SQL),
     (views.read_result_stream, views.READ_RESULT_STREAM_SQL),
+    (views.merge_events, views.MERGE_EVENTS_SQL),
+    (views.cities_for_country, views.CITIES_FOR_COUNTRY_SQL),
+    (views.groups_for_city, views.GROUPS_FOR_CITY_SQL),
+    (views.event_by_id, views.EVENT_BY_ID_SQL),
+    (views.events_for_group, views.EVENTS_FOR_GROUP_SQL),
 ]
 
 
