@@ -407,3 +407,23 @@ SELECT r.request_id, c.group_id,
 FROM r JOIN cards c ON c.group_id = r.gid AND c.kafka_ts <= r.requested_at
 GROUP BY r.request_id, c.group_id
 """
+
+API_LOOKUP_BATCH_SQL = f"""
+WITH reqs AS (SELECT request_id, route, requested_at FROM api_requests
+              WHERE starts_with(route, '/streaming/')),
+     countries AS (SELECT json_extract_string(value, '$.countrys') AS country,
+                          min(kafka_ts) AS since
+                   FROM ({_OBJECTS}) WHERE topic = 'data_1'
+                     AND json_extract_string(value, '$.countrys') IS NOT NULL GROUP BY 1),
+     answered AS (
+       SELECT r.request_id, count(c.country) AS n FROM reqs r
+       LEFT JOIN countries c ON c.since <= r.requested_at
+       WHERE r.route = '/streaming/all_countries/' GROUP BY r.request_id
+       UNION ALL SELECT request_id, len(cities) FROM ({CITIES_FOR_COUNTRY_SQL})
+       UNION ALL SELECT request_id, 1 FROM ({EVENT_BY_ID_SQL})
+       UNION ALL SELECT request_id, len(group_ids) FROM ({GROUPS_FOR_CITY_SQL})
+       UNION ALL SELECT request_id, n_cards FROM ({EVENTS_FOR_GROUP_SQL}))
+SELECT r.request_id, r.route, coalesce(a.n, 0) > 0 AS found,
+       coalesce(a.n, 0)::BIGINT AS n_items
+FROM reqs r LEFT JOIN answered a USING (request_id)
+"""

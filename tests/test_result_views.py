@@ -115,6 +115,7 @@ SQL_CASES = [
     (views.groups_for_city, views.GROUPS_FOR_CITY_SQL),
     (views.event_by_id, views.EVENT_BY_ID_SQL),
     (views.events_for_group, views.EVENTS_FOR_GROUP_SQL),
+    (views.api_lookup_batch, views.API_LOOKUP_BATCH_SQL),
 ]
 
 
