@@ -188,3 +188,10 @@ def arrival_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.percentile_approx("lag", 0.5).alias("p50_s"),
         F.percentile_approx("lag", 0.95).alias("p95_s"),
         F.max("lag").alias("max_s"))
+
+
+# Reference SQL (DuckDB dialect): payloads grouped by their exact bytes.
+DEDUPE_REDELIVERED_SQL = """
+SELECT min(msg_id) AS msg_id, count(*) AS copies FROM rsvp_messages
+WHERE value IS NOT NULL GROUP BY value
+"""

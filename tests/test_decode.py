@@ -94,3 +94,11 @@ def test_dedupe_redelivered(spark):
             groups[v] = (min(first, m), n + 1)
     expected = [{"msg_id": m, "copies": n} for m, n in groups.values()]
     assert_same_rows(feed.dedupe_redelivered(spark, d).collect(), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dedupe_matches_reference_sql(spark, scale):
+    from tests.compare import duck
+    d = tables(scale)
+    assert_same_rows(feed.dedupe_redelivered(spark, d).collect(),
+                     duck(d, feed.DEDUPE_REDELIVERED_SQL))
