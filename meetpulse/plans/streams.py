@@ -25,15 +25,21 @@ WINDOW_FIELDS = [T.StructField("window_start", T.TimestampType()),
                  T.StructField("window_end", T.TimestampType())]
 
 
-def _feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def _feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+                 feed: dict | None = None) -> DataFrame:
+    """The feed topic as a stream: the landed table, or ``feed`` when given
+    (``{"location": topic, "fmt": "kafka", "options": {...}}``)."""
     ensure_utc(spark)
+    if feed:
+        return stream_messages(spark, feed["location"], feed.get("fmt", "kafka"),
+                               feed.get("options"), max_files)
     return stream_messages(spark, table_path(tables_dir, "rsvp_messages"),
                            max_files_per_trigger=max_files)
 
 
-def _records_stream(spark: SparkSession, tables_dir: str,
-                    max_files: int | None = None) -> DataFrame:
-    return decode_records(_feed_stream(spark, tables_dir, max_files))
+def _records_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+                    feed: dict | None = None) -> DataFrame:
+    return decode_records(_feed_stream(spark, tables_dir, max_files, feed))
 
 
 def _dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
@@ -188,25 +194,30 @@ RESULT_TOPICS = {
 
 
 def start_result_topics(records: DataFrame, work: str, available_now: bool = True,
-                        topics: dict | None = None) -> dict:
-    """Start the five views side by side, each to its own topic and checkpoint."""
+                        topics: dict | None = None, kafka_options: dict | None = None) -> dict:
+    """Start the five views side by side, each to its own topic and checkpoint.
+
+    Topics are folders under ``work``, or Kafka topics of the same names when
+    ``kafka_options`` (at least ``kafka.bootstrap.servers``) are given.
+    """
     started = {}
     for topic, build in (topics or RESULT_TOPICS).items():
-        sink = TopicSink(f"{work}/topics/{topic}")
+        sink = (TopicSink(topic, "kafka", dict(kafka_options)) if kafka_options
+                else TopicSink(f"{work}/topics/{topic}"))
         started[topic] = (sink, sink.start(build(records), f"{work}/checkpoints/{topic}",
                                            available_now=available_now, name=None))
     return started
 
 
 def land_records(spark: SparkSession, tables_dir: str, work: str,
-                 available_now: bool = True) -> DataFrame:
+                 available_now: bool = True, feed: dict | None = None) -> DataFrame:
     """Decode the feed once into a typed record table and stream from it.
 
     The five views then share one JSON parse per message instead of parsing
     the feed five times. The table is written by an exactly-once file sink with
     its own checkpoint; the returned stream reads its committed files.
     """
-    records = _records_stream(spark, tables_dir)
+    records = _records_stream(spark, tables_dir, feed=feed)
     query = start_table_sink(records, f"{work}/records", f"{work}/checkpoints/records",
                              available_now=available_now)
     if available_now:
@@ -214,14 +225,18 @@ def land_records(spark: SparkSession, tables_dir: str, work: str,
     return spark.readStream.schema(records.schema).parquet(f"{work}/records")
 
 
-def stream_result_topics(spark: SparkSession, tables_dir: str,
-                         work_dir: str | None = None) -> DataFrame:
+def stream_result_topics(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         feed: dict | None = None,
+                         kafka_options: dict | None = None) -> DataFrame:
     """Run the five feed views as concurrent queries from one decoded stream.
 
-    Returns the number of messages committed to each result topic.
+    ``feed`` reads the feed from a broker instead of the landed table, and
+    ``kafka_options`` writes the result topics to one. Returns the number of
+    messages committed to each result topic.
     """
     work = _dir(spark, "stream_result_topics", work_dir)
-    started = start_result_topics(land_records(spark, tables_dir, work), work)
+    started = start_result_topics(land_records(spark, tables_dir, work, feed=feed), work,
+                                  kafka_options=kafka_options)
     for _sink, query in started.values():
         query.awaitTermination()
     counts = [sink.read(spark).select(F.lit(topic).alias("topic")) for topic, (sink, _q)
