@@ -89,19 +89,22 @@ def countries_seen_by(requests: DataFrame, country_rows: DataFrame) -> DataFrame
         "hour", hour_floor("since"))
     per_hour = first.groupBy("hour").agg(F.count(F.lit(1)).alias("new"))
     reqs = requests.withColumn("hour", hour_floor("requested_at"))
-    last = reqs.agg(F.max("hour").alias("last"))
+    # The last request hour bounds the carried totals; it is one scalar.
+    last_s = reqs.agg(F.max(F.unix_seconds("hour"))).first()[0]
+    if last_s is None:
+        return reqs.select("request_id", F.lit(0).cast("bigint").alias("n_items"))
+    last = F.timestamp_seconds(F.lit(last_s))
     # Hours that gained countries are at most as many as the countries, so
     # this running total is a small single-partition window.
     order = Window.orderBy("hour")
     cum = (per_hour.withColumn("through", F.sum("new").over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("next", F.lead("hour").over(order))
-        .crossJoin(F.broadcast(last)))
+        .withColumn("next", F.lead("hour").over(order)))
     step = F.make_dt_interval(hours=F.lit(1))
-    carried = (cum.where(F.col("hour") < F.coalesce("next", F.col("last") + step))
-               .select(F.explode(F.sequence(F.col("hour") + step,
-                                            F.coalesce("next", F.col("last") + step), step))
-                       .alias("hour"), F.col("through").alias("before")))
+    upto = F.coalesce(F.col("next"), last + step)
+    carried = (cum.where(F.col("hour") < upto)
+               .select(F.explode(F.sequence(F.col("hour") + step, upto, step)).alias("hour"),
+                       F.col("through").alias("before")))
     within = (reqs.join(first.select("hour", F.col("since").alias("s")), "hour")
               .where(F.col("s") <= F.col("requested_at"))
               .groupBy("request_id").agg(F.count(F.lit(1)).alias("within")))
