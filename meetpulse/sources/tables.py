@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meetpulse.schema import FACT_COLUMNS, FACT_SCHEMA
+from meetpulse.sources.layout import for_partitioned_write
 
 FACT_PARTITIONS = ["date", "hour"]
 STORED_FACT_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("date", T.DateType())])
@@ -41,14 +42,9 @@ def create_empty_facts(spark: SparkSession, path: str) -> None:
 
 
 def _with_date(facts: DataFrame) -> DataFrame:
-    """Fact rows with their ``date``, rebalanced by (date, hour) for the write.
-
-    One shuffle groups each hour's rows, so a task writes one file per hour
-    instead of every task writing a file in every hour; adaptive execution
-    splits an hour that is too big for one task and packs small ones together.
-    """
-    return (facts.select(*FACT_COLUMNS, F.to_date("time").alias("date"))
-            .hint("rebalance", "date", "hour"))
+    """Fact rows with their ``date``, laid out by (date, hour) for the write."""
+    return for_partitioned_write(
+        facts.select(*FACT_COLUMNS, F.to_date("time").alias("date")), *FACT_PARTITIONS)
 
 
 def append_facts(facts: DataFrame, path: str) -> None:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meetpulse.sources.layout import for_partitioned_write
 from meetpulse.sources.paths import exists, list_dirs
 
 
@@ -56,7 +57,7 @@ class ViewStore:
 
         Only the batch folders present in ``rows`` are replaced.
         """
-        (rows.select(*self.schema.fieldNames(), "batch_id").hint("rebalance", "batch_id")
+        (for_partitioned_write(rows.select(*self.schema.fieldNames(), "batch_id"), "batch_id")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(self._deltas))
