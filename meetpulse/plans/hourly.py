@@ -15,7 +15,7 @@ from meetpulse.operators.decode import decode_records
 from meetpulse.operators.facts import (
     facts_from_records, filter_country, project_nested, trailing_range,
 )
-from meetpulse.operators.joins import BROADCAST_MAX_ROWS
+from meetpulse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from meetpulse.plans.common import AS_OF, facts, messages, states, table
 from meetpulse.session import ensure_utc, new_work_dir, ts_literal
 from meetpulse.sources.paths import exists
@@ -301,7 +301,9 @@ def missed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     ranges = run_ranges(table(spark, tables_dir, "refresh_runs").select("run_id", "started_at"))
-    hours = run_hours(ranges)
+    # One row per hour of the run span: broadcast once its size is checked, so
+    # the records are never shuffled by hour.
+    hours = broadcast_if_small(run_hours(ranges))
     recs = decode_records(messages(spark, tables_dir)).withColumn("hour", hour_floor("rsvp_time"))
     late = (recs.join(hours, "hour").where(F.col("kafka_ts") > F.col("started_at"))
             .groupBy("run_id").agg(
