@@ -38,8 +38,10 @@ def test_hourly_ingest_is_idempotent(spark, recs):
     assert_same_rows(got, expected)
 
 
-def test_hourly_ingest_default_range(spark, recs):
-    got = hourly.hourly_ingest(spark, tables("sf0.01")).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hourly_ingest_default_range(spark, scale):
+    recs = feed_oracle.records(tables(scale))
+    got = hourly.hourly_ingest(spark, tables(scale)).collect()
     lo, hi = dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 17)
     expected = [_fact(r) for r in recs if r["mtime"] is not None
                 and lo <= feed_oracle.seconds(r["mtime"]) < hi]
@@ -158,3 +160,9 @@ def test_scan_empty_table(spark):
     create_empty_facts(spark, path)
     df = scan_table(spark, path)
     assert df.count() == 0 and df.schema == FACT_SCHEMA
+
+
+def test_batch_refresh_cycle_odd(spark):
+    d = tables("odd")
+    got = hourly.batch_refresh_cycle(spark, d).collect()
+    assert_same_rows(got, _cycle_expectation(d, feed_oracle.records(d)))
