@@ -260,7 +260,7 @@ def feed_to_views(spark: SparkSession, tables_dir: str,
     work = _dir(spark, "feed_to_views", work_dir)
     records = land_records(spark, tables_dir, work)
     plan = {
-        "countries": (feed_views.countries(records), feed_views.country_view_rows, "update"),
+        "countries": (feed_views.countries(records), feed_views.country_view_rows, "append"),
         "country_cities": (feed_views.country_cities(records),
                            feed_views.country_city_view_rows, "append"),
         "events": (feed_views.event_cards(records), feed_views.event_view_rows, "append"),
