@@ -46,14 +46,24 @@ def load_hours(records: DataFrame, beg: str | datetime, end: str | datetime) ->
 
 
 def hourly_ingest(spark: SparkSession, tables_dir: str, beg: str | datetime = INGEST_BEG,
-                  end: str | datetime = INGEST_END, fact_table: str | None = None) -> DataFrame:
+                  end: str | datetime = INGEST_END, fact_table: str | None = None,
+                  arrival_slack_hours: int | None = None) -> DataFrame:
     """Load the whole hours ``[beg, end)`` of decoded feed RSVPs into the fact table.
 
     Only the loaded hours' partitions are replaced, so running again for the
     same or overlapping hours stores each hour once. Returns the stored table.
+
+    By default the whole topic is scanned. Where messages are known never to
+    arrive more than ``arrival_slack_hours`` before their RSVP time, that bound
+    is pushed into the scan (``kafka_ts >= beg - slack``), so an hourly load
+    reads only recent arrivals instead of the whole topic.
     """
     path = fact_table or f"{new_work_dir(spark, 'hourly_ingest')}/facts"
-    overwrite_fact_hours(load_hours(decode_records(messages(spark, tables_dir)), beg, end), path)
+    msgs = messages(spark, tables_dir)
+    if arrival_slack_hours is not None:
+        msgs = msgs.where(F.col("kafka_ts") >= ts_literal(beg)
+                          - F.make_dt_interval(hours=F.lit(arrival_slack_hours)))
+    overwrite_fact_hours(load_hours(decode_records(msgs), beg, end), path)
     return scan_table(spark, path)
 
 

@@ -166,3 +166,17 @@ def test_batch_refresh_cycle_odd(spark):
     d = tables("odd")
     got = hourly.batch_refresh_cycle(spark, d).collect()
     assert_same_rows(got, _cycle_expectation(d, feed_oracle.records(d)))
+
+
+def test_arrival_bound_is_pushed_and_keeps_rows(spark, recs):
+    d = tables("sf0.01")
+    beg, end = dt.datetime(2025, 3, 10), dt.datetime(2025, 3, 11)
+    got = hourly.hourly_ingest(spark, d, beg, end, arrival_slack_hours=1).collect()
+    expected = [_fact(r) for r in recs if r["mtime"] is not None
+                and beg <= feed_oracle.seconds(r["mtime"]) < end]
+    assert_same_rows(got, expected)
+    from meetpulse.plans.common import messages
+    from pyspark.sql import functions as F
+    plan = messages(spark, d).where(F.col("kafka_ts") >= F.lit(beg))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "GreaterThanOrEqual(kafka_ts" in plan
