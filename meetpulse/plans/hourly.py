@@ -242,9 +242,9 @@ def batch_refresh_cycle(spark: SparkSession, tables_dir: str, work_dir: str | No
     runs = table(spark, tables_dir, "refresh_runs").select("run_id", "started_at")
     prev_end = None
     if done is not None:
-        last = done.orderBy(F.col("run_id").desc()).select(
-            "run_id", F.unix_seconds("load_end").alias("end_s")).first()
-        if last is not None:
+        last = done.agg(F.max("run_id").alias("run_id"),
+                        F.max_by(F.unix_seconds("load_end"), "run_id").alias("end_s")).first()
+        if last.run_id is not None:
             runs = runs.where(F.col("run_id") > F.lit(last.run_id))
             prev_end = last.end_s
     if max_runs is not None:
