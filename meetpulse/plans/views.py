@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from meetpulse.operators import lookups, results
 from meetpulse.plans.common import table
+from meetpulse.schema import RESULT_MESSAGE_SCHEMA
 from meetpulse.session import ensure_utc, new_work_dir
+from meetpulse.sources.messages import stream_landed
 from meetpulse.sources.paths import table_path
 from meetpulse.streaming.view_store import ViewStore
 
@@ -91,15 +93,8 @@ def fold_result_stream(spark: SparkSession, source: str, work: str,
 
 def stream_messages_of_results(spark: SparkSession, source: str,
                                max_files: int | None = None) -> DataFrame:
-    from meetpulse.schema import RESULT_MESSAGE_SCHEMA
-    from meetpulse.sources.paths import is_file
-    reader = spark.readStream.schema(RESULT_MESSAGE_SCHEMA).format("parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if is_file(spark, source):
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(source)
+    """The landed result topics as a stream."""
+    return stream_landed(spark, source, RESULT_MESSAGE_SCHEMA, max_files_per_trigger=max_files)
 
 
 def _folded(spark: SparkSession, tables_dir: str, name: str,

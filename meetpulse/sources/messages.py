@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meetpulse.functions.text import payload_text
 from meetpulse.schema import MESSAGE_SCHEMA
@@ -74,13 +75,21 @@ def stream_messages(spark: SparkSession, location: str, fmt: str = "parquet",
         df = (spark.readStream.format("kafka").option("subscribe", location)
               .option("startingOffsets", "earliest").options(**options).load())
         return _from_kafka(df)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).format(fmt)
+    df = stream_landed(spark, location, MESSAGE_SCHEMA, fmt, options, max_files_per_trigger)
+    # A single landed file gives one split per micro-batch.
+    return spread(df, spark) if is_file(spark, location) else df
+
+
+def stream_landed(spark: SparkSession, location: str, schema: T.StructType,
+                  fmt: str = "parquet", options: dict | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table (one file, or a folder that files are added to) as a stream."""
+    reader = spark.readStream.schema(schema).options(**(options or {})).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, location):
-        # A single landed file gives one split per micro-batch.
         folder, name = location.rstrip("/").rsplit("/", 1)
-        return spread(reader.option("pathGlobFilter", name).load(folder), spark)
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(location)
 
 
