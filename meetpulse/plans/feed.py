@@ -195,3 +195,22 @@ DEDUPE_REDELIVERED_SQL = """
 SELECT min(msg_id) AS msg_id, count(*) AS copies FROM rsvp_messages
 WHERE value IS NOT NULL GROUP BY value
 """
+
+
+def event_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: how far ahead of the event its RSVPs are made.
+
+    Columns: country, rsvps (records with both times), p50_h, p90_h and max_h
+    (event time minus RSVP time, in hours; negative when the RSVP came after
+    the event started). Far-ahead RSVPs are what push an event-time watermark
+    past nearer events.
+    """
+    lead = (F.unix_seconds("event_time") - F.unix_seconds("rsvp_time")) / F.lit(3600.0)
+    recs = (records(spark, tables_dir)
+            .where(F.col("event_time").isNotNull() & F.col("rsvp_time").isNotNull())
+            .select(F.col("group_country").alias("country"), lead.alias("lead")))
+    return recs.groupBy("country").agg(
+        F.count(F.lit(1)).alias("rsvps"),
+        F.percentile_approx("lead", 0.5).alias("p50_h"),
+        F.percentile_approx("lead", 0.9).alias("p90_h"),
+        F.max("lead").alias("max_h"))

@@ -269,3 +269,25 @@ def test_arrival_lag_by_hour(spark):
         assert math.isclose(r.max_s, values[-1], abs_tol=1e-6)
         assert math.isclose(r.p50_s, pick(0.5), abs_tol=1e-6)
         assert math.isclose(r.p95_s, pick(0.95), abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_event_lead_time(spark, scale):
+    import math
+    d = tables(scale)
+    leads = defaultdict(list)
+    for r in feed_oracle.records(d):
+        if r["mtime"] is None or r["event_time_ms"] is None:
+            continue
+        lead = (feed_oracle.seconds(r["event_time_ms"]) - feed_oracle.seconds(r["mtime"]))
+        leads[r["group_country"]].append(lead.total_seconds() / 3600)
+    got = {r.country: r for r in feed.event_lead_time(spark, d).collect()}
+    assert set(got) == set(leads)
+    for country, values in leads.items():
+        values.sort()
+        pick = lambda p: values[max(0, math.ceil(p * len(values)) - 1)]
+        r = got[country]
+        assert r.rsvps == len(values)
+        assert math.isclose(r.max_h, values[-1], abs_tol=1e-9)
+        assert math.isclose(r.p50_h, pick(0.5), abs_tol=1e-9)
+        assert math.isclose(r.p90_h, pick(0.9), abs_tol=1e-9)
