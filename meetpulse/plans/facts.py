@@ -25,34 +25,41 @@ def scan_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, tables_dir: str, beg: str | datetime = RANGE_BEG,
                       end: str | datetime = RANGE_END) -> DataFrame:
+    """Fact rows with ``beg <= time <= end`` (both bounds inclusive), unchanged."""
     return fact_ops.filter_time_range(facts(spark, tables_dir), beg, end)
 
 
 def filter_country(spark: SparkSession, tables_dir: str, country: str = "us") -> DataFrame:
+    """Fact rows whose country equals ``country`` exactly (case and spaces count)."""
     return fact_ops.filter_country(facts(spark, tables_dir), country)
 
 
 def enrich_state_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state code sent with US fact rows, with its full name (null if unknown)."""
     return fact_ops.enrich_state_name(facts(spark, tables_dir), states(spark, tables_dir))
 
 
 def rsvps_by_country(spark: SparkSession, tables_dir: str,
                      as_of: str | datetime = AS_OF) -> DataFrame:
+    """RSVP rows per country over the six hours up to ``as_of`` (both ends inclusive)."""
     return reports.rsvps_by_country(facts(spark, tables_dir), as_of)
 
 
 def groups_by_state(spark: SparkSession, tables_dir: str,
                     as_of: str | datetime = AS_OF) -> DataFrame:
+    """Distinct active group names per US state over the three hours up to ``as_of``."""
     return reports.groups_by_state(facts(spark, tables_dir), states(spark, tables_dir), as_of)
 
 
 def topic_frequencies(spark: SparkSession, tables_dir: str,
                       as_of: str | datetime = AS_OF) -> DataFrame:
+    """Occurrences of every topic per country over the six hours up to ``as_of``."""
     return reports.topic_frequencies(facts(spark, tables_dir), as_of)
 
 
 def top_topic_by_country(spark: SparkSession, tables_dir: str,
                          as_of: str | datetime = AS_OF) -> DataFrame:
+    """Each country's most frequent topic over the six hours up to ``as_of``."""
     return reports.top_topic_by_country(facts(spark, tables_dir), as_of)
 
 
@@ -63,45 +70,55 @@ def top_topic_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data quality: US fact rows per raw state code that names no known state."""
     return reports.unknown_state_codes(facts(spark, tables_dir), states(spark, tables_dir))
 
 
 def fact_hour_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored hour: rows, distinct rows and the extra copies loaded twice."""
     return reports.fact_hour_duplicates(facts(spark, tables_dir))
 
 
 def report_countries(spark: SparkSession, tables_dir: str,
                      as_of: str | datetime = AS_OF) -> DataFrame:
+    """The served envelope of the per-country counts, with ``HH:00`` range labels."""
     return envelopes.wrap_country_counts(rsvps_by_country(spark, tables_dir, as_of), as_of)
 
 
 def report_state_groups(spark: SparkSession, tables_dir: str,
                         as_of: str | datetime = AS_OF) -> DataFrame:
+    """The served envelope of the state report: one ``{state: [names]}`` entry each."""
     return envelopes.wrap_state_groups(groups_by_state(spark, tables_dir, as_of), as_of)
 
 
 def report_top_topics(spark: SparkSession, tables_dir: str,
                       as_of: str | datetime = AS_OF) -> DataFrame:
+    """The served envelope of the top topics: one ``{country: {topic: count}}`` each."""
     return envelopes.wrap_top_topics(top_topic_by_country(spark, tables_dir, as_of), as_of)
 
 
 def country_counts_every_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-hour per-country counts as of every whole hour of the span."""
     return backfill.country_counts_every_hour(facts(spark, tables_dir))
 
 
 def state_groups_every_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three-hour groups-per-state report as of every whole hour of the span."""
     return backfill.state_groups_every_hour(facts(spark, tables_dir), states(spark, tables_dir))
 
 
 def top_topics_every_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's six-hour top topic as of every whole hour of the span."""
     return backfill.top_topics_every_hour(facts(spark, tables_dir))
 
 
 def approx_groups_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active groups per US state over the whole fact table."""
     return approx.approx_groups_by_state(facts(spark, tables_dir), states(spark, tables_dir))
 
 
 def approx_topic_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, the topics making up at least 2% of its topic mentions."""
     return approx.topic_heavy_hitters(facts(spark, tables_dir))
 
 
@@ -129,7 +146,8 @@ def hour_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # stating what each job returns, with the default parameters. Tests compare
 # the jobs with these.
 
-FACT_COLUMNS_SQL = "group_country, group_name, group_state, topic_name, month, day, hour, timezone('UTC', time) AS time"
+FACT_COLUMNS_SQL = ("group_country, group_name, group_state, topic_name, month, day, hour, "
+                    "timezone('UTC', time) AS time")
 
 FILTER_TIME_RANGE_SQL = f"""
 SELECT {FACT_COLUMNS_SQL} FROM rsvp_facts

@@ -152,20 +152,24 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cities_for_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged cities-for-country request, the cities stored at its time."""
     return lookups.cities_for_country(_requests(spark, tables_dir),
                                       _rows(spark, tables_dir, "country_cities"))
 
 
 def groups_for_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged city lookup, the city's group ids and names at its time."""
     return lookups.groups_for_city(_requests(spark, tables_dir),
                                    _rows(spark, tables_dir, "city_groups"))
 
 
 def event_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged event lookup, the first stored card of the event at its time."""
     return lookups.event_by_id(_requests(spark, tables_dir), _rows(spark, tables_dir, "events"))
 
 
 def events_for_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged group lookup, the group's stored cards and events at its time."""
     return lookups.events_for_group(_requests(spark, tables_dir),
                                     _rows(spark, tables_dir, "group_cards"))
 
