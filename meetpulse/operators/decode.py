@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meetpulse.functions.text import is_json, is_json_object, payload_text, topic_names
 from meetpulse.functions.time import epoch_ms_to_time
 from meetpulse.schema import RECORD_SCHEMA
 
+CORRUPT = "_corrupt_record"
+PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+
 RECORD_COLUMNS = [
     "msg_id", "rsvp_id", "mtime", "response", "guests", "member_id", "event_id",
     "event_name", "event_time_ms", "group_id", "group_name", "group_city", "group_country",
@@ -26,10 +30,17 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ("kafka_ts",)) -
     floored to whole seconds.
     """
     text = payload_text("value")
+    # Each payload is parsed once. The parser flags every payload it could not
+    # take cleanly (not an object, cut off, or a field of the wrong type); only
+    # those are checked again for being a complete JSON object. The one-element
+    # explode keeps the filter on the parse above it, so the optimizer cannot
+    # copy the parse into the filter.
     parsed = (messages
               .select("msg_id", *keep, text.alias("_text"))
-              .where(is_json_object(F.col("_text")))
-              .select("msg_id", *keep, F.from_json("_text", RECORD_SCHEMA).alias("r")))
+              .select("msg_id", *keep, "_text", F.explode(F.array(F.from_json(
+                  "_text", PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}))).alias("r"))
+              .where(F.col("r").isNotNull()
+                     & (F.col(f"r.{CORRUPT}").isNull() | is_json_object(F.col("_text")))))
     return parsed.select(
         "msg_id", *keep,
         F.col("r.rsvp_id").alias("rsvp_id"),
