@@ -71,9 +71,13 @@ HAS_MTIME = _present("mtime")
 HAS_RSVP_ID = _present("rsvp_id")
 
 
-def _reason(value: Column, text: Column, types: Column) -> Column:
+def _reason(value: Column, text: Column, tree: Column) -> Column:
+    # The type tree tells objects apart; only a payload the VARIANT parser
+    # rejects (a repeated key, say) needs the separate object check.
+    is_object = F.coalesce(tree.startswith("OBJECT<"), is_json_object(text))
+    types = F.coalesce(tree, F.lit(""))
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-            .when(~is_json_object(text), F.lit("not_json"))
+            .when(~is_object, F.lit("not_json"))
             .when(~types.rlike(HAS_MTIME), F.lit("no_mtime"))
             .when(~types.rlike(HAS_RSVP_ID), F.lit("no_rsvp_id"))
             .when(types.rlike(BAD_TYPE), F.lit("bad_type")))
@@ -86,6 +90,6 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
     # one parse; as a plain column the optimizer would inline the parse into
     # every check.
     reason = F.element_at(F.transform(F.array(types), lambda t: _reason(
-        F.col("value"), F.col("_text"), F.coalesce(t, F.lit("")))), 1)
+        F.col("value"), F.col("_text"), t)), 1)
     return (messages.withColumn("_text", payload_text("value"))
             .withColumn("reason", reason).drop("_text"))
