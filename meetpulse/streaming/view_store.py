@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meetpulse.sources.layout import for_partitioned_write
@@ -70,13 +69,15 @@ class ViewStore:
         if upto is not None:
             parts.append(self.spark.read.schema(self.schema).parquet(
                 f"{self.root}/versions/upto={upto}"))
-        if exists(self.spark, self._deltas):
+        pending = [b for b in self._batch_ids()
+                   if (upto is None or b > upto) and (through is None or b <= through)]
+        if pending:
+            # Only the folders after the compacted version are handed to Spark,
+            # so a read lists the files of the pending deltas, not of all deltas.
             schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-            deltas = self.spark.read.schema(schema).parquet(self._deltas)
-            if upto is not None:
-                deltas = deltas.where(F.col("batch_id") > F.lit(upto))
-            if through is not None:
-                deltas = deltas.where(F.col("batch_id") <= F.lit(through))
+            paths = [f"{self._deltas}/batch_id={b}" for b in pending]
+            deltas = (self.spark.read.schema(schema).option("basePath", self._deltas)
+                      .parquet(*paths))
             parts.append(deltas.drop("batch_id"))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
@@ -85,11 +86,15 @@ class ViewStore:
             out = out.unionByName(p)
         return self.compact_rows(out)
 
+    def _batch_ids(self) -> list[int]:
+        """Stored batch ids, from the folder names alone."""
+        return sorted(int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self._deltas)
+                      if d.startswith("batch_id="))
+
     def last_batch(self) -> int | None:
-        """The newest stored batch id, from the folder names alone."""
-        ids = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self._deltas)
-               if d.startswith("batch_id=")]
-        return max(ids) if ids else None
+        """The newest stored batch id."""
+        ids = self._batch_ids()
+        return ids[-1] if ids else None
 
     def compact(self) -> int | None:
         """Write a new version holding everything through the last delta."""
