@@ -43,12 +43,14 @@ def countries(records: DataFrame) -> DataFrame:
 
 
 def country_cities(records: DataFrame, clock: str = "event_time") -> DataFrame:
+    """Distinct cities per (country, closed window), sorted by code point."""
     return (_windowed(records, clock, [F.col("group_country").alias("country")])
             .agg(F.sort_array(F.collect_set("group_city")).alias("cities"))
             .select("country", *_bounds(), "cities"))
 
 
 def city_groups(records: DataFrame, clock: str = "event_time") -> DataFrame:
+    """Distinct group ids and, separately, group names per (city, closed window)."""
     return (_windowed(records, clock, [F.col("group_city").alias("city")])
             .agg(F.sort_array(F.collect_set("group_id")).alias("group_ids"),
                  F.sort_array(F.collect_set("group_name")).alias("group_names"))
