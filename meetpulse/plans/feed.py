@@ -10,7 +10,7 @@ from meetpulse.functions.time import calendar_parts, tumbling_window
 from meetpulse.operators import approx, decode, lateness, quarantine
 from meetpulse.operators.decode import RECORD_COLUMNS
 from meetpulse.plans.common import messages, records
-from meetpulse.session import ensure_checkpoint_dir, ensure_utc, new_work_dir
+from meetpulse.session import ensure_checkpoint_dir, ensure_utc, new_work_dir, stream_start
 from meetpulse.sources.messages import as_text, stream_messages
 from meetpulse.sources.paths import table_path
 from meetpulse.streaming.view_store import ViewStore
@@ -153,9 +153,12 @@ def latest_rsvp_response(spark: SparkSession, tables_dir: str,
         store.write_delta(decode.rsvp_changes(decode.decode_records(batch)), batch_id)
 
     stream = stream_messages(spark, table_path(tables_dir, "rsvp_messages"))
-    (stream.writeStream.foreachBatch(upsert)
-     .option("checkpointLocation", f"{work}/checkpoints/rsvps")
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = (stream.writeStream.foreachBatch(upsert)
+              .option("checkpointLocation", f"{work}/checkpoints/rsvps")
+              .trigger(availableNow=True))
+    with stream_start(spark):
+        query = writer.start()
+    query.awaitTermination()
     return decode.latest_columns(store.rows())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from meetpulse.functions.text import payload_text
 from meetpulse.operators.decode import decode_records
-from meetpulse.session import ensure_utc, new_work_dir
+from meetpulse.session import ensure_utc, new_work_dir, stream_start
 from meetpulse.sources.messages import stream_messages
 from meetpulse.sources.paths import table_path
 from meetpulse.streaming import feed_views
@@ -277,9 +277,11 @@ def feed_to_views(spark: SparkSession, tables_dir: str,
         def fold(batch: DataFrame, batch_id: int, store=store, to_rows=to_rows) -> None:
             store.write_delta(to_rows(batch), batch_id)
 
-        queries.append(view.writeStream.outputMode(mode).foreachBatch(fold)
-                       .option("checkpointLocation", f"{work}/checkpoints/{name}")
-                       .trigger(availableNow=True).start())
+        writer = (view.writeStream.outputMode(mode).foreachBatch(fold)
+                  .option("checkpointLocation", f"{work}/checkpoints/{name}")
+                  .trigger(availableNow=True))
+        with stream_start(spark):
+            queries.append(writer.start())
     for q in queries:
         q.awaitTermination()
     return view_summary(stores)

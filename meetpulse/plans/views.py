@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from meetpulse.operators import lookups, results
 from meetpulse.plans.common import table
 from meetpulse.schema import RESULT_MESSAGE_SCHEMA
-from meetpulse.session import ensure_utc, new_work_dir
+from meetpulse.session import ensure_utc, new_work_dir, stream_start
 from meetpulse.sources.messages import stream_landed
 from meetpulse.sources.paths import table_path
+from meetpulse.streaming.sinks import start_table_sink
 from meetpulse.streaming.view_store import ViewStore
 
 TS = T.TimestampType()
@@ -85,9 +86,12 @@ def fold_result_stream(spark: SparkSession, source: str, work: str,
             decoded.unpersist()
 
     stream = stream_messages_of_results(spark, source, max_files)
-    (stream.writeStream.foreachBatch(fold)
-     .option("checkpointLocation", f"{work}/checkpoints/fold-{'-'.join(names)}")
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = (stream.writeStream.foreachBatch(fold)
+              .option("checkpointLocation", f"{work}/checkpoints/fold-{'-'.join(names)}")
+              .trigger(availableNow=True))
+    with stream_start(spark):
+        query = writer.start()
+    query.awaitTermination()
     return stores
 
 
@@ -191,9 +195,7 @@ def read_result_stream(spark: SparkSession, tables_dir: str,
     stream = stream_messages_of_results(spark, table_path(tables_dir, "result_messages"))
     # Every message gets a row; one that is not a JSON object has no key.
     keyed = results.result_keys(results.decode_results(stream, keep_all=True))
-    (keyed.writeStream.format("parquet").option("path", f"{work}/decoded")
-     .option("checkpointLocation", f"{work}/checkpoints/decoded")
-     .trigger(availableNow=True).start().awaitTermination())
+    start_table_sink(keyed, f"{work}/decoded", f"{work}/checkpoints/decoded").awaitTermination()
     return spark.read.parquet(f"{work}/decoded")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meetpulse.session import stream_start
+
 
 @dataclass
 class TopicSink:
@@ -35,7 +37,8 @@ class TopicSink:
             writer = writer.format("kafka").option("topic", self.location).options(**self.options)
         else:
             writer = writer.format("text").option("path", self.location).options(**self.options)
-        return writer.start()
+        with stream_start(values.sparkSession):
+            return writer.start()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Committed messages of the topic, as ``value`` strings."""
@@ -53,4 +56,5 @@ def start_table_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str
               .option("path", path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with stream_start(df.sparkSession):
+        return writer.start()
