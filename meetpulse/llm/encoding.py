@@ -40,72 +40,87 @@ def byte_values() -> dict[str, int]:
 class PieceEncoder:
     """A tokenizer with a bounded memory of pieces encoded before."""
 
-    def __init__(self, path: str, max_pieces: int = 700_000):
+    def __init__(self, path: str, max_pieces: int = 800_000):
         # Spark runs a Python worker for each core, so a worker encodes with one thread.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.half = max_pieces // 2
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         values = byte_values()
         self.printable = {b: c for c, b in values.items()}
-        self.space = self.printable[32]
-        self.model = self.tokenizer.model
-        self.marks = {m: self._first(m) for m in ".,;:!?"}
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token.encode() if token in self.special
                                   else bytes(map(values.__getitem__, token)))
+        self.marks = {m: self.library(m) for m in ".,;:!?"}
+        self.newline = self.library("\n")
+        self.half = max_pieces // 2
+        self.known = _Known(self, {})
+
+    def library(self, text: str) -> bytes:
+        """Ids of the text as the library gives them, in 4 bytes each."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text, as the library's ``encode`` without special tokens gives them."""
-        if not text:
-            return np.zeros(0, dtype=np.uint32)
         if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                            dtype=np.uint32)
-        if len(self.recent) > self.half:  # what the older half knew and nobody asked for is forgotten
-            self.older, self.recent = self.recent, {}
-        first, *rest = pieces(text)
-        missing = [p for p in set(rest) if p not in self.recent]
-        if missing:
-            self._learn(missing)
-        return np.frombuffer(self._first(first) + b"".join(map(self.recent.__getitem__, rest)),
-                             dtype=np.uint32)
-
-    def _first(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids if piece else []
-        return np.array(ids, dtype=np.uint32).tobytes()
-
-    def _learn(self, missing: list[str]) -> None:
-        hard = []
-        for piece in missing:
-            known = self.older.get(piece)
-            if known is not None:
-                self.recent[piece] = known
-            elif piece.isalpha() and max(piece) <= _LAST_LATIN:
-                self.recent[piece] = self._word(piece)
-            elif piece[-1:] in self.marks and piece[:-1].isalpha() and max(piece) <= _LAST_LATIN:
-                # A closing mark is a token of its own, and most such words are known without it.
-                word = self.recent.get(piece[:-1]) or self._word(piece[:-1])
-                self.recent[piece] = word + self.marks[piece[-1]]
-            else:
-                hard.append(piece)
-        encoded = self.tokenizer.encode_batch_fast([" " + p for p in hard],
-                                                   add_special_tokens=False)
-        for piece, found in zip(hard, encoded):
-            self.recent[piece] = np.array(found.ids, dtype=np.uint32).tobytes()
+            return np.frombuffer(self.library(text), dtype=np.uint32)
+        if len(self.known) > self.half:
+            # What the older half knew and nobody asked for since is forgotten.
+            self.known = _Known(self, self.known.forget_older())
+        if _RUN.search(text) or text[:1].isspace():
+            first, *rest = _CUT.split(text)
+            ids = [self.library(" " + p) if p[:1].isspace() else self.known[p] for p in rest]
+        else:
+            # A single line break is a token of its own, so a line can start a piece.
+            first, *rest = text.replace("\n", " \n").split(" ")
+            ids = map(self.known.__getitem__, rest)
+        ids = self.library(first) + b"".join(ids)
+        return np.frombuffer(ids, dtype=np.uint32)
+
+    def piece(self, piece: str) -> bytes:
+        """Ids of a piece that follows a space, or that starts with a line break instead."""
+        start = b"" if piece[:1] != "\n" else self.newline
+        word = piece[1:] if start else piece
+        space = "" if start else " "
+        if word.isalpha() and max(word) <= _LAST_LATIN:
+            return start + self._word(space + word)
+        if word[-1:] in self.marks and word[:-1].isalpha() and max(word) <= _LAST_LATIN:
+            # A closing mark is a token of its own, and most such words are known without it.
+            bare = start + self._word(space + word[:-1]) if start else self.known[word[:-1]]
+            return bare + self.marks[word[-1]]
+        return self.library(piece if start else " " + piece)
 
     def _word(self, word: str) -> bytes:
-        """Ids of a space and Latin letters, which the tokenizer keeps as one unit to merge."""
-        if not word.isascii():
-            word = "".join(map(self.printable.__getitem__, word.encode()))
-        return array("I", [t.id for t in self.model.tokenize(self.space + word)]).tobytes()
+        """Ids of Latin letters after at most a space: one unit that the tokenizer merges."""
+        if word.isascii():
+            printable = word.replace(" ", self.printable[32])
+        else:
+            printable = "".join(map(self.printable.__getitem__, word.encode()))
+        return array("I", [t.id for t in self.model.tokenize(printable)]).tobytes()
+
+
+class _Known(dict):
+    """Pieces and their ids; what it lacks comes from an older memory or is encoded."""
+
+    def __init__(self, encoder: PieceEncoder, older: dict):
+        super().__init__()
+        self.encoder, self.older = encoder, older
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encoder.piece(piece)
+        self[piece] = ids
+        return ids
+
+    def forget_older(self) -> dict:
+        self.older = {}
+        return self
 
 
 @cache
