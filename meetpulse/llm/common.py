@@ -38,6 +38,16 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")
 
 
+def bounded_sample(rows: DataFrame, total: int, most: int, text: str) -> DataFrame:
+    """At most ``most`` of about ``total`` rows, picked by a hash of their text.
+
+    The pick is random but the same in each run. Copies of a text count once.
+    """
+    share = min(1.0, 1.2 * most / max(total, 1))
+    picked = rows.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    return picked.distinct().orderBy(F.xxhash64(text), *rows.columns).limit(most)
+
+
 def raw_texts(column: pa.Array) -> Iterator[bytes]:
     """UTF-8 bytes of each text, one at a time; a null text is empty."""
     for value in column.cast(pa.large_binary()):

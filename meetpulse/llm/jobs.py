@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meetpulse.llm.backoff_lm import score_documents, train_backoff_model
+from meetpulse.llm.bpe_lexicon import bpe_decode, bpe_encode, compile_lexicon, frequent_units
 from meetpulse.llm.common import held_out, read_table
 from meetpulse.llm.language_id import identify_language, train_language_model
 from meetpulse.llm.license_scan import license_scan
+from meetpulse.llm.simhash_dedup import near_duplicates
 from meetpulse.llm.token_files import documents_in, read_token_files, write_token_files
-from meetpulse.session import new_work_dir
+from meetpulse.session import ensure_checkpoint_dir, new_work_dir
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -66,3 +69,35 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _joined(labels):
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned outside the held-out fold."""
+    ensure_checkpoint_dir(spark)
+    docs = read_table(spark, tables_dir, "documents")
+    model, counts = train_backoff_model(docs.where(~held_out("doc_id", 7)))
+    return score_documents(docs, model, counts).select(
+        "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str,
+                      vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ensure_checkpoint_dir(spark)
+    vocabulary = vocabulary or tokenizer_path()
+    docs = read_table(spark, tables_dir, "documents")
+    lexicon = compile_lexicon(frequent_units(docs), vocabulary)
+    encoded = docs.select("doc_id", bpe_encode("text", lexicon, vocabulary).alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2(bpe_decode("ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that its links lead to."""
+    ensure_checkpoint_dir(spark)
+    found = near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+                        .alias("fingerprint"), "component_id")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meetpulse.llm.common import texts
+from meetpulse.llm.common import bounded_sample, texts
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -136,8 +136,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     if not total:
         return LanguageModel([], frequencies, np.zeros((BUCKETS, 0)))
     idf = np.log((1 + total) / (1 + frequencies)) + 1
-    # An order by hash is random, but the same in each run; ties are rows with equal text.
-    sample = labelled.orderBy(F.xxhash64(text), text, lang).limit(max_sample).collect()
+    sample = bounded_sample(labelled, total, max_sample, text).collect()
     languages = sorted({row[1] for row in sample})
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     rows = [(f, languages.index(row[1])) for row in sample if (f := model.features(row[0]))]
