@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from meetpulse.llm.backoff_lm import score_documents, train_backoff_model
 from meetpulse.llm.bpe_lexicon import bpe_decode, bpe_encode, compile_lexicon, frequent_units
 from meetpulse.llm.common import held_out, read_table
+from meetpulse.llm.divergence_rules import divergence_rules, language_references
 from meetpulse.llm.language_id import identify_language, train_language_model
 from meetpulse.llm.license_scan import license_scan
+from meetpulse.llm.rule_classifier import text_statistics, train_rule_model
 from meetpulse.llm.simhash_dedup import near_duplicates
+from meetpulse.llm.template_leaks import template_leaks
+from meetpulse.llm.token_attribution import line_sections, tokens_by_section
 from meetpulse.llm.token_files import documents_in, read_token_files, write_token_files
 from meetpulse.session import ensure_checkpoint_dir, new_work_dir
 
@@ -101,3 +105,41 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
                         .alias("fingerprint"), "component_id")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition counts of every document and its distance from its language's usual text."""
+    docs = read_table(spark, tables_dir, "documents")
+    return divergence_rules(docs, language_references(docs))
+
+
+def quality_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(text, label)`` of documents with a quality label; the lower of several labels counts."""
+    marked = labels.groupBy("doc_id").agg(F.min("quality").alias("label")).where("label is not null")
+    return docs.join(marked, "doc_id").select("text", "label")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by rules learned outside the held-out fold."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id", 4))
+    model = train_rule_model(quality_labels(docs, labels))
+    return (text_statistics(docs, "text", F.col("doc_id"))
+            .select("doc_id", held_out("doc_id", 4).alias("held_out"), model.score().alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def section_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document, in all and in its title, notices, tables and body."""
+    counted = read_table(spark, tables_dir, "documents").select("doc_id", tokens_by_section(
+        "text", line_sections("text"), tokenizer or tokenizer_path()).alias("found"))
+    of = lambda name: F.coalesce(F.try_element_at("found.sections", F.lit(name)), F.lit(0))
+    return counted.select("doc_id", "found.n_tokens", "found.n_crossing",
+                          *(of(name).alias(f"{name}_tokens")
+                            for name in ("title", "notice", "table", "body")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with their own or with changed values."""
+    return template_leaks(read_table(spark, tables_dir, "documents"),
+                          read_table(spark, tables_dir, "benchmark"))

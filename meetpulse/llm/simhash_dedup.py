@@ -31,8 +31,9 @@ from meetpulse.llm.common import raw_texts
 from meetpulse.llm.components import connected_components
 
 SEED = 42
-#: Fingerprints of a cell that one task compares with those of another block at once.
-BLOCK = 4096
+#: Fingerprints of a cell that are compared with those of another block at once.
+BLOCK = 1 << 15
+_ODD = np.uint64(0x5555555555555555)
 
 
 def fingerprint_of(raw: bytes, shingle: int = 3) -> int:
@@ -71,10 +72,9 @@ def simhash(text: str | Column, shingle: int = 3) -> Column:
 def _cells(fingerprint: Column, distance: int, agreeing: int = 3) -> Column:
     """The grid cells of a fingerprint: its segment counts, for each choice of agreeing groups.
 
-    Bits are dealt to the groups in runs. The count of a two-bit segment takes two
-    bits: one for "some bit is set" and one for "both are set".
+    Bits are dealt to the groups in runs; counts are coded as in ``segment_counts``.
     """
-    odd = F.lit(0x5555555555555555)
+    odd = F.lit(int(_ODD))
     high = F.shiftrightunsigned(fingerprint, 1).bitwiseAND(odd)
     low = fingerprint.bitwiseAND(odd)
     counts = low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
@@ -89,35 +89,33 @@ def _cells(fingerprint: Column, distance: int, agreeing: int = 3) -> Column:
     return F.array(*keys)
 
 
-def _popcount(values: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(values)
+def segment_counts(values: np.ndarray) -> np.ndarray:
+    """Set bits of each two-bit segment, as many ones in its two bits of the result.
 
-
-def _segment_counts(values: np.ndarray) -> np.ndarray:
-    """Set bits of each two-bit segment, side by side in the same 64 bits."""
-    odd = np.uint64(0x5555555555555555)
-    return (values & odd) + ((values >> np.uint64(1)) & odd)
+    In this form the Manhattan distance of two vectors is the number of differing bits.
+    """
+    low, high = values & _ODD, (values >> np.uint64(1)) & _ODD
+    return (low | high) | ((low & high) << np.uint64(1))
 
 
-def spanning_links(left: np.ndarray, right: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between and within two sets of fingerprints.
+def spanning_links(fingerprints: np.ndarray, distance: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links between distinct fingerprints.
 
     Grows one group at a time: a member is compared with all that no group has
     yet, and those it links leave the rest, so each is linked once.
     """
-    rest = np.unique(np.concatenate((left, right)))
-    links, frontier = [], []
-    while len(rest) or frontier:
+    rest, links, frontier = fingerprints, [], []
+    counts = segment_counts(rest)
+    while len(rest):
         if not frontier:
-            frontier, rest = [rest[0]], rest[1:]
-        if not len(rest):
-            break
+            frontier, rest, counts = [rest[0]], rest[1:], counts[1:]
         one = frontier.pop()
-        differing = one ^ rest
-        near = _popcount(differing) <= distance
-        links += [(int(one), int(other)) for other in rest[near]]
-        frontier += list(rest[near])
-        rest = rest[~near]
+        near = np.flatnonzero(np.bitwise_count(segment_counts(one) ^ counts) <= distance)
+        near = near[np.bitwise_count(one ^ rest[near]) <= distance]
+        if len(near):
+            links += [(one, other) for other in rest[near]]
+            frontier += list(rest[near])
+            rest, counts = np.delete(rest, near), np.delete(counts, near)
     return links
 
 
@@ -151,17 +149,15 @@ def near_links(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
         yield links_of(held, [])
 
     def links_of(rows: np.ndarray, edges) -> pd.DataFrame:
-        found = []
         values = np.ascontiguousarray(rows[:, 3]).view(np.uint64)
         starts = np.concatenate(([0], edges, [len(rows)])).astype(np.int64)
         sizes = np.diff(starts)
-        for start in starts[:-1][sizes == 2]:  # most cells hold two
-            a, b = values[start], values[start + 1]
-            if int(a ^ b).bit_count() <= distance:
-                found.append((a, b))
+        pairs = starts[:-1][sizes == 2]  # most cells hold two
+        for side in (segment_counts(values), values):
+            pairs = pairs[np.bitwise_count(side[pairs] ^ side[pairs + 1]) <= distance]
+        found = list(zip(values[pairs], values[pairs + 1]))
         for start, size in zip(starts[:-1][sizes > 2], sizes[sizes > 2]):
-            group = values[start:start + size]
-            found += spanning_links(group, group[:0], distance)
+            found += spanning_links(values[start:start + size], distance)
         pairs = np.array(found, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -170,6 +166,14 @@ def near_links(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
             .mapInPandas(link, "a bigint, b bigint"))
 
 
+def fingerprint_classes(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
+    """``(fingerprint, root)``: one fingerprint stands for all that links lead to."""
+    distinct = fingerprints.select("fingerprint").distinct()
+    roots = connected_components(near_links(distinct, distance))
+    return (distinct.join(roots, distinct.fingerprint == roots.node, "left")
+            .select("fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = 3, distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each document.
@@ -179,11 +183,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     marked = docs.select(F.col(doc_id).alias("doc_id"),
                          simhash(text, shingle).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_links(distinct.select("fingerprint"), distance))
-    labelled = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
-                .select("fingerprint", "first",
-                        F.coalesce("root", "fingerprint").alias("root")))
-    firsts = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = labelled.join(firsts, "root").select("fingerprint", "component_id")
+    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    labelled = firsts.join(fingerprint_classes(marked, distance), "fingerprint")
+    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
+    classes = labelled.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
