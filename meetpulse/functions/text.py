@@ -16,18 +16,38 @@ def payload_text(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True for one complete JSON object; false for cut-off, non-object or null text."""
-    return F.json_object_keys(text).isNotNull()
+STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
+def is_one_value(text: Column) -> Column:
+    """True if a JSON value is followed by nothing but white space.
+
+    JSON readers stop after the first value. Inside one pair of brackets a second
+    value shows, inside two a bracket that closes too early.
+    """
+    inside = lambda opening, closing: F.json_array_length(
+        F.concat(F.lit(opening), text, F.lit(closing)))
+    return F.coalesce((inside("[", "]") == 1) & (inside("[[", "]]") == 1), F.lit(False))
 
 
 def is_json(text: Column) -> Column:
     """True when the text is one syntactically valid JSON value of any kind.
 
-    The VARIANT parser rejects objects with a repeated key, which are still
-    valid JSON; the object-key reader accepts those.
+    Keys may repeat, which is still valid JSON; text in single quotes is not.
     """
-    return F.try_parse_json(text).isNotNull() | F.json_object_keys(text).isNotNull()
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    flaw = F.from_json(wrapped, "`-` string, _corrupt_record string", STRICT)["_corrupt_record"]
+    return is_one_value(text) & flaw.isNull()
+
+
+def is_json_object(text: Column) -> Column:
+    """True for one complete JSON object; false for cut-off, non-object or null text."""
+    return is_json(text) & text.rlike("^\\s*\\{")
+
+
+def sent_text(value: Column) -> Column:
+    """The text of a VARIANT that holds JSON text; null for a number, object or other kind."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def topic_names(group_topics: Column) -> Column:

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 # The streaming views use 10-hour tumbling windows aligned to the Unix epoch.
 WINDOW = "10 hours"
+# Epoch milliseconds of the first and last instant of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def epoch_ms_to_time(ms: Column | str) -> Column:
     """Epoch milliseconds to a timestamp floored to the whole second.
 
-    Flooring (not rounding) keeps 1741000000999 ms at 11:06:40; null stays null.
+    Flooring (not rounding) keeps 1741000000999 ms at 11:06:40. Null stays null, and
+    so does a value outside the years 1 to 9999, such as a clock in nanoseconds.
     """
-    ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_seconds(F.floor(ms / F.lit(1000)))
+    ms = (F.col(ms) if isinstance(ms, str) else ms).cast("bigint")
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(ms - F.pmod(ms, F.lit(1000))))
 
 
 def calendar_parts(ts: Column | str) -> list[Column]:

@@ -25,10 +25,6 @@ from meetpulse.operators.facts import filter_country, with_state_name
 from meetpulse.operators.reports import top_per_key
 from meetpulse.session import ts_literal
 
-SPAN_START = "2025-02-03 01:00:00"
-SPAN_END = "2025-02-17 00:00:00"
-
-
 def _bucketed(facts: DataFrame) -> DataFrame:
     h = hour_floor("time")
     return facts.where(F.col("time").isNotNull()).withColumn("_bucket", h).withColumn(
@@ -59,9 +55,9 @@ def _prune_span(facts: DataFrame, start: Column, end: Column, hours: int) -> Dat
     return facts.where(F.col("time").between(start - F.make_dt_interval(hours=F.lit(hours)), end))
 
 
-def country_counts_every_hour(facts: DataFrame, hours: int = 6,
-                              start: str | datetime | Column = SPAN_START,
-                              end: str | datetime | Column = SPAN_END,
+def country_counts_every_hour(facts: DataFrame, hours: int,
+                              start: str | datetime | Column,
+                              end: str | datetime | Column,
                               inclusive_end: bool = True) -> DataFrame:
     s, e = _span(start, end)
     buckets = (_bucketed(_prune_span(facts, s, e, hours))
@@ -71,9 +67,9 @@ def country_counts_every_hour(facts: DataFrame, hours: int = 6,
             .agg(F.sum("_n").alias("count")))
 
 
-def state_groups_every_hour(facts: DataFrame, states: DataFrame, hours: int = 3,
-                            start: str | datetime | Column = SPAN_START,
-                            end: str | datetime | Column = SPAN_END,
+def state_groups_every_hour(facts: DataFrame, states: DataFrame, hours: int,
+                            start: str | datetime | Column,
+                            end: str | datetime | Column,
                             inclusive_end: bool = True) -> DataFrame:
     s, e = _span(start, end)
     us = filter_country(_prune_span(facts, s, e, hours)).select("group_state", "group_name",
@@ -84,9 +80,9 @@ def state_groups_every_hour(facts: DataFrame, states: DataFrame, hours: int = 3,
             .agg(F.sort_array(F.collect_set("group_name")).alias("group_names")))
 
 
-def top_topics_every_hour(facts: DataFrame, hours: int = 6,
-                          start: str | datetime | Column = SPAN_START,
-                          end: str | datetime | Column = SPAN_END,
+def top_topics_every_hour(facts: DataFrame, hours: int,
+                          start: str | datetime | Column,
+                          end: str | datetime | Column,
                           inclusive_end: bool = True) -> DataFrame:
     s, e = _span(start, end)
     buckets = (_bucketed(_prune_span(facts, s, e, hours))

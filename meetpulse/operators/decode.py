@@ -6,12 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meetpulse.functions.text import is_json, is_json_object, payload_text, topic_names
+from meetpulse.functions.text import (
+    STRICT, is_json, is_json_object, is_one_value, payload_text, sent_text, topic_names,
+)
 from meetpulse.functions.time import epoch_ms_to_time
 from meetpulse.schema import RECORD_SCHEMA
 
-CORRUPT = "_corrupt_record"
-PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+CORRUPT = STRICT["columnNameOfCorruptRecord"]
+
+
+def _text_as_sent(kind: T.DataType) -> T.DataType:
+    """The type with text fields as VARIANT, which tells text from a number or an object."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _text_as_sent(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_text_as_sent(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+PARSE_SCHEMA = T.StructType(
+    _text_as_sent(RECORD_SCHEMA).fields + [T.StructField(CORRUPT, T.StringType())])
 
 RECORD_COLUMNS = [
     "msg_id", "rsvp_id", "mtime", "response", "guests", "member_id", "event_id",
@@ -32,31 +46,32 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ("kafka_ts",)) -
     text = payload_text("value")
     # Each payload is parsed once. The parser flags every payload it could not
     # take cleanly (not an object, cut off, or a field of the wrong type); only
-    # those are checked again for being a complete JSON object. The one-element
+    # those are checked again for being a complete JSON object. It doesn't flag
+    # text after the object, so that is checked for all. The one-element
     # explode keeps the filter on the parse above it, so the optimizer cannot
     # copy the parse into the filter.
     parsed = (messages
               .select("msg_id", *keep, text.alias("_text"))
               .select("msg_id", *keep, "_text", F.explode(F.array(F.from_json(
-                  "_text", PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}))).alias("r"))
-              .where(F.col("r").isNotNull()
+                  "_text", PARSE_SCHEMA, STRICT))).alias("r"))
+              .where(F.col("r").isNotNull() & is_one_value(F.col("_text"))
                      & (F.col(f"r.{CORRUPT}").isNull() | is_json_object(F.col("_text")))))
     return parsed.select(
         "msg_id", *keep,
         F.col("r.rsvp_id").alias("rsvp_id"),
         F.col("r.mtime").alias("mtime"),
-        F.col("r.response").alias("response"),
+        sent_text(F.col("r.response")).alias("response"),
         F.col("r.guests").alias("guests"),
         F.col("r.member.member_id").alias("member_id"),
-        F.col("r.event.event_id").alias("event_id"),
-        F.col("r.event.event_name").alias("event_name"),
+        sent_text(F.col("r.event.event_id")).alias("event_id"),
+        sent_text(F.col("r.event.event_name")).alias("event_name"),
         F.col("r.event.time").alias("event_time_ms"),
         F.col("r.group.group_id").alias("group_id"),
-        F.col("r.group.group_name").alias("group_name"),
-        F.col("r.group.group_city").alias("group_city"),
-        F.col("r.group.group_country").alias("group_country"),
-        F.col("r.group.group_state").alias("group_state"),
-        topic_names(F.col("r.group.group_topics")).alias("topic_names"),
+        sent_text(F.col("r.group.group_name")).alias("group_name"),
+        sent_text(F.col("r.group.group_city")).alias("group_city"),
+        sent_text(F.col("r.group.group_country")).alias("group_country"),
+        sent_text(F.col("r.group.group_state")).alias("group_state"),
+        F.transform(topic_names(F.col("r.group.group_topics")), sent_text).alias("topic_names"),
         epoch_ms_to_time(F.col("r.mtime")).alias("rsvp_time"),
         epoch_ms_to_time(F.col("r.event.time")).alias("event_time"),
     )

@@ -5,22 +5,19 @@ the string "123" is caught even though it reads as digits. Each failing
 message gets the first failing reason in this order: ``empty``, ``not_json``,
 ``no_mtime``, ``no_rsvp_id``, ``bad_type``.
 
-The payload is parsed once into a VARIANT and its JSON type tree is rendered
-once (``schema_of_variant``), e.g.
-``OBJECT<event: OBJECT<event_id: STRING, time: BIGINT>, guests: STRING, ...>``.
-Every field check is then a match against that one string, and all the type
-checks are combined into a single regular expression built from the feed
-schema. Field names of the feed schema are unique across its nesting levels,
-so a name identifies its field.
+Each field is looked up by its path in the feed schema, so an unknown field may
+have any name and any type, and a key that repeats counts with its last value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meetpulse.functions.text import is_json_object, payload_text
+from meetpulse.functions.text import STRICT, is_json_object, payload_text
 from meetpulse.schema import FEED_SCHEMA
 
 REASONS = ["empty", "not_json", "no_mtime", "no_rsvp_id", "bad_type"]
@@ -28,68 +25,53 @@ REASONS = ["empty", "not_json", "no_mtime", "no_rsvp_id", "bad_type"]
 # JSON types a present value may have, by declared type. JSON null (VOID) is
 # always allowed. Integers that do not fit in 64 bits render as DECIMAL or DOUBLE.
 _INTEGER = "BIGINT"
-_NUMBER = r"BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)"
-_STRING = "STRING"
-_OBJECT = "OBJECT<"
-_ARRAY_OF_OBJECTS = r"ARRAY<(?:OBJECT<|VOID>)"
-
-
-def _allowed(dtype: T.DataType) -> str:
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return _INTEGER + "[,>]"
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return f"(?:{_NUMBER})[,>]"
-    if isinstance(dtype, T.StringType):
-        return _STRING + "[,>]"
-    if isinstance(dtype, T.StructType):
-        return _OBJECT
-    if isinstance(dtype, T.ArrayType):
-        return _ARRAY_OF_OBJECTS
-    raise TypeError(dtype)
-
-
-def _fields(schema: T.StructType):
-    for f in schema.fields:
-        yield f.name, f.dataType
-        inner = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
-        if isinstance(inner, T.StructType):
-            yield from _fields(inner)
-
-
-def bad_type_pattern(schema: T.StructType = FEED_SCHEMA) -> str:
-    """One regex that matches a type tree holding any field of the wrong JSON type."""
-    alts = [f"{name}: (?!VOID[,>]|{_allowed(dtype)})" for name, dtype in _fields(schema)]
-    return "(?:<|, )(?:" + "|".join(alts) + ")"
+_NUMBER = r"(?:BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))"
 
 
-def _present(field: str) -> str:
-    return f"(?:<|, ){field}: (?!VOID[,>])"
+def _allowed(kind: T.DataType) -> str:
+    """Pattern of the JSON type tree that a present field of this type may have."""
+    if isinstance(kind, (T.LongType, T.IntegerType)):
+        return _INTEGER
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return _NUMBER
+    if isinstance(kind, T.StringType):
+        return "STRING"
+    if isinstance(kind, T.StructType):
+        return "OBJECT<.*"
+    if isinstance(kind, T.ArrayType):
+        # Elements differ in their keys; a known key must have its own type in all of them.
+        wrong = "|".join(f"{f.name}: (?!(?:VOID|{_allowed(f.dataType)})[,>])"
+                         for f in kind.elementType.fields)
+        return f"ARRAY<(?!.*(?:<|, )(?:{wrong}))(?:OBJECT<|VOID>).*"
+    raise TypeError(kind)
 
 
-BAD_TYPE = bad_type_pattern()
-HAS_MTIME = _present("mtime")
-HAS_RSVP_ID = _present("rsvp_id")
+def _types(fields: list[T.StructField], read) -> Iterator[tuple[Column, T.DataType]]:
+    """The JSON type tree of every field, found by its path, with its declared type."""
+    for field in fields:
+        value = read(field.name)
+        yield F.schema_of_variant(value), field.dataType
+        if isinstance(field.dataType, T.StructType):
+            yield from _types(field.dataType.fields, lambda name, parent=value: F.try_variant_get(
+                parent, f"$.{name}", "variant"))
 
 
-def _reason(value: Column, text: Column, tree: Column) -> Column:
-    # The type tree tells objects apart; only a payload the VARIANT parser
-    # rejects (a repeated key, say) needs the separate object check.
-    is_object = F.coalesce(tree.startswith("OBJECT<"), is_json_object(text))
-    types = F.coalesce(tree, F.lit(""))
-    return (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-            .when(~is_object, F.lit("not_json"))
-            .when(~types.rlike(HAS_MTIME), F.lit("no_mtime"))
-            .when(~types.rlike(HAS_RSVP_ID), F.lit("no_rsvp_id"))
-            .when(types.rlike(BAD_TYPE), F.lit("bad_type")))
+def _missing(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value), F.lit("VOID")) == "VOID"
 
 
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Every message with its first failing reason, or a null reason when usable."""
-    types = F.schema_of_variant(F.try_parse_json(F.col("_text")))
-    # The type tree is bound once to the lambda variable, so the checks read
-    # one parse; as a plain column the optimizer would inline the parse into
-    # every check.
-    reason = F.element_at(F.transform(F.array(types), lambda t: _reason(
-        F.col("value"), F.col("_text"), t)), 1)
+    schema = T.StructType([T.StructField(f.name, T.VariantType()) for f in FEED_SCHEMA.fields])
+    wrong = F.lit(False)
+    for tree, kind in _types(FEED_SCHEMA.fields, lambda name: F.col(f"_fields.{name}")):
+        wrong = wrong | F.coalesce(~tree.rlike(f"^(?:VOID|{_allowed(kind)})$"), F.lit(False))
+    reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
+              .when(~F.coalesce(is_json_object(F.col("_text")), F.lit(False)), F.lit("not_json"))
+              .when(_missing(F.col("_fields.mtime")), F.lit("no_mtime"))
+              .when(_missing(F.col("_fields.rsvp_id")), F.lit("no_rsvp_id"))
+              .when(wrong, F.lit("bad_type")))
+    # The one-element explode keeps the optimizer from copying the parse into every check.
     return (messages.withColumn("_text", payload_text("value"))
-            .withColumn("reason", reason).drop("_text"))
+            .withColumn("_fields", F.explode(F.array(F.from_json("_text", schema, STRICT))))
+            .withColumn("reason", reason).drop("_text", "_fields"))

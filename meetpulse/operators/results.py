@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from meetpulse.functions.text import is_json_object
 from meetpulse.schema import RESULT_PAYLOAD_SCHEMA, RESULT_TOPIC_KEYS
 
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
-
 
 def decode_results(results: DataFrame, keep_all: bool = False) -> DataFrame:
     """Parsed result messages: ``msg_id, topic, kafka_ts, p``.
@@ -58,7 +56,8 @@ def _topic(decoded: DataFrame, topic: str) -> DataFrame:
 
 
 def parse_iso(col) -> F.Column:
-    return F.to_timestamp(col, ISO_FORMAT)
+    """ISO-8601 text with up to six digits of a second; null if it is no such time."""
+    return F.try_to_timestamp(col)
 
 
 # Normalized view rows. Every builder returns rows with ``since``.

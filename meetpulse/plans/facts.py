@@ -15,6 +15,8 @@ from meetpulse.sources.tables import scan_table
 
 RANGE_BEG = "2025-02-10 12:00:00"
 RANGE_END = "2025-02-10 18:00:00"
+#: Report hours of the backfills: every hour that the landed fact table covers.
+SPAN_START, SPAN_END = "2025-02-03 01:00:00", "2025-02-17 00:00:00"
 
 
 def scan_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,19 +99,25 @@ def report_top_topics(spark: SparkSession, tables_dir: str,
     return envelopes.wrap_top_topics(top_topic_by_country(spark, tables_dir, as_of), as_of)
 
 
-def country_counts_every_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_counts_every_hour(spark: SparkSession, tables_dir: str,
+                              start: str | datetime = SPAN_START,
+                              end: str | datetime = SPAN_END) -> DataFrame:
     """The six-hour per-country counts as of every whole hour of the span."""
-    return backfill.country_counts_every_hour(facts(spark, tables_dir))
+    return backfill.country_counts_every_hour(facts(spark, tables_dir), 6, start, end)
 
 
-def state_groups_every_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_groups_every_hour(spark: SparkSession, tables_dir: str,
+                            start: str | datetime = SPAN_START,
+                            end: str | datetime = SPAN_END) -> DataFrame:
     """The three-hour groups-per-state report as of every whole hour of the span."""
-    return backfill.state_groups_every_hour(facts(spark, tables_dir), states(spark, tables_dir))
+    return backfill.state_groups_every_hour(facts(spark, tables_dir), states(spark, tables_dir), 3, start, end)
 
 
-def top_topics_every_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_topics_every_hour(spark: SparkSession, tables_dir: str,
+                          start: str | datetime = SPAN_START,
+                          end: str | datetime = SPAN_END) -> DataFrame:
     """Each country's six-hour top topic as of every whole hour of the span."""
-    return backfill.top_topics_every_hour(facts(spark, tables_dir))
+    return backfill.top_topics_every_hour(facts(spark, tables_dir), 6, start, end)
 
 
 def approx_groups_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

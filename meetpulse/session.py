@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
@@ -53,21 +52,3 @@ def ts_literal(value: str | datetime) -> Column:
     if isinstance(value, datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.to_timestamp(F.lit(value))
-
-
-@contextmanager
-def stream_start(spark: SparkSession):
-    """Start streaming queries with at most one state partition per core.
-
-    A stateful query keeps its number of state partitions for life, taken from
-    ``spark.sql.shuffle.partitions`` when it first starts, and adaptive
-    execution does not coalesce them. The setting is lowered to the core count
-    only while queries start, then restored; a smaller setting is kept.
-    """
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(min(int(old), spark.sparkContext.defaultParallelism)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)

@@ -2,31 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _advisory_bytes(spark: SparkSession) -> int:
-    text = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
-               .byteStringAsBytes(text))
+from pyspark.sql import DataFrame
 
 
 def for_partitioned_write(df: DataFrame, *cols: str) -> DataFrame:
     """Group the rows of each output partition before a ``partitionBy(*cols)`` write.
 
-    One shuffle by the partition columns lets a task write one file per
-    output partition instead of every task writing a file in every one. A
-    large input is rebalanced: adaptive execution sizes the write tasks and
-    splits an output partition too big for one task. An input smaller than
-    one advisory partition per core would be packed into a task or two that
-    create every output file in turn, so it gets one writer per core instead.
+    Adaptive execution sizes the write tasks: small output partitions share a
+    task, and one that is too large for a task, such as a busy hour, is split.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if _estimated_bytes(df) < cores * _advisory_bytes(spark):
-        return df.repartition(cores, *cols)
     return df.hint("rebalance", *cols)

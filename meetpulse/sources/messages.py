@@ -32,20 +32,17 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame, spark: SparkSession, splits: int | None = None) -> DataFrame:
-    """Hash-distribute messages over the cluster's cores when they arrive in fewer
-    splits (a topic landed as one file with one row group would otherwise be
-    decoded by a single task). ``splits`` is the number of input splits when
-    known; a large topic arrives in many splits and is left as it is.
+def spread(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal messages out to so many tasks, or leave them in their input splits.
+
+    Worth its shuffle for a topic landed as a single file, which one task would
+    otherwise decode.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if splits is not None and splits >= cores:
-        return df
-    return df.repartition(cores, F.col("msg_id"))
+    return df.repartition(tasks, F.col("msg_id")) if tasks else df
 
 
 def read_messages(spark: SparkSession, location: str, fmt: str = "parquet",
-                  options: dict | None = None) -> DataFrame:
+                  options: dict | None = None, tasks: int | None = None) -> DataFrame:
     """Bounded read of a whole topic from the earliest position.
 
     ``fmt="kafka"`` takes ``location`` as the topic name and ``options`` as
@@ -58,12 +55,12 @@ def read_messages(spark: SparkSession, location: str, fmt: str = "parquet",
               .options(**options).load())
         return _from_kafka(df)
     df = spark.read.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(location)
-    return spread(df, spark, df.rdd.getNumPartitions())
+    return spread(df, tasks)
 
 
 def stream_messages(spark: SparkSession, location: str, fmt: str = "parquet",
-                    options: dict | None = None, max_files_per_trigger: int | None = None
-                    ) -> DataFrame:
+                    options: dict | None = None, max_files_per_trigger: int | None = None,
+                    tasks: int | None = None) -> DataFrame:
     """Unbounded read of a topic from the earliest position.
 
     Read positions live in the checkpoint of whichever query consumes the
@@ -75,9 +72,8 @@ def stream_messages(spark: SparkSession, location: str, fmt: str = "parquet",
         df = (spark.readStream.format("kafka").option("subscribe", location)
               .option("startingOffsets", "earliest").options(**options).load())
         return _from_kafka(df)
-    df = stream_landed(spark, location, MESSAGE_SCHEMA, fmt, options, max_files_per_trigger)
-    # A single landed file gives one split per micro-batch.
-    return spread(df, spark) if is_file(spark, location) else df
+    return spread(stream_landed(spark, location, MESSAGE_SCHEMA, fmt, options,
+                                max_files_per_trigger), tasks)
 
 
 def stream_landed(spark: SparkSession, location: str, schema: T.StructType,

@@ -28,11 +28,9 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meetpulse-test-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests set their own shared folder only where the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meetpulse-test-"))
     yield session
     session.stop()
