@@ -26,19 +26,22 @@ def text_statistics(docs: DataFrame, text: str, *kept: Column) -> DataFrame:
     without = lambda characters: F.length(F.translate("text", characters, ""))
     chars, words = F.greatest(F.length("text"), F.lit(1)), F.greatest(F.size("words"), F.lit(1))
     share = lambda characters: (F.length("text") - without(characters)) / chars
+    statistics = F.struct(
+        F.size("words").cast("double").alias("s_words"),
+        (without(WHITE_SPACE) / words).alias("s_word_length"),
+        (F.size(F.array_distinct("words")) / words).alias("s_distinct_words"),
+        (F.size(F.array_distinct("lines")) / F.size("lines")).alias("s_distinct_lines"),
+        share(UPPER).alias("s_upper"),
+        share("0123456789").alias("s_digits"),
+        share(".,;:").alias("s_stops"),
+        share("!?").alias("s_exclaimed"),
+        share("#*$%&|<>{}[]=_\\/~^+").alias("s_symbols"),
+        share(WHITE_SPACE).alias("s_space"))
+    # The one-row generator keeps a filter on a score above the statistics. Pushed below
+    # them, it would compute a statistic again for each rule that reads it.
     return (docs.select(*kept, value.alias("text"), words_of(value).alias("words"),
                         F.split(value, "\n", -1).alias("lines"))
-            .select(*docs.select(*kept).columns,
-                    F.size("words").cast("double").alias("s_words"),
-                    (without(WHITE_SPACE) / words).alias("s_word_length"),
-                    (F.size(F.array_distinct("words")) / words).alias("s_distinct_words"),
-                    (F.size(F.array_distinct("lines")) / F.size("lines")).alias("s_distinct_lines"),
-                    share(UPPER).alias("s_upper"),
-                    share("0123456789").alias("s_digits"),
-                    share(".,;:").alias("s_stops"),
-                    share("!?").alias("s_exclaimed"),
-                    share("#*$%&|<>{}[]=_\\/~^+").alias("s_symbols"),
-                    share(WHITE_SPACE).alias("s_space")))
+            .select(*docs.select(*kept).columns, F.inline(F.array(statistics))))
 
 
 STATISTICS = ["s_words", "s_word_length", "s_distinct_words", "s_distinct_lines", "s_upper",
