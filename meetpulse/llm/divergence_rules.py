@@ -50,12 +50,12 @@ def _total(numbers: Column, kind: str = "bigint") -> Column:
 def _measured(docs: DataFrame, text: str, *kept: Column) -> DataFrame:
     """Character-class counts and the common words of each text, beside ``kept`` columns."""
     value = F.coalesce(F.col(text), F.lit(""))
-    plain = F.lower(F.translate(value, _CLASSES["stop"], ""))
+    plain = F.split(F.lower(value), "[\\x20\\x09-\\x0D.,;:!?]+")
     classes = [_count(value, characters) for characters in _CLASSES.values()]
     return docs.select(
         *kept, value.alias("text"), words_of(value).alias("words"),
         F.array(*classes, F.length(value)).alias("classes"),
-        F.filter(words_of(plain), lambda w: w.isin(ALL_WORDS)).alias("common"))
+        F.filter(plain, lambda w: w.isin(ALL_WORDS)).alias("common"))
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang"
@@ -132,11 +132,12 @@ def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], l
         F.slice("words", 1, F.greatest(size - (WINDOW - 1), F.lit(0))),
         lambda w, i: F.xxhash64(w, *(word(i + k) for k in range(1, WINDOW))))
     lines = F.filter(F.split("text", "\n", -1),
-                     lambda line: F.length(F.translate(line, WHITE_SPACE, "")) > 0)
+                     lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     sorted_common = F.sort_array("common")
     counted = measured.select(
         "doc_id", "classes", size.cast("bigint").alias("n_words"),
-        F.length(F.translate("text", WHITE_SPACE, "")).cast("bigint").alias("word_chars"),
+        (F.length("text") - F.get("classes", F.lit(list(_CLASSES).index("space"))))
+        .cast("bigint").alias("word_chars"),
         _count(F.col("text"), SYMBOLS).cast("bigint").alias("n_symbols"),
         lines.alias("lines"), windows.alias("windows"), sorted_common.alias("common"))
     # Most texts repeat no window and need no sorting.
