@@ -4,7 +4,8 @@ Words that make up a fair share of the corpus are compiled into a minimal acycli
 transducer: words share the states of their common endings, and the sum of the
 outputs along a word's path is its number, which leads to its token ids. Workers
 map the automaton from a file instead of unpacking it. Any other word is merged
-exactly, pair by pair, in the order of the vocabulary file.
+exactly, pair by pair, in the order of the vocabulary file, by the tokenizers
+library's BPE model.
 
 A null text encodes to no ids, and no ids decode to an empty text. The strings of
 special tokens in a text become their ids, as the tokenizers library has it.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 import mmap
 import tempfile
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -24,6 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from meetpulse.llm.common import texts
 from meetpulse.llm.encoding import byte_values, pieces
@@ -34,45 +37,25 @@ SPLIT = regex.compile(
 
 
 class Merges:
-    """The vocabulary file: byte strings, ids and the rank of each merge."""
+    """The vocabulary file: the bytes of each id, special tokens, and the merging of a unit."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         values = byte_values()
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.ids = {bytes(map(values.__getitem__, token)): i
-                    for token, i in spec["model"]["vocab"].items() if token not in self.special}
-        self.bytes = {i: token for token, i in self.ids.items()}
+        self.bytes = {i: bytes(map(values.__getitem__, token))
+                      for token, i in spec["model"]["vocab"].items() if token not in self.special}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
-        self.ranks = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.ranks[bytes(map(values.__getitem__, left)),
-                       bytes(map(values.__getitem__, right))] = rank
+        self.printable = {b: c for c, b in values.items()}
+        self.model = Tokenizer.from_file(path).model
         self.splitter = (regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
                          if self.special else None)
 
     def merge(self, unit: bytes) -> list[int]:
         """Join the neighbouring pair of lowest rank, leftmost first, until none is left."""
-        parts = [unit[i:i + 1] for i in range(len(unit))]
-        ranks = self.ranks
-        last = len(ranks)
-        while len(parts) > 1:
-            found = [ranks.get(pair, last) for pair in zip(parts, parts[1:])]
-            best = min(found)
-            if best == last:
-                break
-            i, joined = 0, []
-            while i < len(parts):
-                if i < len(found) and found[i] == best:
-                    joined.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    joined.append(parts[i])
-                    i += 1
-            parts = joined
-        return [self.ids[part] for part in parts]
+        printable = unit.decode("latin-1").translate(self.printable)
+        return [token.id for token in self.model.tokenize(printable)]
 
 
 @cache
@@ -84,12 +67,13 @@ def merges(path: str) -> Merges:
 class Transducer:
     """Minimal acyclic transducer from words to id lists, as flat integer arrays.
 
-    State ``s`` has the arcs ``first[s]`` to ``first[s + 1]``, sorted by byte. An
-    arc's output counts the words that sort before its branch, and a final state
-    counts one for the word that ends there, so outputs add up to a word's rank.
+    The arc of state ``s`` for byte ``b`` lies at ``base[s] + b``, if ``owner`` there is
+    ``s``; the arcs of all states interleave. An arc's output counts the words that sort
+    before its branch, and a final state counts one for the word that ends there, so
+    outputs add up to a word's rank.
     """
 
-    FIELDS = ("first", "final", "labels", "targets", "outputs", "starts", "ids")
+    FIELDS = ("base", "final", "owner", "targets", "outputs", "starts", "ids")
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         for field in self.FIELDS:
@@ -127,21 +111,35 @@ class Transducer:
         root = register(path[0])
         order = [root, *(s for s in range(len(states)) if s != root)]  # the root is state 0
         place = {s: i for i, s in enumerate(order)}
-        first, final, labels, targets, outputs = [0], [], [], [], []
-        for state in order:
+        base, final = [0] * len(order), [states[s][0] for s in order]
+        owner: dict[int, int] = {}
+        targets: dict[int, int] = {}
+        outputs: dict[int, int] = {}
+        # The states with most arcs come first; those with fewer fill the gaps. Each search
+        # goes on from the last state with as many arcs. Every base stays positive.
+        width = free = 0
+        for state in sorted(order, key=lambda s: -len(states[s][1])):
             ends, arcs = states[state]
+            if not arcs:
+                break
+            if len(arcs) != width:
+                width, free = len(arcs), 256
+            start, labels = free - arcs[0][0], [label for label, _ in arcs]
+            while free in owner or any(start + label in owner for label in labels):
+                free, start = free + 1, start + 1
+            base[place[state]] = start
             before = int(ends)
             for label, target in arcs:
-                labels.append(label)
-                targets.append(place[target])
-                outputs.append(before)
+                owner[start + label] = place[state]
+                targets[start + label] = place[target]
+                outputs[start + label] = before
                 before += counts[target]
-            final.append(int(ends))
-            first.append(len(labels))
+        size = max(owner, default=0) + 257
         sizes = [len(lexicon[w]) for w in words]
         return cls({name: np.array(values, dtype=np.int32) for name, values in zip(cls.FIELDS, (
-            first, final, labels, targets, outputs, np.cumsum([0, *sizes]),
-            [i for w in words for i in lexicon[w]]))})
+            base, final, *([table.get(i, -1) for i in range(size)]
+                           for table in (owner, targets, outputs)),
+            np.cumsum([0, *sizes]), [i for w in words for i in lexicon[w]]))})
 
     def __len__(self) -> int:
         return len(self.starts) - 1
@@ -149,19 +147,13 @@ class Transducer:
     def lookup(self, word: bytes) -> list[int] | None:
         """The ids of a word in the lexicon."""
         state = number = 0
-        first, labels = self.first, self.labels
+        base, owner, targets, outputs = self.base, self.owner, self.targets, self.outputs
         for byte in word:
-            low, high = first[state], first[state + 1]
-            while low < high:
-                middle = (low + high) >> 1
-                if labels[middle] < byte:
-                    low = middle + 1
-                else:
-                    high = middle
-            if low == first[state + 1] or labels[low] != byte:
+            arc = base[state] + byte
+            if owner[arc] != state:
                 return None
-            number += self.outputs[low]
-            state = self.targets[low]
+            number += outputs[arc]
+            state = targets[arc]
         if not self.final[state]:
             return None
         return self.ids[self.starts[number]:self.starts[number + 1]].tolist()
@@ -183,36 +175,53 @@ class Transducer:
         return cls({f: flat[stop - size:stop] for f, size, stop in zip(cls.FIELDS, sizes, stops)})
 
 
-def frequent_units(docs: DataFrame, text: str = "text", min_share: float = 2 ** -17) -> list[str]:
+def units_of(piece: str) -> list[str]:
+    """The units to merge in a piece of text."""
+    if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
+        return [piece]
+    return SPLIT.findall(piece)
+
+
+def frequent_units(docs: DataFrame, text: str = "text", min_share: float = 2 ** -16,
+                   max_counted: int = 500_000) -> list[str]:
     """The units that make up at least ``min_share`` of all units of the corpus.
 
-    Shares add up to one, so there are at most ``1 / min_share`` of them at any size.
+    Every text is counted. Counts are handed on for each stretch of about
+    ``max_counted`` different pieces, without the units below half the share within the
+    stretch. So a unit's sum lacks at most half the share: none that reaches the share is
+    missed, and all that are returned reach half of it. There are at most
+    ``2 / min_share`` of them at any size.
     """
 
+    def frequent(whole: Counter[str]) -> pa.RecordBatch:
+        units: Counter[str] = Counter()
+        for piece, n in whole.items():
+            for unit in units_of(piece):
+                units[unit] += n
+        total = units.total()
+        kept = {unit: n for unit, n in units.items() if n >= total * min_share / 2}
+        return pa.RecordBatch.from_arrays(  # a null unit carries the total
+            [pa.array([None, *kept], pa.string()), pa.array([total, *kept.values()], pa.int64())],
+            names=["unit", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        whole: Counter[str] = Counter()
         for batch in batches:
-            whole: Counter[str] = Counter()
             for value in texts(batch.column(0)):
                 first, *rest = pieces(value)
-                whole.update([first])
+                if first:
+                    whole[first] += 1
                 whole.update(map(" ".__add__, rest))
-            units: Counter[str] = Counter()
-            for piece, n in whole.items():
-                for unit in SPLIT.findall(piece):
-                    units[unit] += n
-            total += units.total()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(units.keys(), pa.string()), pa.array(units.values(), pa.int64())],
-                names=["unit", "n"])
-        yield pa.RecordBatch.from_arrays(  # a null unit carries the task's total
-            [pa.array([None], pa.string()), pa.array([total])], names=["unit", "n"])
+                if len(whole) > max_counted:
+                    yield frequent(whole)
+                    whole.clear()
+        yield frequent(whole)
 
     counted = (docs.select(text).mapInArrow(count, "unit string, n bigint")
                .groupBy("unit").agg(F.sum("n").alias("n")).checkpoint())
     total = counted.where("unit is null").agg(F.coalesce(F.sum("n"), F.lit(0))).head()[0]
     return [row[0] for row in counted.where(
-        F.col("unit").isNotNull() & (F.col("n") >= max(2, total * min_share))).collect()]
+        F.col("unit").isNotNull() & (F.col("n") >= total * min_share / 2)).collect()]
 
 
 def compile_lexicon(units: list[str], vocabulary: str) -> bytes:
@@ -224,7 +233,7 @@ def compile_lexicon(units: list[str], vocabulary: str) -> bytes:
 class Encoder:
     """Encodes texts by the lexicon, and by merging what the lexicon lacks."""
 
-    def __init__(self, lexicon: bytes, vocabulary: str, max_known: int = 200_000):
+    def __init__(self, lexicon: bytes, vocabulary: str, max_known: int = 400_000):
         self.lexicon = Transducer.mapped(lexicon)
         self.model = merges(vocabulary)
         self.max_known = max_known
@@ -232,11 +241,11 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         ids: list[int] = []
-        for unit in SPLIT.findall(piece):
+        for unit in units_of(piece):
             raw = unit.encode()
             found = self.lexicon.lookup(raw)
             ids += self.model.merge(raw) if found is None else found
-        return np.array(ids, dtype=np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         model = self.model
