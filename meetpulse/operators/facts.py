@@ -48,14 +48,17 @@ def filter_time_range(facts: DataFrame, beg: str | datetime | Column,
 def trailing_range(facts: DataFrame, as_of: str | datetime, hours: int) -> DataFrame:
     """Rows of the ``hours`` before ``as_of``, both bounds inclusive.
 
-    On a fact table stored by date, the extra predicate on ``date`` lets the
+    On a fact table stored by date and hour, the extra predicates on them let the
     scan skip every partition outside the range.
     """
     end = ts_literal(as_of)
     beg = hours_before(end, hours)
     out = filter_time_range(facts, beg, end)
     if "date" in facts.columns:
-        out = out.where(F.col("date").between(F.to_date(beg), F.to_date(end)))
+        hour = F.timestamp_seconds(F.unix_seconds(F.col("date").cast("timestamp"))
+                                   + F.col("hour") * 3600)
+        out = out.where(F.col("date").between(F.to_date(beg), F.to_date(end))
+                        & hour.between(F.date_trunc("hour", beg), end))
     return out
 
 

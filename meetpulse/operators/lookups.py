@@ -66,13 +66,46 @@ def event_by_id(requests: DataFrame, event_rows: DataFrame) -> DataFrame:
                        "topics", "group_name", "group_city", "group_country")
 
 
+def totals_at(requests: DataFrame, changes: DataFrame, *totals: str) -> DataFrame:
+    """Each total of the request's group as it stood at the time of the request.
+
+    ``requests`` has ``request_id, group_id, requested_at``; ``changes`` has ``group_id,
+    since`` and an amount for each total. A request takes the running totals before its
+    hour and adds the changes within its hour, so a busy group costs a row for each hour,
+    not one for each pair of a request and a card.
+    """
+    keys = ["group_id", "hour"]
+    asked = requests.withColumn("hour", hour_floor("requested_at"))
+    steps = (changes.groupBy("group_id", "since").agg(*(F.sum(t).alias(t) for t in totals))
+             .withColumn("hour", hour_floor("since")))
+    hours = (steps.select(*keys, *totals)
+             .unionByName(asked.select(*keys).distinct(), allowMissingColumns=True)
+             .groupBy(*keys).agg(*(F.sum(t).alias(t) for t in totals)))
+    earlier = Window.partitionBy("group_id").orderBy("hour").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = hours.select(*keys, *(F.sum(t).over(earlier).alias(f"before_{t}") for t in totals))
+    within = (asked.join(steps, keys).where(F.col("since") <= F.col("requested_at"))
+              .groupBy("request_id").agg(*(F.sum(t).alias(f"within_{t}") for t in totals)))
+    both = asked.join(before, keys).join(within, "request_id", "left")
+    return both.select("request_id", "group_id", *(
+        (F.coalesce(f"before_{t}", F.lit(0)) + F.coalesce(f"within_{t}", F.lit(0))).alias(t)
+        for t in totals))
+
+
 def events_for_group(requests: DataFrame, card_rows: DataFrame) -> DataFrame:
-    reqs = requests_for(requests, ROUTE_GROUP_EVENTS).withColumn(
-        "group_key", parse_group_id(F.col("arg")))
-    hits = reqs.join(card_rows, reqs["group_key"] == card_rows["group_id"]).where(
-        F.col("since") <= F.col("requested_at"))
-    return hits.groupBy("request_id", "group_id").agg(
-        F.sum("n").alias("n_cards"), F.countDistinct("event_id").alias("n_events"))
+    """Cards and different events that each requested group held; no row if it held none."""
+    asked = requests_for(requests, ROUTE_GROUP_EVENTS).select(
+        "request_id", "requested_at", parse_group_id(F.col("arg")).alias("group_id")).where(
+        "group_id is not null")
+    cards = card_rows.join(asked.select("group_id").distinct(), "group_id", "left_semi")
+    # An event counts from its first card on.
+    events = cards.groupBy("group_id", "event_id").agg(F.min("since").alias("since"))
+    changes = cards.select("group_id", "since", F.col("n").alias("n_cards"),
+                           F.lit(0).cast("bigint").alias("n_events")).unionByName(
+        events.where("event_id is not null").select(
+            "group_id", "since", F.lit(0).cast("bigint").alias("n_cards"),
+            F.lit(1).cast("bigint").alias("n_events")))
+    return totals_at(asked, changes, "n_cards", "n_events").where("n_cards > 0")
 
 
 def countries_seen_by(requests: DataFrame, country_rows: DataFrame) -> DataFrame:

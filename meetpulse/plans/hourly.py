@@ -294,6 +294,24 @@ def batch_refresh_cycle(spark: SparkSession, tables_dir: str, work_dir: str | No
     return _cycle_log(spark, log_path)
 
 
+def report_history_by_run(spark: SparkSession, tables_dir: str,
+                          work_dir: str | None = None) -> DataFrame:
+    """The three reports as each run of the hourly loop refreshed them.
+
+    Replays the runs that are still open under ``work_dir``, then reads the stored
+    history. ``as_of`` is the end of the run's range.
+    """
+    work = work_dir or new_work_dir(spark, "report_history_by_run")
+    log = batch_refresh_cycle(spark, tables_dir, work).select(
+        "run_id", F.col("load_end").alias("as_of"))
+    schema = T.StructType([T.StructField("run_id", T.LongType()), *REPORT_SCHEMA.fields])
+    if not exists(spark, f"{work}/report_history"):
+        history = spark.createDataFrame([], schema)
+    else:
+        history = spark.read.schema(schema).parquet(f"{work}/report_history")
+    return history.join(log, "run_id").select("run_id", "as_of", *REPORT_SCHEMA.fieldNames())
+
+
 def _cycle_log(spark: SparkSession, log_path: str) -> DataFrame:
     if not exists(spark, log_path):
         return spark.createDataFrame([], CYCLE_LOG_SCHEMA).select(

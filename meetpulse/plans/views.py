@@ -60,6 +60,11 @@ VIEWS = {
 }
 
 
+# The result topic that feeds each view.
+VIEW_TOPICS = {"countries": "data_1", "country_cities": "data_2", "events": "data_3",
+               "city_groups": "data_4", "group_cards": "data_5"}
+
+
 def view_store(spark: SparkSession, work: str, name: str) -> ViewStore:
     schema, _build, compact = VIEWS[name]
     return ViewStore(spark, f"{work}/views/{name}", schema, compact)
@@ -68,7 +73,13 @@ def view_store(spark: SparkSession, work: str, name: str) -> ViewStore:
 def fold_result_stream(spark: SparkSession, source: str, work: str,
                        names: list[str] | None = None,
                        max_files: int | None = None) -> dict[str, ViewStore]:
-    """Drain the result topics at ``source`` into the named views under ``work``.
+    """Drain the result topics at ``source`` into the named views under ``work``."""
+    return fold_results(spark, stream_messages_of_results(spark, source, max_files), work, names)
+
+
+def fold_results(spark: SparkSession, stream: DataFrame, work: str,
+                 names: list[str] | None = None) -> dict[str, ViewStore]:
+    """Drain a stream of result messages into the named views under ``work``.
 
     Stops when the available input is consumed; a later call with the same
     ``work`` resumes from the checkpoint.
@@ -78,15 +89,17 @@ def fold_result_stream(spark: SparkSession, source: str, work: str,
     stores = {n: view_store(spark, work, n) for n in names}
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        decoded = results.decode_results(batch).persist()
+        decoded = results.decode_results(batch)
+        if len(stores) > 1:
+            decoded.persist()
         try:
             for n, store in stores.items():
                 store.write_delta(VIEWS[n][1](decoded), batch_id)
         finally:
             decoded.unpersist()
 
-    stream = stream_messages_of_results(spark, source, max_files)
-    writer = (stream.writeStream.foreachBatch(fold)
+    wanted = stream.where(F.col("topic").isin([VIEW_TOPICS[n] for n in names]))
+    writer = (wanted.writeStream.foreachBatch(fold)
               .option("checkpointLocation", f"{work}/checkpoints/fold-{'-'.join(names)}")
               .trigger(availableNow=True))
     query = writer.start()
@@ -145,7 +158,8 @@ def all_countries(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 
 def _rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Compacted view rows: each element once, with its first arrival time."""
-    decoded = results.decode_results(table(spark, tables_dir, "result_messages"))
+    messages = table(spark, tables_dir, "result_messages")
+    decoded = results.decode_results(messages.where(F.col("topic") == VIEW_TOPICS[name]))
     _schema, build, compact = VIEWS[name]
     return compact(build(decoded))
 
