@@ -35,12 +35,24 @@ _CLASSES = {
     "stop": ".,;:!?",
     "mark": "\"'()-[]{}/\\_=+@^~`" + SYMBOLS,
 }
+#: What stands for the characters of a class once the lower-case letters are gone.
+_STANDS = {"upper": "A", "digit": "0", "space": " ", "stop": ".", "mark": "-"}
 WINDOW = 5
 
 
-def _count(text: Column, characters: str) -> Column:
-    """How many of the given characters a text has."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _reduced(text: Column) -> Column:
+    """The text without a to z, each other character of a class by what stands for it.
+
+    Symbols become ``#``. One pass over the text serves the counts of all classes.
+    """
+    found = {c: stand for name, stand in _STANDS.items() for c in _CLASSES[name]}
+    found |= dict.fromkeys(SYMBOLS, "#")
+    return F.translate(text, "".join(found) + _CLASSES["lower"], "".join(found.values()))
+
+
+def _count(text: Column, character: str) -> Column:
+    """How often a text has the character."""
+    return F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))
 
 
 def _total(numbers: Column, kind: str = "bigint") -> Column:
@@ -51,11 +63,14 @@ def _measured(docs: DataFrame, text: str, *kept: Column) -> DataFrame:
     """Character-class counts and the common words of each text, beside ``kept`` columns."""
     value = F.coalesce(F.col(text), F.lit(""))
     plain = F.split(F.lower(value), "[\\x20\\x09-\\x0D.,;:!?]+")
-    classes = [_count(value, characters) for characters in _CLASSES.values()]
-    return docs.select(
+    reduced = docs.select(
         *kept, value.alias("text"), words_of(value).alias("words"),
-        F.array(*classes, F.length(value)).alias("classes"),
-        F.filter(plain, lambda w: w.isin(ALL_WORDS)).alias("common"))
+        F.filter(plain, lambda w: w.isin(ALL_WORDS)).alias("common"),
+        _reduced(value).alias("reduced")).withColumn("n_symbols", _count(F.col("reduced"), "#"))
+    count = {name: _count(F.col("reduced"), stand) for name, stand in _STANDS.items()}
+    count["lower"] = F.length("text") - F.length("reduced")
+    count["mark"] += F.col("n_symbols")
+    return reduced.withColumn("classes", F.array(*map(count.get, _CLASSES), F.length("text")))
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang"
@@ -138,7 +153,7 @@ def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], l
         "doc_id", "classes", size.cast("bigint").alias("n_words"),
         (F.length("text") - F.get("classes", F.lit(list(_CLASSES).index("space"))))
         .cast("bigint").alias("word_chars"),
-        _count(F.col("text"), SYMBOLS).cast("bigint").alias("n_symbols"),
+        F.col("n_symbols").cast("bigint").alias("n_symbols"),
         lines.alias("lines"), windows.alias("windows"), sorted_common.alias("common"))
     # Most texts repeat no window and need no sorting.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
