@@ -1,29 +1,29 @@
 """Language-model scores from a weighted backoff automaton.
 
-Counting passes over the whole training corpus give exact counts of every word
-and of the word sequences that make up more than a set share of it. Each kept
-sequence is a state. An arc for a word adds its smoothed log-probability, and a
-failure arc, for a word without one, adds the backoff weight and leads to the
-state of the next shorter context. One pass over a text from left to right
-carries the state along and adds up the weights.
-
-The words themselves have no bound, so their counts are never sent to every
-worker. Documents are dealt into blocks, the distinct words of a block are joined
-with the counts, and each block is scored with the counts it needs. Only the
-automaton is sent to every worker; shares add up to one, which bounds its size.
+Every word sequence of the training corpus, up to a set length, is a state. An
+arc for a word adds its smoothed log-probability, and a failure arc, for a word
+never seen after that state, adds the backoff weight and leads to the state of the
+next shorter context. The state after a token depends on the last few words alone,
+so the weights at all places of a text are found at once, from the shortest context
+to the longest.
+
+Neither words nor sequences have a bound, and none are left out: the counts stay in
+a table, dealt by hash, and are never sent to every worker. Documents are dealt into
+blocks, and each block gets the counts of the sequences it holds. Sequences go by a
+64-bit hash, and a row has a sorted stretch of them, which packs and merges fast.
 
 A null or empty text is a single end token.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meetpulse.llm.common import raw_texts
@@ -32,6 +32,12 @@ from meetpulse.llm.common import raw_texts
 END = b""
 #: Text bytes in one scored block.
 BLOCK_BYTES = 16 << 20
+#: Text bytes whose sequences of one size share a stretch of hashes.
+STRETCH_BYTES = 4 << 20
+#: Tokens that a task counts before it passes the counts on.
+COUNTED_TOKENS = 4 << 20
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(raw: bytes) -> list[bytes]:
@@ -41,129 +47,162 @@ def tokens(raw: bytes) -> list[bytes]:
     return words
 
 
+class _WordHashes(dict):
+    """Hashes of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+_END_HASH = np.uint64(_WordHashes()[END])
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """At each place the value of the place before it; zero at the first."""
+    moved = np.zeros_like(values)
+    moved[1:] = values[:-1]
+    return moved
+
+
+def sequences(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size: the hash of the sequence ending at each token, and if one text holds it."""
+    hashes, inside = words, np.ones(len(words), bool)
+    follows = _before(words != _END_HASH)
+    yield hashes, inside
+    for _ in range(1, order):
+        hashes = _before(hashes) * _STEP + words
+        inside = _before(inside) & follows
+        yield hashes, inside
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Like bytes of all numbers side by side, since the high ones of sorted numbers repeat."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, n * 8, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _stretches(hashes: np.ndarray, number: int) -> Iterator[tuple[int, slice]]:
+    """Where each of ``number`` equal stretches of the hash range lies in sorted hashes."""
+    of = ((hashes >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(of, prepend=np.uint64(number)))
+    for start, end in zip(starts, [*starts[1:], len(of)]):
+        yield int(of[start]), slice(start, end)
+
+
+def _merged(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and their counts, from rows of one stretch."""
+    rows = list(zip(*(counts.column(c).to_pylist() for c in ("n", "hashes", "counts"))))
+    if not rows:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    hashes = np.concatenate([_unpack(packed, n) for n, packed, _ in rows])
+    added = np.concatenate([_unpack(packed, n) for n, _, packed in rows])
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes[first], np.add.reduceat(added[order], first)
+
+
+_COUNTS = "size int, stretch int, n int, hashes binary, counts binary"
+
+
+def _count_sequences(docs: DataFrame, text: str, sizes: range, stretches: int) -> DataFrame:
+    """Counts of all word sequences of the given sizes; each task adds up its own first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            rows = []
+            found = sequences(np.concatenate(waiting), sizes.stop - 1)
+            for size, (hashes, inside) in enumerate(found, 1):
+                if size in sizes:
+                    distinct, n = np.unique(hashes[inside], return_counts=True)
+                    rows += [(size, at, part.stop - part.start, _pack(distinct[part]),
+                              _pack(n[part])) for at, part in _stretches(distinct, stretches)]
+            types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                names=["size", "stretch", "n", "hashes", "counts"])
+
+        waiting, held, known = [], 0, _WordHashes()
+        for batch in batches:
+            for raw in raw_texts(batch.column(0)):
+                waiting.append(known.of(tokens(raw)))
+                held += len(waiting[-1])
+                if held >= COUNTED_TOKENS:
+                    yield flush()
+                    waiting, held, known = [], 0, _WordHashes()
+        if waiting:
+            yield flush()
+
+    return docs.select(text).mapInArrow(count, _COUNTS)
+
+
 @dataclass
 class BackoffModel:
-    """States are numbered contexts; state 0 is the empty one.
+    """Counts of all sequences of up to ``order`` words.
 
-    ``arcs[s]`` maps a frequent word to its probability after context ``s`` and to
-    the next state; ``fail[s]`` is the state of the context without its first word
-    and ``backoff[s]`` the share of probability left to it.
+    ``counts`` has rows ``(size, stretch, n, hashes, counts)``: ``n`` sequences of one
+    size in one of ``stretches`` parts of the hash range. Several rows may count the
+    same sequence. ``prior`` is how many sightings the shorter context's word weighs.
     """
 
     train_tokens: int
     train_words: int
-    arcs: list[dict[bytes, tuple[float, int]]] = field(default_factory=lambda: [{}])
-    fail: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [1.0])
-
-    def score(self, words: list[bytes], share: dict[bytes, float], unknown: float) -> float:
-        """Log10 probability of the tokens; ``share`` has the words' own probabilities."""
-        arcs, fail, backoff = self.arcs, self.fail, self.backoff
-        root, log10 = arcs[0], math.log10
-        total, state = 0.0, 0
-        for word in words:
-            while state:
-                arc = arcs[state].get(word)
-                if arc:
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                arc = root.get(word)
-                if not arc:
-                    total += log10(share.get(word, unknown))
-                    continue
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def _count_sequences(docs: DataFrame, text: str, size: int, contexts: set | None) -> DataFrame:
-    """Counts of the word sequences of one size whose first words are a kept context.
-
-    ``contexts`` of None counts all single words. Each task adds up its own first.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for raw in raw_texts(batch.column(0)):
-                words = tokens(raw)
-                if contexts is None:
-                    found.update(words)
-                elif size == 2:
-                    found.update(pair for pair in zip(words, words[1:]) if pair[0] in contexts)
-                else:
-                    runs = zip(*(words[i:] for i in range(size)))
-                    found.update(run for run in runs if run[:-1] in contexts)
-            joined = found if contexts is None else map(b" ".join, found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(joined, pa.binary()), pa.array(found.values(), pa.int64())],
-                names=["words", "n"])
-
-    return (docs.select(text).mapInArrow(count, "words binary, n bigint")
-            .groupBy("words").agg(F.sum("n").alias("n")))
+    counts: DataFrame
+    stretches: int
+    order: int
+    prior: float
 
 
 def train_backoff_model(docs: DataFrame, text: str = "text", order: int = 3,
-                        min_share: float = 2 ** -16, discount: float = 0.75
-                        ) -> tuple[BackoffModel, DataFrame]:
-    """The automaton and the table ``(words, n)`` of all words' counts.
+                        prior: float = 16.0) -> BackoffModel:
+    """Count all words and word sequences of the documents, however rare."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).head()[0]
+    stretches = size // STRETCH_BYTES + 1
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        hashes, counts = _merged(rows)
+        return pa.table({"size": pa.array([1], pa.int32()), "stretch": rows.column("stretch")[:1],
+                         "n": pa.array([len(hashes)], pa.int32()), "hashes": [_pack(hashes)],
+                         "counts": [_pack(counts)], "total": [int(counts.sum())]})
+
+    words = (_count_sequences(docs, text, range(1, 2), stretches).groupBy("stretch")
+             .applyInArrow(add_up, _COUNTS + ", total bigint").checkpoint())
+    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)),
+                                F.coalesce(F.sum("n"), F.lit(0))).head()
+    counts = words.drop("total")
+    if order > 1:
+        counts = counts.union(_count_sequences(docs, text, range(2, order + 1), stretches))
+    return BackoffModel(total, distinct, counts, stretches, order, prior)
 
-    A sequence is kept if it makes up ``min_share`` of all tokens, and is counted
-    only if its own context was kept. At most ``1 / min_share`` sequences of each
-    size can be, so the automaton's size is bounded at any size of the corpus.
+
+def token_probabilities(found: list[tuple[np.ndarray, np.ndarray]], uniform: int,
+                        prior: float) -> np.ndarray:
+    """Probability of each token after the words before it.
+
+    ``found`` has, for each size, the count of the sequence ending at each token and
+    whether one text holds it. A single word's count is raised by one.
     """
-    words = _count_sequences(docs, text, 1, None).checkpoint()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
-    model = BackoffModel(total, distinct)
-    floor = max(2, total * min_share)
-    uniform = total + distinct + 1
-    kept = {tuple([bytes(w)]): n for w, n in words.where(F.col("n") >= floor).collect()}
-    probability = {run: (n + 1) / uniform for run, n in kept.items()}
-    states: dict[tuple, int] = {(): 0}
-    levels = [kept]
-    for size in range(2, order + 1):
-        contexts = {run for run in kept if run[-1] != END}
-        if not contexts:
-            break
-        counted = _count_sequences(docs, text, size,
-                                   {run[0] for run in contexts} if size == 2 else contexts)
-        longer = {tuple(bytes(w).split(b" ")): n
-                  for w, n in counted.where(F.col("n") >= floor).collect()}
-        # Longer sequences need their suffix as a state to fail to.
-        longer = {run: n for run, n in longer.items() if run[1:] in kept}
-        left = dict.fromkeys((run[:-1] for run in longer), 1.0)
-        for run, n in longer.items():
-            left[run[:-1]] -= (n - discount) / kept[run[:-1]]
-        for run, n in longer.items():
-            context = run[:-1]
-            probability[run] = ((n - discount) / kept[context]
-                                + left[context] * probability[run[1:]])
-        for context in left:
-            states[context] = len(model.arcs)
-            model.arcs.append({})
-            model.fail.append(0)
-            model.backoff.append(math.log10(left[context]))
-        levels.append(longer)
-        kept = longer
-    for context, state in states.items():
-        suffix = context[1:]
-        while suffix not in states:
-            suffix = suffix[1:]
-        model.fail[state] = states[suffix]
-    for run in (run for level in levels for run in level):
-        target = run
-        while target not in states:
-            target = target[1:]
-        if run[-1] == END:
-            target = ()
-        model.arcs[states[run[:-1]]][run[-1]] = (math.log10(probability[run]), states[target])
-    return model, words
-
-
-def score_documents(docs: DataFrame, model: BackoffModel, counts: DataFrame,
-                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    counts = found[0][0]
+    share = (counts + 1) / uniform
+    for longer, inside in found[1:]:
+        # A context never seen has count 0 and leaves the shorter one's share as it is.
+        context = np.where(inside, _before(counts), 0)
+        counts = np.where(inside, longer, 0)
+        share = (counts + prior * share) / (context + prior)
+    return share
+
+
+def score_documents(docs: DataFrame, model: BackoffModel, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
     """Token counts and log10 probabilities of each document.
 
     Returns ``doc_id, n_tokens, n_known, base_score, score``: the base score takes
@@ -174,37 +213,65 @@ def score_documents(docs: DataFrame, model: BackoffModel, counts: DataFrame,
     dealt = docs.select(
         F.pmod(F.xxhash64(doc_id, text), F.lit(blocks)).alias("block"),
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    order, stretches, prior = model.order, model.stretches, model.prior
+    uniform = model.train_tokens + model.train_words + 1
 
-    def distinct(table: pa.Table) -> pa.Table:
-        found: set[bytes] = set()
-        for raw in raw_texts(table.column("text")):
-            found.update(tokens(raw))
-        return pa.table({"block": pa.array([table.column("block")[0].as_py()] * len(found),
-                                           pa.int64()),
-                         "words": pa.array(list(found), pa.binary())})
+    def hashed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all tokens, and where each text starts."""
+        known = _WordHashes()
+        each = [known.of(tokens(raw)) for raw in raw_texts(table.column("text"))]
+        return np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
 
-    needed = (dealt.groupBy("block").applyInArrow(distinct, "block bigint, words binary")
-              .join(counts, "words").select("block", "words", "n"))
-    uniform = model.train_tokens + model.train_words + 1
+    def ask(table: pa.Table) -> pa.Table:
+        block, rows = table.column("block")[0].as_py(), []
+        for size, (hashes, inside) in enumerate(sequences(hashed(table)[0], order), 1):
+            distinct = np.unique(hashes[inside])
+            rows += [(block, size, at, part.stop - part.start, _pack(distinct[part]))
+                     for at, part in _stretches(distinct, stretches)]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                        names=["block", "size", "stretch", "n", "hashes"])
+
+    def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
+        """The counts of the hashes asked for, in their order; zero for unknown ones."""
+        hashes, counts = _merged(counted) if len(asked) else (None, None)
+        replies = []
+        for n, packed in zip(asked.column("n").to_pylist(), asked.column("hashes").to_pylist()):
+            reply = np.zeros(n, np.uint64)
+            if len(hashes):
+                wanted = _unpack(packed, n)
+                at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+                reply = np.where(hashes[at] == wanted, counts[at], reply)
+            replies.append(_pack(reply))
+        return asked.drop_columns("hashes").append_column("counts", pa.array(replies, pa.binary()))
+
+    answers = (model.counts.groupBy("size", "stretch")
+               .cogroup(dealt.groupBy("block").applyInArrow(
+                   ask, "block bigint, size int, stretch int, n int, hashes binary")
+                   .groupBy("size", "stretch"))
+               .applyInArrow(answer, "block bigint, size int, stretch int, n int, counts binary"))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        share = {w: (n + 1) / uniform for w, n in zip(right.column("words").to_pylist(),
-                                                      right.column("n").to_pylist())}
-        logs = {w: math.log10(s) for w, s in share.items()}
-        unknown = 1 / uniform
-        rows = []
-        for name, raw in zip(left.column("doc_id"), raw_texts(left.column("text"))):
-            words = tokens(raw)
-            known = [logs[w] for w in words if w in logs]
-            base = sum(known) + (len(words) - len(known)) * math.log10(unknown)
-            rows.append((name.as_py(), len(words), len(known), base,
-                         model.score(words, share, unknown)))
-        columns = zip(*rows) if rows else [[]] * 5
-        types = [left.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.float64(),
-                 pa.float64()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)],
-                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        words, starts = hashed(left)
+        replies: dict[int, list] = {size: [] for size in range(1, order + 1)}
+        for row in right.sort_by("stretch").to_pylist():
+            replies[row["size"]].append(_unpack(row["counts"], row["n"]))
+        found = []
+        for size, (hashes, inside) in enumerate(sequences(words, order), 1):
+            counts = np.zeros(len(words))
+            if replies[size]:
+                place = np.unique(hashes[inside], return_inverse=True)[1]
+                counts[inside] = np.concatenate(replies[size])[place]
+            found.append((counts, inside))
+        known = found[0][0]
+        add_up = lambda values: np.add.reduceat(values, starts)
+        return pa.table({
+            "doc_id": left.column("doc_id"),
+            "n_tokens": np.diff(starts, append=len(words)).astype(np.int64),
+            "n_known": add_up((known > 0).astype(np.int64)),
+            "base_score": add_up(np.log10((known + 1) / uniform)),
+            "score": add_up(np.log10(token_probabilities(found, uniform, prior)))})
 
     kind = dict(dealt.dtypes)["doc_id"]
-    return (dealt.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+    return (dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"))

@@ -79,8 +79,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learned outside the held-out fold."""
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, tables_dir, "documents")
-    model, counts = train_backoff_model(docs.where(~held_out("doc_id", 7)))
-    return score_documents(docs, model, counts).select(
+    model = train_backoff_model(docs.where(~held_out("doc_id", 7)))
+    return score_documents(docs, model).select(
         "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

@@ -20,21 +20,43 @@ def checkpoints(spark):
     ensure_checkpoint_dir(spark)
 
 
+def counted_sequences(model):
+    """All counts of a model by size and hash."""
+    found = Counter()
+    for r in model.counts.collect():
+        found.update({(r["size"], h): n for h, n in zip(
+            backoff_lm._unpack(r["hashes"], r["n"]).tolist(),
+            backoff_lm._unpack(r["counts"], r["n"]).tolist())})
+    return found
+
+
+def hashed_sequences(words, order=3):
+    """``(size, hash)`` of the sequences that end at each token; None where a text starts."""
+    hashes = backoff_lm._WordHashes().of(words)
+    return [[(size, h) if i else None for h, i in zip(found.tolist(), inside.tolist())]
+            for size, (found, inside) in enumerate(backoff_lm.sequences(hashes, order), 1)]
+
+
 def test_model_is_a_probability_and_base_is_exact(prose_docs, odd):
     train = prose_docs.where("doc_id % 2 = 0")
-    model, counts = backoff_lm.train_backoff_model(train, min_share=1e-3)
-    known = {bytes(r.words): r.n for r in counts.collect()}
-    expected = Counter(t for r in train.collect() for t in backoff_lm.tokens(r.text.encode()))
-    assert known == expected and len(model.arcs) > 3
+    model = backoff_lm.train_backoff_model(train)
+    texts = [backoff_lm.tokens(r.text.encode()) for r in train.collect()]
+    known = Counter(t for words in texts for t in words)
+    assert (model.train_tokens, model.train_words) == (known.total(), len(known))
+    counts = counted_sequences(model)
     uniform = model.train_tokens + model.train_words + 1
-    share = {w: (n + 1) / uniform for w, n in known.items()}
+
+    def score(words):
+        found = [(np.array([counts[s] if s else 0 for s in row]), np.array([bool(s) for s in row]))
+                 for row in hashed_sequences(words)]
+        return np.log10(backoff_lm.token_probabilities(found, uniform, model.prior)).sum()
+
     # After any context, the known words and one unknown word make up everything.
-    for context in ([], [b"the"], [b"the", b"of"], [b"unseen"]):
-        before = model.score(context, share, 1 / uniform)
-        total = sum(10 ** (model.score([*context, w], share, 1 / uniform) - before)
-                    for w in [*known, b"?unseen?"])
+    for context in ([], [b"the"], [b"the", b"of"], [b"unseen"], [b"unseen", b"the"]):
+        before = score(context) if context else 0
+        total = sum(10 ** (score([*context, w]) - before) for w in [*known, b"?unseen?"])
         assert total == pytest.approx(1)
-    rows = backoff_lm.score_documents(odd, model, counts).collect()
+    rows = backoff_lm.score_documents(odd, model).collect()
     assert len(rows) == odd.count()
     texts = {r.doc_id: r.text for r in odd.where("doc_id > 3").collect()}
     for r in rows:
@@ -43,12 +65,27 @@ def test_model_is_a_probability_and_base_is_exact(prose_docs, odd):
             assert r.n_tokens == len(words) and r.n_known == sum(w in known for w in words)
             assert r.base_score == pytest.approx(
                 sum(math.log10((known.get(w, 0) + 1) / uniform) for w in words))
+            assert r.score == pytest.approx(score(words))
+
+
+def test_model_counts_every_sequence_however_rare(spark, monkeypatch):
+    monkeypatch.setattr(backoff_lm, "STRETCH_BYTES", 1 << 16)
+    # Among many common words, one pair that stands in the corpus only twice.
+    texts = [prose(7, ENGLISH, 90_000), "rare pair", "a Rare pair"]
+    docs = spark.createDataFrame([document(i, t) for i, t in enumerate(texts)], SCHEMA)
+    model = backoff_lm.train_backoff_model(docs)
+    expected = Counter(s for t in texts for row in hashed_sequences(backoff_lm.tokens(t.encode()))
+                       for s in row if s)
+    assert model.stretches > 1 and counted_sequences(model) == expected
+    asked = spark.createDataFrame([document(1, "rare pair"), document(2, "pair rare")], SCHEMA)
+    score = {r.doc_id: r.score for r in backoff_lm.score_documents(asked, model).collect()}
+    assert score[1] > score[2] + 2
 
 
 def test_model_of_an_empty_table(empty, odd):
-    model, counts = backoff_lm.train_backoff_model(empty)
-    assert {r.base_score for r in backoff_lm.score_documents(odd, model, counts).collect()} == {0.0}
-    assert backoff_lm.score_documents(empty, model, counts).count() == 0
+    model = backoff_lm.train_backoff_model(empty)
+    assert {r.base_score for r in backoff_lm.score_documents(odd, model).collect()} == {0.0}
+    assert backoff_lm.score_documents(empty, model).count() == 0
 
 
 def roots_of(size, linked):
