@@ -13,7 +13,7 @@ item with fewer words than a run is sought as a whole, down to ``min_words``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meetpulse.operators.joins import broadcast_if_small
@@ -62,11 +62,13 @@ def _runs(docs: DataFrame, key: str, text: str, sizes: list[int]) -> DataFrame:
 
 def template_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                    item_id: str = "item_id", text: str = "text", run_words: int = 8,
-                   min_words: int = 5, min_covered: float = 0.3) -> DataFrame:
+                   min_words: int = 5, min_covered: float = 0.3,
+                   max_shift: int = 16) -> DataFrame:
     """``(doc_id, item_id, covered, same_values)`` for each item found in a document.
 
-    ``covered`` is the share of the item's runs that stand in the document in one
-    alignment, ``same_values`` whether its numbers, names and units are unchanged.
+    ``covered`` is the share of the item's runs that stand in one passage of the
+    document, ``same_values`` whether its numbers, names and units are unchanged.
+    Up to ``max_shift`` words may be put in or left out between two runs.
     Runs with more slots than half their words say too little and don't count.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("item_text"))
@@ -95,14 +97,29 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
              .join(broadcast_if_small(wanted), "run"))
     pairs = F.arrays_zip("item_slots", "slots")
     aligned = (found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.countDistinct("item_at").alias("n"),
+               .agg(F.collect_set("item_at").alias("runs"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     one_to_one = ((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
                   & (F.size("pairs") == F.size(F.array_distinct("pairs.slots"))))
     unchanged = F.forall("pairs", lambda p: p.item_slots == p.slots)
-    return (aligned.where(one_to_one).join(totals, "item_id")
-            .select("doc_id", "item_id", (F.col("n") / F.col("n_runs")).alias("covered"),
-                    unchanged.alias("same_values"))
+    return (_passages(aligned.where(one_to_one), max_shift)
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("n"),
+                 F.bool_and(unchanged).alias("same_values"))
+            .join(totals, "item_id")
+            .withColumn("covered", F.col("n") / F.col("n_runs"))
             .where(F.col("covered") >= min_covered)
             .groupBy("doc_id", "item_id")
             .agg(F.max("covered").alias("covered"), F.max("same_values").alias("same_values")))
+
+
+def _passages(aligned: DataFrame, max_shift: int) -> GroupedData:
+    """Alignments of an item grouped by the passage of the document that they belong to.
+
+    ``shift`` is where the item would start. A value with more or fewer words than the
+    original's moves it a little for the rest of the passage; another copy is further off.
+    """
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    starts = F.col("shift") - F.lag("shift").over(in_order) > max_shift
+    return (aligned.withColumn("starts", F.coalesce(starts.cast("int"), F.lit(0)))
+            .withColumn("passage", F.sum("starts").over(in_order))
+            .groupBy("doc_id", "item_id", "passage"))

@@ -151,6 +151,24 @@ def test_leaks_with_other_values_must_be_consistent(spark, odd, empty):
     assert template_leaks(docs, benchmark.where("item_id = 2")).count() == 0
 
 
+def test_leaks_with_values_of_another_length(spark):
+    item = ("On the first day of the long summer holidays Anna walks from the old mill to the "
+            "harbour and back while Peter waits at home with the dog, so who of them has gone "
+            "further when the sun goes down behind the hill?")
+    longer = item.replace("Anna", "Maria Lopez").replace("Peter", "Old Mr Karl")
+    words = longer.split()
+    filler = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    apart = " ".join([*words[:18], filler, *words[-12:]])
+    docs = spark.createDataFrame([document(1, longer), document(2, apart)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    leaks = lambda **limits: {r.doc_id: r.covered for r in
+                              template_leaks(docs, benchmark, **limits).collect()}
+    parts = leaks(max_shift=0, min_covered=0.01)
+    together = leaks(min_covered=0.01)
+    assert together[1] > parts[1] + 0.1 and together[2] == parts[2]
+    assert set(leaks(min_covered=(parts[1] + together[1]) / 2)) == {1}
+
+
 def test_divergence_rules_count_exactly(odd, empty, prose_docs):
     references = language_references(prose_docs)
     assert set(references) == {"en", "de"}
