@@ -3,9 +3,9 @@
 Numbers, units after a number, and names inside a sentence become typed
 placeholders; the other words, in lower case and without punctuation, stay. Runs
 of words of this template are hashed and joined with those of the benchmark.
-Where item and document line up, the values behind the placeholders must map one
+Where item and document line up, changed values behind the placeholders must map one
 to one: a question with new values repeats each of them wherever the original
-repeats its own.
+repeats its own. Runs that stand there word for word count in any case.
 
 All of it is column expressions and joins. A null or empty text has no runs. An
 item with fewer words than a run is sought as a whole, down to ``min_words``.
@@ -95,23 +95,46 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
     found = (_runs(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("doc_text")),
                    "doc_id", "doc_text", sizes)
              .join(broadcast_if_small(wanted), "run"))
-    pairs = F.arrays_zip("item_slots", "slots")
+    # Runs without slots have null for them.
+    changed = F.coalesce(F.col("item_slots") != F.col("slots"), F.lit(False))
     aligned = (found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.collect_set("item_at").alias("runs"),
-                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    one_to_one = ((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-                  & (F.size("pairs") == F.size(F.array_distinct("pairs.slots"))))
-    unchanged = F.forall("pairs", lambda p: p.item_slots == p.slots)
-    return (_passages(aligned.where(one_to_one), max_shift)
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("n"),
-                 F.bool_and(unchanged).alias("same_values"))
+               .agg(F.collect_set(F.when(~changed, F.col("item_at"))).alias("same"),
+                    F.collect_set(F.when(changed, F.col("item_at"))).alias("runs"),
+                    F.array_distinct(F.flatten(F.collect_set(F.when(
+                        changed, F.arrays_zip("item_slots", "slots"))))).alias("pairs")))
+    others = F.struct((-F.size("runs")).alias("order"), "shift", "runs", "pairs")
+    all_of = lambda runs: F.array_distinct(F.flatten(runs))
+    return (_passages(aligned, max_shift)
+            .agg(all_of(F.collect_list("same")).alias("same"),
+                 F.array_sort(F.collect_list(F.when(F.size("runs") > 0, others))).alias("others"))
             .join(totals, "item_id")
-            .withColumn("covered", F.col("n") / F.col("n_runs"))
+            .select("doc_id", "item_id",
+                    (F.size(F.array_union("same", _consistent_runs(F.col("others"))))
+                     / F.col("n_runs")).alias("covered"),
+                    (F.size(F.array_except(all_of(F.col("others.runs")), "same")) == 0)
+                    .alias("same_values"))
             .where(F.col("covered") >= min_covered)
             .groupBy("doc_id", "item_id")
             .agg(F.max("covered").alias("covered"), F.max("same_values").alias("same_values")))
 
 
+def _consistent_runs(others: Column) -> Column:
+    """Runs with changed values, from the alignments whose values map one to one together.
+
+    The first alignments have the most runs; one that contradicts those before it is left out.
+    """
+    def add(kept: Column, new: Column) -> Column:
+        pairs = F.array_union(kept.pairs, new.pairs)
+        one_to_one = ((F.size(pairs) == F.size(F.array_distinct(pairs.item_slots)))
+                      & (F.size(pairs) == F.size(F.array_distinct(pairs.slots))))
+        return F.when(one_to_one, F.struct(F.array_union(kept.runs, new.runs).alias("runs"),
+                                           pairs.alias("pairs"))).otherwise(kept)
+
+    none = F.struct(F.array().cast("array<int>").alias("runs"),
+                    F.array().cast("array<struct<item_slots:string,slots:string>>").alias("pairs"))
+    return F.aggregate(others, none, add, lambda kept: kept.runs)
+
+
 def _passages(aligned: DataFrame, max_shift: int) -> GroupedData:
     """Alignments of an item grouped by the passage of the document that they belong to.
 

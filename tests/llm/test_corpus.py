@@ -140,13 +140,16 @@ def test_leaks_with_other_values_must_be_consistent(spark, odd, empty):
         61: item.replace("40", "75").replace("Anna", "Maria"),
         62: item.replace("40 km in", "75 km in"),  # one of two equal numbers changed
         63: "A train leaves the station and nobody rides in it at all.",
+        # Equal values changed to different ones, and few runs without a value.
+        64: "A train leaves Berlin and Anna rides 75 km in it, then another 80 km by bus, so how",
     }
     docs = odd.union(spark.createDataFrame([document(*t) for t in texts.items()], SCHEMA))
     benchmark = spark.createDataFrame(
         [(1, item), (2, None), (3, "too short"), (4, "just six words stand in here")],
         "item_id bigint, text string")
     found = {(r.doc_id, r.item_id): r.same_values for r in template_leaks(docs, benchmark).collect()}
-    assert found == {(60, 1): True, (61, 1): False}
+    # All words of 62 but one stand there as they were.
+    assert found == {(60, 1): True, (61, 1): False, (62, 1): False}
     assert template_leaks(empty, benchmark).count() == 0
     assert template_leaks(docs, benchmark.where("item_id = 2")).count() == 0
 
