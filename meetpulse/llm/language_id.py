@@ -18,10 +18,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meetpulse.llm.common import bounded_sample, texts
+from meetpulse.llm.common import texts
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -124,11 +124,33 @@ def _document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return frequencies, total
 
 
+def _sample_by_language(labelled: DataFrame, text: str, lang: str, most: int,
+                        least: int) -> DataFrame:
+    """About ``most`` rows, shared out as the languages are, but ``least`` of each at least.
+
+    The pick is random but the same in each run. Copies of a text count once.
+    """
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"),
+                           F.xxhash64(text).alias("hash"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash")).collect()  # a row a language
+    total = sum(n for _, n in sizes)
+    quotas = [(name, quota := max(least, round(most * n / total)),
+               int(min(1.0, 1.2 * quota / n) * (1 << 30)) + 1) for name, n in sizes]
+    limits = labelled.sparkSession.createDataFrame(quotas, "lang string, quota bigint, share bigint")
+    picked = (rows.join(F.broadcast(limits), "lang")
+              .where(F.pmod("hash", F.lit(1 << 30)) < F.col("share")).distinct())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    return (picked.withColumn("place", place).where(F.col("place") <= F.col("quota"))
+            .orderBy("hash", "text", "lang").select("text", "lang"))
+
+
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
                          max_sample: int = 4000, alpha: float = 0.5, beta: float = 1.0,
-                         l1: float = 0.02, l2: float = 0.02, epochs: int = 2) -> LanguageModel:
+                         l1: float = 0.02, l2: float = 0.02, epochs: int = 2,
+                         min_per_language: int = 100) -> LanguageModel:
     """Learn from the rows with a language; ``max_sample`` bounds the rows that fit the weights.
 
+    Rare languages have ``min_per_language`` rows beyond that bound, or all they have.
     A table without labelled text gives a model that answers ``und``.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(text, lang)
@@ -136,7 +158,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     if not total:
         return LanguageModel([], frequencies, np.zeros((BUCKETS, 0)))
     idf = np.log((1 + total) / (1 + frequencies)) + 1
-    sample = bounded_sample(labelled, total, max_sample, text).collect()
+    sample = _sample_by_language(labelled, text, lang, max_sample, min_per_language).collect()
     languages = sorted({row[1] for row in sample})
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     rows = [(f, languages.index(row[1])) for row in sample if (f := model.features(row[0]))]

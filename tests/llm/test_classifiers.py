@@ -16,6 +16,14 @@ def test_language_of_unseen_documents(prose_docs):
     assert all(0.5 <= r.p.score <= 1 for r in rows)
 
 
+def test_rare_language_is_learned_from_a_small_sample(prose_docs):
+    rare = F.col("doc_id").isin(11, 13, 15, 17)
+    model = train_language_model(prose_docs.where((F.col("lang") == "en") | rare), max_sample=10)
+    assert model.languages == ["de", "en"]
+    found = prose_docs.where("lang = 'de'").select(identify_language("text", model).lang.alias("l"))
+    assert found.where("l = 'de'").count() >= 0.9 * found.count()
+
+
 def test_language_of_odd_texts(odd, empty, prose_docs):
     model = train_language_model(prose_docs)
     for r in odd.select("text", identify_language("text", model).alias("p")).collect():
