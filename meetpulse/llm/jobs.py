@@ -17,7 +17,9 @@ from meetpulse.llm.bpe_lexicon import bpe_decode, bpe_encode, compile_lexicon, f
 from meetpulse.llm.common import held_out, read_table
 from meetpulse.llm.divergence_rules import divergence_rules, language_references
 from meetpulse.llm.language_id import identify_language, train_language_model
+from meetpulse.llm.lexical_search import search_documents
 from meetpulse.llm.license_scan import license_scan
+from meetpulse.llm.range_shards import range_shards
 from meetpulse.llm.rule_classifier import text_statistics, train_rule_model
 from meetpulse.llm.simhash_dedup import near_duplicates
 from meetpulse.llm.template_leaks import template_leaks
@@ -143,3 +145,25 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, with their own or with changed values."""
     return template_leaks(read_table(spark, tables_dir, "documents"),
                           read_table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's place in shards that hold about equally many bytes.
+
+    Copies of a text lie together, unless there are too many for one shard.
+    """
+    ensure_checkpoint_dir(spark)
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    return range_shards(rows, shards, "size", "text_hash").select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str, most: int = 50) -> DataFrame:
+    """The documents that rank highest for the words of each benchmark item."""
+    ensure_checkpoint_dir(spark)
+    return search_documents(read_table(spark, tables_dir, "documents"),
+                            read_table(spark, tables_dir, "benchmark"), most)
