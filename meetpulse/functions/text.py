@@ -20,14 +20,13 @@ STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_r
 
 
 def is_one_value(text: Column) -> Column:
-    """True if a JSON value is followed by nothing but white space.
+    """True if the text of a JSON value holds nothing else but white space.
 
-    JSON readers stop after the first value. Inside one pair of brackets a second
-    value shows, inside two a bracket that closes too early.
+    JSON readers stop after the first value. Followed by another one in brackets, a second
+    value makes the list longer, and a bracket that closes too early makes it shorter.
     """
-    inside = lambda opening, closing: F.json_array_length(
-        F.concat(F.lit(opening), text, F.lit(closing)))
-    return F.coalesce((inside("[", "]") == 1) & (inside("[[", "]]") == 1), F.lit(False))
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2,
+                      F.lit(False))
 
 
 def is_json(text: Column) -> Column:
@@ -50,6 +49,16 @@ def sent_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
+def maybe_not_text(value: Column) -> Column:
+    """True if a field read as text may have been sent as a number, object or other kind.
+
+    Such a value starts with a digit, a sign or a bracket, or is one of a few words.
+    """
+    first = F.ascii(value)
+    return ((first < ord("A")) | first.isin(ord("["), ord("{"))
+            | value.isin("true", "false", "NaN", "INF", "Infinity"))
+
+
 def topic_names(group_topics: Column) -> Column:
     """The ``topic_name`` of each topic struct, in order: always an array (null if absent)."""
     return group_topics.getField("topic_name")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meetpulse.functions.text import (
-    STRICT, is_json, is_json_object, is_one_value, payload_text, sent_text, topic_names,
+    is_json, maybe_not_text, payload_text, sent_text, topic_names,
 )
 from meetpulse.functions.time import epoch_ms_to_time
 from meetpulse.schema import RECORD_SCHEMA
 
-CORRUPT = STRICT["columnNameOfCorruptRecord"]
+#: The field that follows a payload in the parsed list, to show where the payload ended.
+END = "-end"
+PARSE_SCHEMA = T.ArrayType(T.StructType([*RECORD_SCHEMA.fields, T.StructField(END, T.LongType())]))
 
 
 def _text_as_sent(kind: T.DataType) -> T.DataType:
@@ -24,8 +26,8 @@ def _text_as_sent(kind: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-PARSE_SCHEMA = T.StructType(
-    _text_as_sent(RECORD_SCHEMA).fields + [T.StructField(CORRUPT, T.StringType())])
+AS_SENT_SCHEMA = _text_as_sent(RECORD_SCHEMA)
+
 
 RECORD_COLUMNS = [
     "msg_id", "rsvp_id", "mtime", "response", "guests", "member_id", "event_id",
@@ -43,35 +45,49 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ("kafka_ts",)) -
     also carries ``rsvp_time`` and ``event_time``: the two epoch-ms clocks
     floored to whole seconds.
     """
-    text = payload_text("value")
-    # Each payload is parsed once. The parser flags every payload it could not
-    # take cleanly (not an object, cut off, or a field of the wrong type); only
-    # those are checked again for being a complete JSON object. It doesn't flag
-    # text after the object, so that is checked for all. The one-element
-    # explode keeps the filter on the parse above it, so the optimizer cannot
-    # copy the parse into the filter.
-    parsed = (messages
-              .select("msg_id", *keep, text.alias("_text"))
-              .select("msg_id", *keep, "_text", F.explode(F.array(F.from_json(
-                  "_text", PARSE_SCHEMA, STRICT))).alias("r"))
-              .where(F.col("r").isNotNull() & is_one_value(F.col("_text"))
-                     & (F.col(f"r.{CORRUPT}").isNull() | is_json_object(F.col("_text")))))
+    text = F.col("_text")
+    # One parse reads a payload and shows that it is one whole object: in a list with a
+    # closing element, anything missing or added changes where that element is found.
+    # Binding it in the explode keeps the optimizer from parsing again for the filter.
+    closing = F.xxhash64(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), closing, F.lit("}]")),
+                         PARSE_SCHEMA, {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(listed), lambda found: (
+        (F.size(found) == 2) & (found[1][END] == closing) & found[0].isNotNull()))
+    parsed = (messages.select("msg_id", *keep, payload_text("value").alias("_text"))
+              .select("msg_id", *keep, "_text",
+                      F.explode(F.transform(whole, lambda found: found[0])).alias("r")))
+    as_sent = F.from_json(text, AS_SENT_SCHEMA)
+
+    def text_field(path: str, is_text: Column = F.lit(False)) -> Column:
+        value, sent = F.col("r"), as_sent
+        for name in path.split("."):
+            value, sent = value[name], sent[name]
+        return F.when(maybe_not_text(value) & ~is_text, sent_text(sent)).otherwise(value)
+
+    # Event ids are digits sent as text. Where the key stands once, the quote after it tells.
+    key = '"event_id"'
+    keys = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(key)))
+    quoted_id = (text.contains(f'{key}:"') & (keys == len(key)) & ~text.contains("\\u00"))
+    topics = topic_names(F.col("r.group.group_topics"))
     return parsed.select(
         "msg_id", *keep,
         F.col("r.rsvp_id").alias("rsvp_id"),
         F.col("r.mtime").alias("mtime"),
-        sent_text(F.col("r.response")).alias("response"),
+        text_field("response").alias("response"),
         F.col("r.guests").alias("guests"),
         F.col("r.member.member_id").alias("member_id"),
-        sent_text(F.col("r.event.event_id")).alias("event_id"),
-        sent_text(F.col("r.event.event_name")).alias("event_name"),
+        text_field("event.event_id", quoted_id).alias("event_id"),
+        text_field("event.event_name").alias("event_name"),
         F.col("r.event.time").alias("event_time_ms"),
         F.col("r.group.group_id").alias("group_id"),
-        sent_text(F.col("r.group.group_name")).alias("group_name"),
-        sent_text(F.col("r.group.group_city")).alias("group_city"),
-        sent_text(F.col("r.group.group_country")).alias("group_country"),
-        sent_text(F.col("r.group.group_state")).alias("group_state"),
-        F.transform(topic_names(F.col("r.group.group_topics")), sent_text).alias("topic_names"),
+        text_field("group.group_name").alias("group_name"),
+        text_field("group.group_city").alias("group_city"),
+        text_field("group.group_country").alias("group_country"),
+        text_field("group.group_state").alias("group_state"),
+        F.when(F.exists(topics, maybe_not_text),
+               F.transform(topic_names(as_sent["group"]["group_topics"]), sent_text))
+        .otherwise(topics).alias("topic_names"),
         epoch_ms_to_time(F.col("r.mtime")).alias("rsvp_time"),
         epoch_ms_to_time(F.col("r.event.time")).alias("event_time"),
     )

@@ -31,7 +31,11 @@ def test_state_dimension_is_broadcast(spark):
 def test_decode_reads_only_id_and_payload(spark):
     plan = _plan(feed.decode_rsvps(spark, tables("sf0.01")))
     assert "ReadSchema: struct<msg_id:bigint,value:binary>" in plan
-    assert plan.count("from_json") == 1
+
+
+def test_clocks_need_one_parse(spark):
+    """Only a text field that looks like another kind is looked up in the payload again."""
+    assert _plan(feed.epoch_ms_to_time(spark, tables("sf0.01"))).count("from_json") == 1
 
 
 def test_lookups_filter_route_at_the_scan(spark):

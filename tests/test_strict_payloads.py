@@ -19,6 +19,10 @@ PAYLOADS = {
     GOOD + GOOD: ("rejected", "not_json"),
     GOOD + "," + GOOD: ("rejected", "not_json"),
     GOOD + "]x": ("rejected", "not_json"),
+    GOOD + "]": ("rejected", "not_json"),
+    GOOD + " ]": ("rejected", "not_json"),
+    GOOD + "]]x": ("rejected", "not_json"),
+    GOOD + "],[" + GOOD: ("rejected", "not_json"),
     "{'rsvp_id':1,'mtime':1}": ("rejected", "not_json"),
     '[{"a":1,"a":2}]': ("published", "not_json"),
     '{"rsvp_id":1,"mtime":5,"mtime":6}': ("published", None),
@@ -56,6 +60,16 @@ def test_text_fields_of_another_type_are_null(spark):
     assert row.topic_names == [None, "B"]
 
 
+@pytest.mark.parametrize("event, event_id", [
+    ('{"event_id":"123"}', "123"), ('{"event_id" : "123"}', "123"), ('{"event_id": 123}', None),
+    ('{"event_id":123,"x":{"event_id":"123"}}', None), ('{"event_id":"1","event\\u005fid":2}', None),
+    ('{"event_id":"true"}', "true"), ('{"event_id":[1]}', None), ('{"event_id":"-5 "}', "-5 "),
+])
+def test_event_ids_are_text(spark, event, event_id):
+    row = decode_records(_messages(spark, [bytearray(f'{{"event":{event}}}'.encode())])).head()
+    assert row.event_id == event_id
+
+
 @pytest.mark.parametrize("ms, time", [
     (1741000000999, dt.datetime(2025, 3, 3, 11, 6, 40)),
     (-1, dt.datetime(1969, 12, 31, 23, 59, 59)),
