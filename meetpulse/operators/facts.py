@@ -27,13 +27,13 @@ def project_nested(rsvps: DataFrame) -> DataFrame:
     )
 
 
-def facts_from_records(records: DataFrame) -> DataFrame:
+def facts_from_records(records: DataFrame, *keep: str) -> DataFrame:
     """One fact row per decoded feed record (flat columns, see ``decode_records``)."""
     return records.select(
         "group_country", "group_name", "group_state",
         F.col("topic_names").alias("topic_name"),
         *calendar_parts("rsvp_time"),
-        F.col("rsvp_time").alias("time"),
+        F.col("rsvp_time").alias("time"), *keep,
     )
 
 

@@ -66,21 +66,14 @@ def publish_json_lines(spark: SparkSession, tables_dir: str,
     """Land raw lines: valid JSON goes to the message sink, the rest to quarantine.
 
     Blank lines are skipped. Returns every landed line with its status, read
-    back from the two stored locations.
+    back from where it was stored.
     """
     work = work_dir or new_work_dir(spark, "publish_json_lines")
-    status = decode.publish_status(messages(spark, tables_dir)).persist()
-    try:
-        (status.where(F.col("status") == "published").select("msg_id", "value")
-         .write.mode("overwrite").parquet(f"{work}/published"))
-        (status.where(F.col("status") == "rejected").select("msg_id", "value")
-         .write.mode("overwrite").parquet(f"{work}/quarantine"))
-    finally:
-        status.unpersist()
-    published = spark.read.parquet(f"{work}/published").withColumn("status", F.lit("published"))
-    rejected = spark.read.parquet(f"{work}/quarantine").withColumn("status", F.lit("rejected"))
-    return (published.unionByName(rejected).select("msg_id", "status", "value")
-            .orderBy("msg_id"))
+    lines = decode.publish_status(messages(spark, tables_dir))
+    # One pass over the topic writes both, each to a folder of its own.
+    lines.write.mode("overwrite").partitionBy("status").parquet(f"{work}/lines")
+    stored = spark.read.schema(lines.schema).parquet(f"{work}/lines")
+    return stored.select("msg_id", "status", "value").orderBy("msg_id")
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str,
@@ -91,15 +84,11 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str,
     to the accepted topic copy.
     """
     work = work_dir or new_work_dir(spark, "quarantine_bad_messages")
-    checked = quarantine.quarantine_reasons(messages(spark, tables_dir)).persist()
-    try:
-        (checked.where(F.col("reason").isNotNull()).select("msg_id", "reason", "value")
-         .write.mode("overwrite").parquet(f"{work}/quarantine"))
-        (checked.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").parquet(f"{work}/accepted"))
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{work}/quarantine").select("msg_id", "reason")
+    checked = quarantine.quarantine_reasons(messages(spark, tables_dir)).withColumn(
+        "accepted", F.col("reason").isNull())
+    checked.write.mode("overwrite").partitionBy("accepted").parquet(f"{work}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{work}/checked")
+    return stored.where("not accepted").select("msg_id", "reason")
 
 
 def _lateness_inputs(spark: SparkSession, tables_dir: str):

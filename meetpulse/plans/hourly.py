@@ -50,8 +50,8 @@ def hourly_ingest(spark: SparkSession, tables_dir: str, beg: str | datetime = IN
                   arrival_slack_hours: int | None = None) -> DataFrame:
     """Load the whole hours ``[beg, end)`` of decoded feed RSVPs into the fact table.
 
-    Only the loaded hours' partitions are replaced, so running again for the
-    same or overlapping hours stores each hour once. Returns the stored table.
+    Exactly the loaded hours are replaced, also those that are empty now, so running again
+    for the same or overlapping hours stores each hour once. Returns the stored table.
 
     By default the whole topic is scanned. Where messages are known never to
     arrive more than ``arrival_slack_hours`` before their RSVP time, that bound
@@ -63,8 +63,9 @@ def hourly_ingest(spark: SparkSession, tables_dir: str, beg: str | datetime = IN
     if arrival_slack_hours is not None:
         msgs = msgs.where(F.col("kafka_ts") >= ts_literal(beg)
                           - F.make_dt_interval(hours=F.lit(arrival_slack_hours)))
-    overwrite_fact_hours(load_hours(decode_records(msgs), beg, end), path)
-    return scan_table(spark, path)
+    overwrite_fact_hours(load_hours(decode_records(msgs), beg, end), path,
+                         ts_literal(beg), ts_literal(end))
+    return scan_facts(spark, path).select(*FACT_COLUMNS)
 
 
 def _report_rows(country: DataFrame, state: DataFrame, topic: DataFrame,

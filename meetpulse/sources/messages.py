@@ -50,14 +50,33 @@ def read_messages(spark: SparkSession, location: str, fmt: str = "parquet",
     """
     options = dict(options or {})
     if fmt == "kafka":
-        df = (spark.read.format("kafka").option("subscribe", location)
-              .option("startingOffsets", "earliest").option("endingOffsets", "latest")
-              .options(**options).load())
+        df = spark.read.format("kafka").option("subscribe", location).options(**options).load()
         return _from_kafka(df)
     df = spark.read.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(location)
     return spread(df, tasks)
 
 
+def arrival_options(after: int | None, upto: int) -> dict[str, str]:
+    """Kafka read positions for a range of arrival times, in whole milliseconds around it."""
+    bounds = {"endingTimestamp": str(upto // 1000 + 1)}
+    return bounds if after is None else bounds | {"startingTimestamp": str(after // 1000)}
+
+
+def read_arrivals(spark: SparkSession, location: str, after: int | None, upto: int,
+                  fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Messages that arrived after one time (null: ever) and no later than another.
+
+    Times are epoch microseconds. The bounds reach the scan of a landed topic, and Kafka
+    seeks the positions that belong to them.
+    """
+    if fmt == "kafka":
+        options = {**(options or {}), **arrival_options(after, upto)}
+    found = read_messages(spark, location, fmt, options)
+    found = found.where(F.col("kafka_ts") <= F.timestamp_micros(F.lit(upto)))
+    return found if after is None else found.where(
+        F.col("kafka_ts") > F.timestamp_micros(F.lit(after)))
+
+
 def stream_messages(spark: SparkSession, location: str, fmt: str = "parquet",
                     options: dict | None = None, max_files_per_trigger: int | None = None,
                     tasks: int | None = None) -> DataFrame:

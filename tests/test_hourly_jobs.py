@@ -38,6 +38,19 @@ def test_hourly_ingest_is_idempotent(spark, recs):
     assert_same_rows(got, expected)
 
 
+def test_hourly_ingest_clears_emptied_hours(spark, tmp_path):
+    """A reload finds nothing any more in one of two hours."""
+    d, work = tables("sf0.01"), str(tmp_path)
+    beg, end = dt.datetime(2025, 3, 5, 10), dt.datetime(2025, 3, 5, 13)
+    first = hourly.hourly_ingest(spark, d, beg, end, fact_table=f"{work}/facts").collect()
+    kept = spark.read.parquet(f"{d}/rsvp_messages.parquet").where(
+        "value is null or not contains(cast(value as string), '\"mtime\":17411')")
+    kept.write.parquet(f"{work}/fewer/rsvp_messages.parquet")
+    loaded = hourly.hourly_ingest(spark, f"{work}/fewer", beg, dt.datetime(2025, 3, 5, 12),
+                                  fact_table=f"{work}/facts").collect()
+    assert {r.hour for r in first} == {10, 11, 12} and {r.hour for r in loaded} == {12}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_hourly_ingest_default_range(spark, scale):
     recs = feed_oracle.records(tables(scale))
