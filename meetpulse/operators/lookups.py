@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from meetpulse.functions.time import hour_floor
+from meetpulse.functions.keys import normalized, with_keys
 
 ROUTE_COUNTRIES = "/streaming/all_countries/"
 ROUTE_CITIES = "/streaming/cities_for_country/"
@@ -22,6 +23,11 @@ ROUTE_CITY_GROUPS = "/streaming/city_group/"
 ROUTE_GROUP_EVENTS = "/streaming/group_event/"
 
 
+#: The route that looks a key up in each view.
+KEYED_ROUTES = {"country_cities": ROUTE_CITIES, "events": ROUTE_EVENT,
+                "city_groups": ROUTE_CITY_GROUPS, "group_cards": ROUTE_GROUP_EVENTS}
+
+
 def requests_for(requests: DataFrame, route: str) -> DataFrame:
     return requests.where(F.col("route") == F.lit(route)).select(
         "request_id", "requested_at", "arg")
@@ -33,6 +39,38 @@ def parse_group_id(arg: Column) -> Column:
     return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("bigint"))
 
 
+def requested_keys(requests: DataFrame, view: str) -> DataFrame | None:
+    """The keys looked up in a view; null for the view that is always read whole."""
+    if view not in KEYED_ROUTES:
+        return None
+    arg = F.col("arg")
+    return requests_for(requests, KEYED_ROUTES[view]).select(
+        parse_group_id(arg) if view == "group_cards" else arg)
+
+
+def unanswered(requests: DataFrame, indexes: dict[str, DataFrame]) -> DataFrame:
+    """Lookups of keys that a view lacks, with their number, last time and a suggestion.
+
+    ``indexes`` has ``normalized, key`` of each view's keys. One join by the normalized text
+    finds both the exact key and those that differ from it in case or outer spaces.
+    """
+    out = None
+    for view, index in indexes.items():
+        asked = (requests.where(F.col("route") == KEYED_ROUTES[view]).groupBy("route", "arg")
+                 .agg(F.count("*").alias("requests"), F.max("requested_at").alias("last_asked")))
+        ids = view == "group_cards"
+        exact = parse_group_id(F.col("arg")).cast("string") if ids else F.col("arg")
+        asked = asked.withColumn("exact", exact).withColumn("normalized", normalized(F.col("exact")))
+        found = with_keys(index, "normalized", asked.select("normalized"))
+        similar = asked.join(found, "normalized", "left").groupBy(
+            "route", "arg", "requests", "last_asked").agg(
+            F.coalesce(F.bool_or(F.col("key") == F.col("exact")), F.lit(False)).alias("answered"),
+            F.min(F.lit(None).cast("string") if ids else F.col("key")).alias("suggestion"))
+        missing = similar.where("not answered").drop("answered")
+        out = missing if out is None else out.unionByName(missing)
+    return out
+
+
 def _as_of(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return requests.join(rows, requests["arg"] == rows[key]).where(
         F.col("since") <= F.col("requested_at"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meetpulse.functions.time import hour_floor
-from meetpulse.operators import backfill, reports
+from meetpulse.operators import backfill, reports, served
 from meetpulse.operators.decode import decode_records
 from meetpulse.operators.facts import (
     facts_from_records, filter_country, project_nested, trailing_range,
@@ -226,17 +226,34 @@ def _reports_per_run(stored: DataFrame, lo: int, hi: int, state_codes: DataFrame
     return out
 
 
+#: Runs that are replayed, reported and logged together.
+REPLAYED_RUNS = 168
+
+
 def batch_refresh_cycle(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                         max_runs: int | None = None) -> DataFrame:
     """Replay the hourly loop over the logged run times; one row per completed run.
 
     Each run loads its new whole hours (as seen at its start) into the fact
-    table, then the three report tables are refreshed as of its end. Called
-    again with the same ``work_dir`` it resumes after the last completed run;
-    ``max_runs`` bounds how many runs one call processes.
+    table, then the three report tables are refreshed as of its end. Runs are
+    replayed and logged a week at a time. Called again with the same ``work_dir`` it
+    resumes after the last completed week; ``max_runs`` bounds how many runs one call
+    processes.
     """
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "batch_refresh_cycle")
+    left = max_runs
+    while left is None or left > 0:
+        group = REPLAYED_RUNS if left is None else min(left, REPLAYED_RUNS)
+        done = _replay_runs(spark, tables_dir, work, group)
+        if done < group:
+            break
+        left = None if left is None else left - done
+    return _cycle_log(spark, f"{work}/log")
+
+
+def _replay_runs(spark: SparkSession, tables_dir: str, work: str, max_runs: int) -> int:
+    """Replay the next runs that are not logged yet; returns their number."""
     fact_path, log_path = f"{work}/facts", f"{work}/log"
     done = spark.read.schema(CYCLE_LOG_SCHEMA).parquet(log_path) if exists(spark, log_path) \
         else None
@@ -248,10 +265,7 @@ def batch_refresh_cycle(spark: SparkSession, tables_dir: str, work_dir: str | No
         if last.run_id is not None:
             runs = runs.where(F.col("run_id") > F.lit(last.run_id))
             prev_end = last.end_s
-    if max_runs is not None:
-        cutoff = runs.orderBy("run_id").limit(max_runs).agg(F.max("run_id")).first()[0]
-        runs = runs.where(F.col("run_id") <= F.lit(cutoff)) if cutoff is not None else runs.limit(0)
-    ranges = run_ranges(runs, prev_end).persist()
+    ranges = run_ranges(runs.orderBy("run_id").limit(max_runs), prev_end).persist()
     try:
         # One small action gives everything the driver needs about the chunk:
         # its runs, the span of report hours and the number of run hours.
@@ -262,7 +276,7 @@ def batch_refresh_cycle(spark: SparkSession, tables_dir: str, work_dir: str | No
             F.max(F.unix_seconds("load_end")).alias("hi"),
             F.sum(F.greatest(step, F.lit(0)) / 3600).alias("hours")).first()
         if info.n == 0:
-            return _cycle_log(spark, log_path)
+            return 0
         hours = run_hours(ranges)
         if info.hours <= BROADCAST_MAX_ROWS:
             hours = F.broadcast(hours)
@@ -292,7 +306,7 @@ def batch_refresh_cycle(spark: SparkSession, tables_dir: str, work_dir: str | No
             loaded.unpersist()
     finally:
         ranges.unpersist()
-    return _cycle_log(spark, log_path)
+    return info.n
 
 
 def report_history_by_run(spark: SparkSession, tables_dir: str,
@@ -305,12 +319,31 @@ def report_history_by_run(spark: SparkSession, tables_dir: str,
     work = work_dir or new_work_dir(spark, "report_history_by_run")
     log = batch_refresh_cycle(spark, tables_dir, work).select(
         "run_id", F.col("load_end").alias("as_of"))
+    return (_stored_history(spark, work).join(log, "run_id")
+            .select("run_id", "as_of", *REPORT_SCHEMA.fieldNames()))
+
+
+def _stored_history(spark: SparkSession, work: str) -> DataFrame:
     schema = T.StructType([T.StructField("run_id", T.LongType()), *REPORT_SCHEMA.fields])
     if not exists(spark, f"{work}/report_history"):
-        history = spark.createDataFrame([], schema)
-    else:
-        history = spark.read.schema(schema).parquet(f"{work}/report_history")
-    return history.join(log, "run_id").select("run_id", "as_of", *REPORT_SCHEMA.fieldNames())
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/report_history")
+
+
+def batch_api_answers(spark: SparkSession, tables_dir: str,
+                      work_dir: str | None = None) -> DataFrame:
+    """Every logged request on the batch routes, answered as the last refresh before it would.
+
+    The answers come from the stored history of the report tables; runs that are still
+    open under ``work_dir`` are replayed first.
+    """
+    work = work_dir or new_work_dir(spark, "batch_api_answers")
+    ends = batch_refresh_cycle(spark, tables_dir, work).select(
+        "run_id", F.col("load_end").alias("as_of"))
+    runs = table(spark, tables_dir, "refresh_runs").join(ends, "run_id").select(
+        "run_id", "started_at", "as_of")
+    return served.report_answers(table(spark, tables_dir, "api_requests"), runs,
+                                 _stored_history(spark, work))
 
 
 def _cycle_log(spark: SparkSession, log_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meetpulse.functions.keys import with_keys
 from meetpulse.operators import lookups, results
 from meetpulse.plans.common import table
 from meetpulse.schema import RESULT_MESSAGE_SCHEMA
@@ -65,9 +66,13 @@ VIEW_TOPICS = {"countries": "data_1", "country_cities": "data_2", "events": "dat
                "city_groups": "data_4", "group_cards": "data_5"}
 
 
+VIEW_KEYS = {"countries": "country", "country_cities": "country", "events": "id",
+             "city_groups": "city", "group_cards": "group_id"}
+
+
 def view_store(spark: SparkSession, work: str, name: str) -> ViewStore:
     schema, _build, compact = VIEWS[name]
-    return ViewStore(spark, f"{work}/views/{name}", schema, compact)
+    return ViewStore(spark, f"{work}/views/{name}", schema, compact, VIEW_KEYS[name])
 
 
 def fold_result_stream(spark: SparkSession, source: str, work: str,
@@ -153,51 +158,77 @@ def all_countries(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     return results.all_countries(_folded(spark, tables_dir, "countries", work_dir))
 
 
-# Point-in-time lookups. The view rows carry their arrival time, so the
-# requests are answered from the batch-decoded topic without replaying it.
+# Point-in-time lookups. View rows carry the time of their arrival, so requests are
+# answered from stored views (``views_dir``, the work folder of the job that folds them) or,
+# without any, from the batch-decoded topic. Either way only the keys asked for are folded.
 
-def _rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Compacted view rows: each element once, with its first arrival time."""
+def _rows(spark: SparkSession, tables_dir: str, name: str, views_dir: str | None) -> DataFrame:
+    """View rows of the keys that were asked for: each element once, with its first arrival."""
+    schema, build, compact = VIEWS[name]
+    asked = lookups.requested_keys(_requests(spark, tables_dir), name)
+    if views_dir:
+        return view_store(spark, views_dir, name).rows(keys=asked)
     messages = table(spark, tables_dir, "result_messages")
-    decoded = results.decode_results(messages.where(F.col("topic") == VIEW_TOPICS[name]))
-    _schema, build, compact = VIEWS[name]
-    return compact(build(decoded))
+    rows = build(results.decode_results(messages.where(F.col("topic") == VIEW_TOPICS[name])))
+    return compact(rows if asked is None else with_keys(rows, VIEW_KEYS[name], asked))
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "api_requests")
 
 
-def cities_for_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cities_for_country(spark: SparkSession, tables_dir: str,
+                       views_dir: str | None = None) -> DataFrame:
     """For each logged cities-for-country request, the cities stored at its time."""
     return lookups.cities_for_country(_requests(spark, tables_dir),
-                                      _rows(spark, tables_dir, "country_cities"))
+                                      _rows(spark, tables_dir, "country_cities", views_dir))
 
 
-def groups_for_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def groups_for_city(spark: SparkSession, tables_dir: str,
+                    views_dir: str | None = None) -> DataFrame:
     """For each logged city lookup, the city's group ids and names at its time."""
     return lookups.groups_for_city(_requests(spark, tables_dir),
-                                   _rows(spark, tables_dir, "city_groups"))
+                                   _rows(spark, tables_dir, "city_groups", views_dir))
 
 
-def event_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_by_id(spark: SparkSession, tables_dir: str, views_dir: str | None = None) -> DataFrame:
     """For each logged event lookup, the first stored card of the event at its time."""
-    return lookups.event_by_id(_requests(spark, tables_dir), _rows(spark, tables_dir, "events"))
+    return lookups.event_by_id(_requests(spark, tables_dir),
+                               _rows(spark, tables_dir, "events", views_dir))
 
 
-def events_for_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+def events_for_group(spark: SparkSession, tables_dir: str,
+                     views_dir: str | None = None) -> DataFrame:
     """For each logged group lookup, the group's stored cards and events at its time."""
     return lookups.events_for_group(_requests(spark, tables_dir),
-                                    _rows(spark, tables_dir, "group_cards"))
+                                    _rows(spark, tables_dir, "group_cards", views_dir))
 
 
-def api_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def api_lookup_batch(spark: SparkSession, tables_dir: str,
+                     views_dir: str | None = None) -> DataFrame:
     """Answer size of every logged streaming lookup, as the views stood at its time."""
-    decoded = results.decode_results(table(spark, tables_dir, "result_messages"))
-    rows = {name: compact(build(decoded)) for name, (_s, build, compact) in VIEWS.items()}
-    return lookups.api_lookup_batch(
-        _requests(spark, tables_dir), rows["countries"], rows["country_cities"],
-        rows["events"], rows["city_groups"], rows["group_cards"])
+    return lookups.api_lookup_batch(_requests(spark, tables_dir), *(
+        _rows(spark, tables_dir, name, views_dir) for name in VIEWS))
+
+
+def store_views(spark: SparkSession, tables_dir: str, views_dir: str) -> None:
+    """Fold the result topics into the five views under ``views_dir``, ready for lookups."""
+    for store in fold_result_stream(spark, table_path(tables_dir, "result_messages"),
+                                    views_dir).values():
+        store.compact()
+
+
+def unanswered_lookups(spark: SparkSession, tables_dir: str,
+                       views_dir: str | None = None) -> DataFrame:
+    """Logged lookups whose key no stored view has, and the key that was probably meant.
+
+    Only the key indexes of the views are read. Without ``views_dir`` they are stored first.
+    """
+    if views_dir is None:
+        views_dir = new_work_dir(spark, "unanswered_lookups")
+        store_views(spark, tables_dir, views_dir)
+    return lookups.unanswered(_requests(spark, tables_dir), {
+        name: view_store(spark, views_dir, name).key_index() for name in lookups.KEYED_ROUTES})
 
 
 def read_result_stream(spark: SparkSession, tables_dir: str,
@@ -214,12 +245,10 @@ def read_result_stream(spark: SparkSession, tables_dir: str,
 
 def view_summary(stores: dict[str, ViewStore]) -> DataFrame:
     """Per view: its number of keys and of stored rows."""
-    keys = {"countries": "country", "country_cities": "country", "events": "id",
-            "city_groups": "city", "group_cards": "group_id"}
     parts = []
     for name, store in stores.items():
         rows = store.rows()
-        parts.append(rows.agg(F.countDistinct(keys[name]).alias("keys"),
+        parts.append(rows.agg(F.countDistinct(VIEW_KEYS[name]).alias("keys"),
                               F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("view"), "keys", "rows"))
     out = parts[0]
