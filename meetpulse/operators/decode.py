@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,11 +13,10 @@ from meetpulse.functions.text import (
     is_json, maybe_not_text, payload_text, sent_text, topic_names,
 )
 from meetpulse.functions.time import epoch_ms_to_time
-from meetpulse.schema import RECORD_SCHEMA
+from meetpulse.schema import FEED_SCHEMA, RECORD_SCHEMA
 
 #: The field that follows a payload in the parsed list, to show where the payload ended.
 END = "-end"
-PARSE_SCHEMA = T.ArrayType(T.StructType([*RECORD_SCHEMA.fields, T.StructField(END, T.LongType())]))
 
 
 def _text_as_sent(kind: T.DataType) -> T.DataType:
@@ -26,9 +28,6 @@ def _text_as_sent(kind: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-AS_SENT_SCHEMA = _text_as_sent(RECORD_SCHEMA)
-
-
 RECORD_COLUMNS = [
     "msg_id", "rsvp_id", "mtime", "response", "guests", "member_id", "event_id",
     "event_name", "event_time_ms", "group_id", "group_name", "group_city", "group_country",
@@ -36,6 +35,65 @@ RECORD_COLUMNS = [
 ]
 
 
+class _Payloads:
+    """Messages whose payload is one whole JSON object, parsed into a schema."""
+
+    def __init__(self, messages: DataFrame, keep: tuple[str, ...], schema: T.StructType):
+        text = F.col("_text")
+        # One parse reads a payload and shows that it is one whole object: in a list with a
+        # closing element, anything missing or added changes where that element is found.
+        # Binding it in the explode keeps the optimizer from parsing again for the filter.
+        closing = F.xxhash64(text)
+        listed = F.from_json(
+            F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), closing, F.lit("}]")),
+            T.ArrayType(T.StructType([*schema.fields, T.StructField(END, T.LongType())])),
+            {"allowSingleQuotes": "false"})
+        whole = F.filter(F.array(listed), lambda found: (
+            (F.size(found) == 2) & (found[1][END] == closing) & found[0].isNotNull()))
+        self.rows = (messages.select("msg_id", *keep, payload_text("value").alias("_text"))
+                     .select("msg_id", *keep, "_text",
+                             F.explode(F.transform(whole, lambda found: found[0])).alias("r")))
+        self.schema, self.as_sent = schema, F.from_json(text, _text_as_sent(schema))
+        # Event ids are digits sent as text. Where the key stands once, the quote after it tells.
+        key = '"event_id"'
+        keys = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(key)))
+        self.quoted_id = (text.contains(f'{key}:"') & (keys == len(key))
+                          & ~text.contains("\\u00"))
+
+    def field(self, path: str) -> Column:
+        """A field by its path; text that was sent as another kind is null."""
+        value, sent, kind = F.col("r"), self.as_sent, self.schema
+        for name in path.split("."):
+            value, sent, kind = value[name], sent[name], kind[name].dataType
+        return self._typed(kind, value, sent, path)
+
+    def _typed(self, kind: T.DataType, value: Column, sent: Column, path: str) -> Column:
+        if isinstance(kind, T.StructType):
+            return F.when(value.isNotNull(), F.struct(*(
+                self._typed(f.dataType, value[f.name], sent[f.name], f"{path}.{f.name}").alias(f.name)
+                for f in kind.fields)))
+        if isinstance(kind, T.ArrayType):  # of structs of text
+            names = kind.elementType.fieldNames()
+            doubtful = F.exists(value, lambda item: reduce(
+                or_, (F.coalesce(maybe_not_text(item[n]), F.lit(False)) for n in names)))
+            return F.when(doubtful, F.transform(sent, lambda item: F.when(
+                item.isNotNull(), F.struct(*(sent_text(item[n]).alias(n) for n in names)))
+            )).otherwise(value)
+        if not isinstance(kind, T.StringType):
+            return value
+        doubtful = maybe_not_text(value)
+        if path == "event.event_id":
+            doubtful = doubtful & ~self.quoted_id
+        return F.when(doubtful, sent_text(sent)).otherwise(value)
+
+
+def decode_archive(messages: DataFrame) -> DataFrame:
+    """``msg_id`` and all payload fields of each record, nested as they were sent."""
+    payloads = _Payloads(messages, (), FEED_SCHEMA)
+    return payloads.rows.select("msg_id", *(payloads.field(n).alias(n)
+                                            for n in FEED_SCHEMA.fieldNames()))
+
+
 def decode_records(messages: DataFrame, keep: tuple[str, ...] = ("kafka_ts",)) -> DataFrame:
     """One typed record per message whose payload is a JSON object.
 
@@ -45,49 +103,24 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ("kafka_ts",)) -
     also carries ``rsvp_time`` and ``event_time``: the two epoch-ms clocks
     floored to whole seconds.
     """
-    text = F.col("_text")
-    # One parse reads a payload and shows that it is one whole object: in a list with a
-    # closing element, anything missing or added changes where that element is found.
-    # Binding it in the explode keeps the optimizer from parsing again for the filter.
-    closing = F.xxhash64(text)
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), closing, F.lit("}]")),
-                         PARSE_SCHEMA, {"allowSingleQuotes": "false"})
-    whole = F.filter(F.array(listed), lambda found: (
-        (F.size(found) == 2) & (found[1][END] == closing) & found[0].isNotNull()))
-    parsed = (messages.select("msg_id", *keep, payload_text("value").alias("_text"))
-              .select("msg_id", *keep, "_text",
-                      F.explode(F.transform(whole, lambda found: found[0])).alias("r")))
-    as_sent = F.from_json(text, AS_SENT_SCHEMA)
-
-    def text_field(path: str, is_text: Column = F.lit(False)) -> Column:
-        value, sent = F.col("r"), as_sent
-        for name in path.split("."):
-            value, sent = value[name], sent[name]
-        return F.when(maybe_not_text(value) & ~is_text, sent_text(sent)).otherwise(value)
-
-    # Event ids are digits sent as text. Where the key stands once, the quote after it tells.
-    key = '"event_id"'
-    keys = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(key)))
-    quoted_id = (text.contains(f'{key}:"') & (keys == len(key)) & ~text.contains("\\u00"))
-    topics = topic_names(F.col("r.group.group_topics"))
-    return parsed.select(
+    payloads = _Payloads(messages, keep, RECORD_SCHEMA)
+    field = payloads.field
+    return payloads.rows.select(
         "msg_id", *keep,
-        F.col("r.rsvp_id").alias("rsvp_id"),
-        F.col("r.mtime").alias("mtime"),
-        text_field("response").alias("response"),
-        F.col("r.guests").alias("guests"),
-        F.col("r.member.member_id").alias("member_id"),
-        text_field("event.event_id", quoted_id).alias("event_id"),
-        text_field("event.event_name").alias("event_name"),
-        F.col("r.event.time").alias("event_time_ms"),
-        F.col("r.group.group_id").alias("group_id"),
-        text_field("group.group_name").alias("group_name"),
-        text_field("group.group_city").alias("group_city"),
-        text_field("group.group_country").alias("group_country"),
-        text_field("group.group_state").alias("group_state"),
-        F.when(F.exists(topics, maybe_not_text),
-               F.transform(topic_names(as_sent["group"]["group_topics"]), sent_text))
-        .otherwise(topics).alias("topic_names"),
+        field("rsvp_id").alias("rsvp_id"),
+        field("mtime").alias("mtime"),
+        field("response").alias("response"),
+        field("guests").alias("guests"),
+        field("member.member_id").alias("member_id"),
+        field("event.event_id").alias("event_id"),
+        field("event.event_name").alias("event_name"),
+        field("event.time").alias("event_time_ms"),
+        field("group.group_id").alias("group_id"),
+        field("group.group_name").alias("group_name"),
+        field("group.group_city").alias("group_city"),
+        field("group.group_country").alias("group_country"),
+        field("group.group_state").alias("group_state"),
+        topic_names(field("group.group_topics")).alias("topic_names"),
         epoch_ms_to_time(F.col("r.mtime")).alias("rsvp_time"),
         epoch_ms_to_time(F.col("r.event.time")).alias("event_time"),
     )

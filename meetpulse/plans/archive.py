@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from meetpulse.functions.text import card_json, topic_names
 from meetpulse.functions.time import epoch_ms_to_time
+from meetpulse.operators.decode import decode_archive
 from meetpulse.operators.facts import project_nested
-from meetpulse.plans.common import table
+from meetpulse.plans.common import messages, table
+from meetpulse.schema import FEED_SCHEMA
+from meetpulse.session import ensure_checkpoint_dir, ensure_utc, new_work_dir
+from meetpulse.sources.keyed import KeyedTable
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "rsvps")
 
 
-def _distinct_rsvps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Rows sharing (rsvp_id, mtime) are identical copies of one landing.
-    return _archive(spark, tables_dir).dropDuplicates(["rsvp_id", "mtime"])
-
-
 def project_nested_rsvps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fact row per archived RSVP row, repeats included."""
     return project_nested(_archive(spark, tables_dir))
@@ -27,8 +26,9 @@ def project_nested_rsvps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_names_of_rsvps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group's topic names of each RSVP, as a string array."""
-    return _distinct_rsvps(spark, tables_dir).select(
-        "rsvp_id", "mtime", topic_names(F.col("group.group_topics")).alias("topic_names"))
+    # Rows sharing (rsvp_id, mtime) are identical copies of one landing, and so are their names.
+    return _archive(spark, tables_dir).select(
+        "rsvp_id", "mtime", topic_names(F.col("group.group_topics")).alias("topic_names")).distinct()
 
 
 def encode_event_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,28 @@ def encode_event_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("group.group_city").alias("group_city"),
         F.col("group.group_country").alias("group_country"),
     )
-    return _distinct_rsvps(spark, tables_dir).select("rsvp_id", "mtime", card.alias("card"))
+    return _archive(spark, tables_dir).select("rsvp_id", "mtime", card.alias("card")).distinct()
+
+
+def roll_rsvp_archive(spark: SparkSession, tables_dir: str,
+                      archive: str | None = None) -> DataFrame:
+    """Add to the stored archive every state of an RSVP that it doesn't have yet.
+
+    The archive keeps all payload fields in their nested form. A new one is first filled
+    from the landed archive. Of several messages with the same state the first counts, and a
+    second run adds nothing. Returns the main fields of every stored state.
+    """
+    ensure_utc(spark)
+    ensure_checkpoint_dir(spark)
+    stored = KeyedTable(spark, archive or f"{new_work_dir(spark, 'roll_rsvp_archive')}/rsvps",
+                        FEED_SCHEMA, ["rsvp_id", "mtime"])
+    keyed = "rsvp_id is not null and mtime is not null"
+    stored.add_absent(_archive(spark, tables_dir).where(keyed), F.lit(0))
+    stored.add_absent(decode_archive(messages(spark, tables_dir)).where(keyed), F.col("msg_id"))
+    return stored.rows().select(
+        "rsvp_id", "mtime", "visibility", "response", "guests", "venue.venue_id",
+        F.col("venue.lon").alias("venue_lon"), F.col("venue.lat").alias("venue_lat"),
+        "member.member_id", "event.event_id", "group.group_id")
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.
