@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meetpulse.llm.bpe_lexicon import bpe_decode, bpe_encode, compile_lexicon, frequent_units
+from meetpulse.llm.bpe_lexicon import bpe_round_trip, compile_lexicon, frequent_units
 from meetpulse.llm.common import held_out, read_table
 from meetpulse.llm.jobs import quality_labels, tokenizer_path
 from meetpulse.llm.language_id import identify_language, train_language_model
@@ -50,9 +50,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     best = marked.groupBy("fingerprint").agg(F.min(order).alias("best"))
     kept = (best.join(fingerprint_classes(marked), "fingerprint").groupBy("root")
             .agg(F.min("best").alias("best")).select(F.col("best.row_key").alias("row_key")))
-    # The join has brought equal rows together, so dropping repeats moves nothing again.
-    return (docs.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi")
-            .dropDuplicates(["row_key"]).select(*docs.columns))
+    # Repeats go first, task by task, so that copies of a row never meet in one.
+    rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
+    return (rows.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,8 +60,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     ensure_checkpoint_dir(spark)
     leaks = template_leaks(docs.select(_row_key().alias("row_key"), "text"),
                            read_table(spark, tables_dir, "benchmark"), doc_id="row_key")
-    found = leaks.select(F.col("doc_id").alias("leak")).distinct().checkpoint()
-    return docs.join(broadcast_if_small(found), _row_key() == F.col("leak"), "left_anti")
+    found = leaks.select(F.col("doc_id").alias("row_key")).distinct().checkpoint()
+    rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(found), "row_key", "left_anti").select("row.*")
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -69,10 +70,10 @@ def encode_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     ensure_checkpoint_dir(spark)
     vocabulary = tokenizer_path()
     lexicon = compile_lexicon(frequent_units(docs), vocabulary)
-    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
-                          bpe_encode("text", lexicon, vocabulary).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (bpe_decode("ids", vocabulary) == F.col("text")).alias("intact"))
+    coded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
+                        bpe_round_trip("text", lexicon, vocabulary).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"),
+                        (F.col("coded.decoded") == F.col("text")).alias("intact"))
 
 
 STAGES = [

@@ -1,41 +1,41 @@
 """Language-model scores from a weighted backoff automaton.
 
-Every word sequence of the training corpus, up to a set length, is a state. An
-arc for a word adds its smoothed log-probability, and a failure arc, for a word
-never seen after that state, adds the backoff weight and leads to the state of the
-next shorter context. The state after a token depends on the last few words alone,
-so the weights at all places of a text are found at once, from the shortest context
-to the longest.
-
-Neither words nor sequences have a bound, and none are left out: the counts stay in
-a table, dealt by hash, and are never sent to every worker. Documents are dealt into
-blocks, and each block gets the counts of the sequences it holds. Sequences go by a
-64-bit hash, and a row has a sorted stretch of them, which packs and merges fast.
-
-A null or empty text is a single end token.
+Every word sequence of the training texts, up to a set length, is counted. A state is a
+context of some last words. It has an arc for each word seen after it, with the word's
+smoothed log-probability, and a failure arc to the next shorter context with the weight of
+backing off. A text is walked once from left to right: each token takes the state's arc
+for it, if need be after some failure arcs, adds up their weights, and leaves the next state.
+
+Neither words nor sequences have a bound, and none are left out. Texts stay in blocks as they
+were read. Each block sends its distinct sequences once, with their counts, to where all
+blocks' counts are added up, gets the sums back, and builds the part of the automaton that
+its texts can reach. Sequences go by a 64-bit hash, and a row has a sorted stretch of them.
+
+A null or empty text is a single end token. Repeated rows are scored one by one, columns not
+named are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetpulse.llm.common import raw_texts
 
 #: Stands for the end of a text; no word is empty.
 END = b""
-#: Text bytes in one scored block.
+#: Text bytes in one block.
 BLOCK_BYTES = 16 << 20
 #: Text bytes whose sequences of one size share a stretch of hashes.
-STRETCH_BYTES = 4 << 20
-#: Tokens that a task counts before it passes the counts on.
-COUNTED_TOKENS = 4 << 20
+STRETCH_BYTES = 16 << 20
+#: Tokens after which a long text goes on as another walk, side by side with the first.
+WALK_TOKENS = 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,14 +80,24 @@ def sequences(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Like bytes of all numbers side by side, since the high ones of sorted numbers repeat."""
-    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    """Like bytes of all numbers side by side, since the high ones mostly repeat."""
+    values = np.ascontiguousarray(values)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
     return pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, n * 8, "zstd"), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+def _unpack(packed: bytes, n: int, kind: type = np.uint64) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * size, "zstd"), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(packed: bytes, n: int) -> np.ndarray:
+    return np.cumsum(_unpack(packed, n), dtype=np.uint64)
 
 
 def _stretches(hashes: np.ndarray, number: int) -> Iterator[tuple[int, slice]]:
@@ -98,180 +108,212 @@ def _stretches(hashes: np.ndarray, number: int) -> Iterator[tuple[int, slice]]:
         yield int(of[start]), slice(start, end)
 
 
-def _merged(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and their counts, from rows of one stretch."""
-    rows = list(zip(*(counts.column(c).to_pylist() for c in ("n", "hashes", "counts"))))
-    if not rows:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = np.concatenate([_unpack(packed, n) for n, packed, _ in rows])
-    added = np.concatenate([_unpack(packed, n) for n, _, packed in rows])
-    order = np.argsort(hashes, kind="stable")
-    hashes = hashes[order]
-    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    return hashes[first], np.add.reduceat(added[order], first)
-
-
-_COUNTS = "size int, stretch int, n int, hashes binary, counts binary"
+def text_blocks(docs: DataFrame, learned: Column, doc_id: str, text: str) -> DataFrame:
+    """Documents packed into blocks of word hashes, each as part of the task that read it."""
+    kind = docs.schema[doc_id].dataType.simpleString()
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
 
-def _count_sequences(docs: DataFrame, text: str, sizes: range, stretches: int) -> DataFrame:
-    """Counts of all word sequences of the given sizes; each task adds up its own first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            rows = []
-            found = sequences(np.concatenate(waiting), sizes.stop - 1)
-            for size, (hashes, inside) in enumerate(found, 1):
-                if size in sizes:
-                    distinct, n = np.unique(hashes[inside], return_counts=True)
-                    rows += [(size, at, part.stop - part.start, _pack(distinct[part]),
-                              _pack(n[part])) for at, part in _stretches(distinct, stretches)]
-            types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        def block() -> pa.RecordBatch:
+            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            lengths, taught = np.array([len(t) for t in texts]), np.array(marks)
+            columns = [[first + number],
+                       pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()),
+                                                pa.concat_arrays(ids)), [marks],
+                       pa.array([lengths], pa.list_(pa.int64())), [int(lengths[taught].sum())],
+                       [len(words)], [_pack_sorted(words)], [_pack(places.astype(np.uint32))]]
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                names=["size", "stretch", "n", "hashes", "counts"])
+                [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
+                names=["block", "ids", "learned", "lengths", "taught", "n", "words", "places"])
 
-        waiting, held, known = [], 0, _WordHashes()
+        known, number, held, texts, marks, ids = _WordHashes(), 0, 0, [], [], []
         for batch in batches:
-            for raw in raw_texts(batch.column(0)):
-                waiting.append(known.of(tokens(raw)))
-                held += len(waiting[-1])
-                if held >= COUNTED_TOKENS:
-                    yield flush()
-                    waiting, held, known = [], 0, _WordHashes()
-        if waiting:
-            yield flush()
+            for at, raw in enumerate(raw_texts(batch.column(1))):
+                texts.append(known.of(tokens(raw)))
+                marks.append(batch.column(2)[at].as_py())
+                ids.append(batch.column(0).slice(at, 1))
+                held += len(raw) + 1
+                if held >= BLOCK_BYTES:
+                    yield block()
+                    known, number, held, texts, marks, ids = _WordHashes(), number + 1, 0, [], [], []
+        if texts:
+            yield block()
 
-    return docs.select(text).mapInArrow(count, _COUNTS)
+    return docs.select(doc_id, text, F.coalesce(learned, F.lit(False))).mapInArrow(
+        pack, f"block bigint, ids array<{kind}>, learned array<boolean>, lengths array<bigint>, "
+              "taught bigint, n bigint, words binary, places binary")
 
 
-@dataclass
-class BackoffModel:
-    """Counts of all sequences of up to ``order`` words.
+def _block_words(row: dict) -> np.ndarray:
+    """The word hashes of all tokens of a block."""
+    return _unpack_sorted(row["words"], row["n"])[
+        _unpack(row["places"], sum(row["lengths"]), np.uint32)]
 
-    ``counts`` has rows ``(size, stretch, n, hashes, counts)``: ``n`` sequences of one
-    size in one of ``stretches`` parts of the hash range. Several rows may count the
-    same sequence. ``prior`` is how many sightings the shorter context's word weighs.
-    """
 
-    train_tokens: int
-    train_words: int
-    counts: DataFrame
-    stretches: int
-    order: int
-    prior: float
+def count_sequences(blocks: DataFrame, order: int, stretches: int) -> DataFrame:
+    """For each block, the training counts of its distinct sequences, in order of their hashes.
 
+    ``distinct`` adds up to the number of sequences of each size that the training texts have.
+    """
 
-def train_backoff_model(docs: DataFrame, text: str = "text", order: int = 3,
-                        prior: float = 16.0) -> BackoffModel:
-    """Count all words and word sequences of the documents, however rare."""
-    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).head()[0]
-    stretches = size // STRETCH_BYTES + 1
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        hashes, counts = _merged(rows)
-        return pa.table({"size": pa.array([1], pa.int32()), "stretch": rows.column("stretch")[:1],
-                         "n": pa.array([len(hashes)], pa.int32()), "hashes": [_pack(hashes)],
-                         "counts": [_pack(counts)], "total": [int(counts.sum())]})
-
-    words = (_count_sequences(docs, text, range(1, 2), stretches).groupBy("stretch")
-             .applyInArrow(add_up, _COUNTS + ", total bigint").checkpoint())
-    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)),
-                                F.coalesce(F.sum("n"), F.lit(0))).head()
-    counts = words.drop("total")
-    if order > 1:
-        counts = counts.union(_count_sequences(docs, text, range(2, order + 1), stretches))
-    return BackoffModel(total, distinct, counts, stretches, order, prior)
-
-
-def token_probabilities(found: list[tuple[np.ndarray, np.ndarray]], uniform: int,
-                        prior: float) -> np.ndarray:
-    """Probability of each token after the words before it.
-
-    ``found`` has, for each size, the count of the sequence ending at each token and
-    whether one text holds it. A single word's count is raised by one.
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                taught, rows = np.repeat(row["learned"], row["lengths"]), []
+                for size, (hashes, inside) in enumerate(sequences(_block_words(row), order), 1):
+                    distinct, places = np.unique(hashes[inside], return_inverse=True)
+                    counts = np.bincount(places[taught[inside]], minlength=len(distinct))
+                    rows += [(row["block"], size, at, part.stop - part.start,
+                              _pack_sorted(distinct[part]), _pack(counts[part].astype(np.uint64)))
+                             for at, part in _stretches(distinct, stretches)]
+                types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                    names=["block", "size", "stretch", "n", "hashes", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sizes = table.column("n").to_pylist()
+        hashes, counts = (np.concatenate([read(p, n) for p, n in zip(table.column(c).to_pylist(), sizes)])
+                          for c, read in (("hashes", _unpack_sorted), ("counts", _unpack)))
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        sums = np.add.reduceat(counts[order], np.flatnonzero(new))
+        counts[order] = sums[np.cumsum(new) - 1]
+        replies = [_pack(part) for part in np.split(counts, np.cumsum(sizes)[:-1])]
+        return (table.select(["block", "size", "stretch", "n"])
+                .append_column("counts", pa.array(replies, pa.binary()))
+                .append_column("distinct", pa.array([int((sums > 0).sum())] + [0] * (len(sizes) - 1))))
+
+    sent = blocks.mapInArrow(
+        send, "block bigint, size int, stretch int, n int, hashes binary, counts binary")
+    return sent.groupBy("size", "stretch").applyInArrow(
+        add_up, "block bigint, size int, stretch int, n int, counts binary, distinct bigint")
+
+
+class Automaton:
+    """The states and arcs that a block's texts can reach.
+
+    ``found`` has for each size of sequence the place among the distinct ones of the sequence
+    ending at each token (-1: none), and their training counts.
     """
-    counts = found[0][0]
-    share = (counts + 1) / uniform
-    for longer, inside in found[1:]:
-        # A context never seen has count 0 and leaves the shorter one's share as it is.
-        context = np.where(inside, _before(counts), 0)
-        counts = np.where(inside, longer, 0)
-        share = (counts + prior * share) / (context + prior)
-    return share
-
-
-def score_documents(docs: DataFrame, model: BackoffModel, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
-    """Token counts and log10 probabilities of each document.
-
-    Returns ``doc_id, n_tokens, n_known, base_score, score``: the base score takes
-    each token by itself, with one added to every count.
+
+    def __init__(self, found: list[tuple[np.ndarray, np.ndarray]], uniform: int, prior: float):
+        self.order, self.words = len(found), found[0][0]
+        self.width = len(found[0][1])
+        self.back, self.fail = [np.zeros(1)], [np.zeros(1, np.int64)]  # state 0 has no context
+        keys, weights, targets = [], [], []
+        n_states, shares, states = 1, None, None
+        for size, (places, counts) in enumerate(found, 1):
+            # Where each distinct sequence ends for the first time.
+            ends = np.zeros(len(counts), np.int64)
+            inside = np.flatnonzero(places >= 0)
+            ends[places[inside[::-1]]] = inside[::-1]
+            seen = np.flatnonzero(counts > 0)
+            if size == 1:
+                shares_now = (counts + 1) / uniform
+                arcs, source = np.arange(len(counts)), np.zeros(len(counts), np.int64)
+            else:
+                shorter, lasting = found[size - 2]
+                context = shorter[ends - 1]
+                shares_now = (counts + prior * shares[shorter[ends]]) / (lasting[context] + prior)
+                arcs, source = seen, states[context[seen]]
+            if size < self.order:
+                states_now = np.zeros(len(counts), np.int64)
+                states_now[seen] = n_states + np.arange(len(seen))
+                n_states += len(seen)
+                self.back.append(np.log10(prior / (counts[seen] + prior)))
+                self.fail.append(np.zeros(len(seen), np.int64) if size == 1
+                                 else states[found[size - 2][0][ends[seen]]])
+                target = states_now[arcs]
+            else:  # the longest context leaves out the first word
+                states_now = None
+                target = (np.zeros(len(arcs), np.int64) if size == 1
+                          else states[found[size - 2][0][ends[arcs]]])
+            keys.append(source * self.width + self.words[ends[arcs]])
+            weights.append(np.log10(shares_now[arcs]))
+            targets.append(target)
+            shares, states = shares_now, states_now
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.weights, self.targets = np.concatenate(weights)[order], np.concatenate(targets)[order]
+        self.back, self.fail = np.concatenate(self.back), np.concatenate(self.fail)
+
+    def walk(self, lengths: np.ndarray) -> np.ndarray:
+        """The weight that each token adds, with all texts walked side by side.
+
+        A long text goes on in further walks. Each starts as many tokens early as a state
+        remembers, so that it has the right state when its own tokens begin.
+        """
+        stops = np.cumsum(lengths)
+        pieces = -(-lengths // WALK_TOKENS)
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        own = (stops - lengths)[text] + nth * WALK_TOKENS
+        start = np.where(nth > 0, own - (self.order - 1), own)
+        length = np.minimum(own + WALK_TOKENS, stops[text]) - start
+        longest = np.argsort(-length, kind="stable")
+        own, start, length = own[longest], start[longest], length[longest]
+        state, out = np.zeros(len(start), np.int64), np.zeros(len(self.words))
+        for step in range(length[0] if len(length) else 0):
+            walking = np.searchsorted(-length, -step)  # those longer than this step
+            place = start[:walking] + step
+            word, at, added = self.words[place], state[:walking].copy(), np.zeros(walking)
+            open_ = np.arange(walking)
+            while len(open_):
+                wanted = at[open_] * self.width + word[open_]
+                arc = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+                found = self.keys[arc] == wanted
+                taken = open_[found]
+                added[taken] += self.weights[arc[found]]
+                state[taken] = self.targets[arc[found]]
+                open_ = open_[~found]
+                added[open_] += self.back[at[open_]]
+                at[open_] = self.fail[at[open_]]
+            counted = place >= own[:walking]
+            out[place[counted]] = added[counted]
+        return out
+
+
+def score_documents(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text",
+                    order: int = 3, prior: float = 16.0) -> DataFrame:
+    """Token counts and log10 probabilities of all documents, learned from the marked ones.
+
+    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: the base score
+    takes each token by itself, with one added to every count. ``prior`` is how many
+    sightings the probability after the next shorter context weighs.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).head()[0]
-    blocks = size // BLOCK_BYTES + 1
-    dealt = docs.select(
-        F.pmod(F.xxhash64(doc_id, text), F.lit(blocks)).alias("block"),
-        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    order, stretches, prior = model.order, model.stretches, model.prior
-    uniform = model.train_tokens + model.train_words + 1
-
-    def hashed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all tokens, and where each text starts."""
-        known = _WordHashes()
-        each = [known.of(tokens(raw)) for raw in raw_texts(table.column("text"))]
-        return np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
-
-    def ask(table: pa.Table) -> pa.Table:
-        block, rows = table.column("block")[0].as_py(), []
-        for size, (hashes, inside) in enumerate(sequences(hashed(table)[0], order), 1):
-            distinct = np.unique(hashes[inside])
-            rows += [(block, size, at, part.stop - part.start, _pack(distinct[part]))
-                     for at, part in _stretches(distinct, stretches)]
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                        names=["block", "size", "stretch", "n", "hashes"])
-
-    def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
-        """The counts of the hashes asked for, in their order; zero for unknown ones."""
-        hashes, counts = _merged(counted) if len(asked) else (None, None)
-        replies = []
-        for n, packed in zip(asked.column("n").to_pylist(), asked.column("hashes").to_pylist()):
-            reply = np.zeros(n, np.uint64)
-            if len(hashes):
-                wanted = _unpack(packed, n)
-                at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-                reply = np.where(hashes[at] == wanted, counts[at], reply)
-            replies.append(_pack(reply))
-        return asked.drop_columns("hashes").append_column("counts", pa.array(replies, pa.binary()))
-
-    answers = (model.counts.groupBy("size", "stretch")
-               .cogroup(dealt.groupBy("block").applyInArrow(
-                   ask, "block bigint, size int, stretch int, n int, hashes binary")
-                   .groupBy("size", "stretch"))
-               .applyInArrow(answer, "block bigint, size int, stretch int, n int, counts binary"))
+    blocks = text_blocks(docs, learned, doc_id, text).checkpoint()
+    counts = count_sequences(blocks, order, size // STRETCH_BYTES + 1).checkpoint()
+    total = blocks.agg(F.coalesce(F.sum("taught"), F.lit(0))).head()[0]
+    distinct = counts.where("size = 1").agg(F.coalesce(F.sum("distinct"), F.lit(0))).head()[0]
+    uniform = total + distinct + 1
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        words, starts = hashed(left)
+        row = left.to_pylist()[0]
+        lengths = np.array(row["lengths"])
         replies: dict[int, list] = {size: [] for size in range(1, order + 1)}
-        for row in right.sort_by("stretch").to_pylist():
-            replies[row["size"]].append(_unpack(row["counts"], row["n"]))
+        for reply in right.sort_by("stretch").to_pylist():
+            replies[reply["size"]].append(_unpack(reply["counts"], reply["n"]))
         found = []
-        for size, (hashes, inside) in enumerate(sequences(words, order), 1):
-            counts = np.zeros(len(words))
-            if replies[size]:
-                place = np.unique(hashes[inside], return_inverse=True)[1]
-                counts[inside] = np.concatenate(replies[size])[place]
-            found.append((counts, inside))
-        known = found[0][0]
+        for size, (hashes, inside) in enumerate(sequences(_block_words(row), order), 1):
+            places = np.full(len(hashes), -1)
+            places[inside] = np.unique(hashes[inside], return_inverse=True)[1]
+            found.append((places, np.concatenate([np.zeros(0), *replies[size]])))
+        known = found[0][1][found[0][0]]
+        starts = np.cumsum(lengths) - lengths
         add_up = lambda values: np.add.reduceat(values, starts)
         return pa.table({
-            "doc_id": left.column("doc_id"),
-            "n_tokens": np.diff(starts, append=len(words)).astype(np.int64),
+            "doc_id": left.column("ids").combine_chunks().flatten(), "n_tokens": lengths,
             "n_known": add_up((known > 0).astype(np.int64)),
+            "train_tokens": np.full(len(lengths), total),
             "base_score": add_up(np.log10((known + 1) / uniform)),
-            "score": add_up(np.log10(token_probabilities(found, uniform, prior)))})
+            "score": add_up(Automaton(found, uniform, prior).walk(lengths))})
 
-    kind = dict(dealt.dtypes)["doc_id"]
-    return (dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"))
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, "
+               "base_score double, score double")

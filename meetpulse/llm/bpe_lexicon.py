@@ -233,7 +233,7 @@ def compile_lexicon(units: list[str], vocabulary: str) -> bytes:
 class Encoder:
     """Encodes texts by the lexicon, and by merging what the lexicon lacks."""
 
-    def __init__(self, lexicon: bytes, vocabulary: str, max_known: int = 400_000):
+    def __init__(self, lexicon: bytes, vocabulary: str, max_known: int = 200_000):
         self.lexicon = Transducer.mapped(lexicon)
         self.model = merges(vocabulary)
         self.max_known = max_known
@@ -279,6 +279,20 @@ def _encoder(lexicon: bytes, vocabulary: str) -> Encoder:
     return _ENCODERS[key]
 
 
+def _encoded(encoder: Encoder, column: pa.Array) -> pa.ListArray:
+    found = [encoder.encode(value) for value in texts(column)]
+    stops = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    flat = np.concatenate(found) if found else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(stops), pa.array(flat, pa.int32()))
+
+
+def _decoded(of: dict[int, bytes], column: pa.ListArray) -> pa.StringArray:
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    stops = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return pa.array([b"".join(map(of.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace")
+                     for a, b in zip([0, *stops[:-1]], stops)], pa.string())
+
+
 def bpe_encode(text: str | Column, lexicon: bytes, vocabulary: str) -> Column:
     """The token ids of each text, as an array column."""
 
@@ -286,10 +300,7 @@ def bpe_encode(text: str | Column, lexicon: bytes, vocabulary: str) -> Column:
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(lexicon, vocabulary)
         for column in columns:
-            found = [encoder.encode(value) for value in texts(column)]
-            stops = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            flat = np.concatenate(found) if found else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(stops), pa.array(flat, pa.int32()))
+            yield _encoded(encoder, column)
 
     return encode(text)
 
@@ -301,10 +312,20 @@ def bpe_decode(ids: str | Column, vocabulary: str) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of = merges(vocabulary).bytes
         for column in columns:
-            flat = column.flatten().to_numpy(zero_copy_only=False)
-            stops = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            yield pa.array([
-                b"".join(map(of.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace")
-                for a, b in zip([0, *stops[:-1]], stops)], pa.string())
+            yield _decoded(of, column)
 
     return decode(ids)
+
+
+def bpe_round_trip(text: str | Column, lexicon: bytes, vocabulary: str) -> Column:
+    """``ids`` of each text and the text ``decoded`` from them, by one worker for both."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def encode_and_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(lexicon, vocabulary)
+        for column in columns:
+            ids = _encoded(encoder, column)
+            yield pa.StructArray.from_arrays([ids, _decoded(encoder.model.bytes, ids)],
+                                             names=["ids", "decoded"])
+
+    return encode_and_decode(text)

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meetpulse.llm.backoff_lm import score_documents, train_backoff_model
-from meetpulse.llm.bpe_lexicon import bpe_decode, bpe_encode, compile_lexicon, frequent_units
+from meetpulse.llm.backoff_lm import score_documents
+from meetpulse.llm.bpe_lexicon import bpe_round_trip, compile_lexicon, frequent_units
 from meetpulse.llm.common import held_out, read_table
 from meetpulse.llm.divergence_rules import divergence_rules, language_references
 from meetpulse.llm.language_id import identify_language, train_language_model
@@ -81,10 +81,10 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learned outside the held-out fold."""
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, tables_dir, "documents")
-    model = train_backoff_model(docs.where(~held_out("doc_id", 7)))
-    return score_documents(docs, model).select(
-        "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+    held = held_out("doc_id", 7)
+    return score_documents(docs, ~held).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str,
@@ -94,11 +94,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str,
     vocabulary = vocabulary or tokenizer_path()
     docs = read_table(spark, tables_dir, "documents")
     lexicon = compile_lexicon(frequent_units(docs), vocabulary)
-    encoded = docs.select("doc_id", bpe_encode("text", lexicon, vocabulary).alias("ids"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          F.sha2(listed, 256).alias("ids_sha256"),
-                          F.sha2(bpe_decode("ids", vocabulary), 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", bpe_round_trip("text", lexicon, vocabulary).alias("coded"))
+    listed = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

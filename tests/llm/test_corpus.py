@@ -20,72 +20,52 @@ def checkpoints(spark):
     ensure_checkpoint_dir(spark)
 
 
-def counted_sequences(model):
-    """All counts of a model by size and hash."""
-    found = Counter()
-    for r in model.counts.collect():
-        found.update({(r["size"], h): n for h, n in zip(
-            backoff_lm._unpack(r["hashes"], r["n"]).tolist(),
-            backoff_lm._unpack(r["counts"], r["n"]).tolist())})
-    return found
-
-
-def hashed_sequences(words, order=3):
-    """``(size, hash)`` of the sequences that end at each token; None where a text starts."""
-    hashes = backoff_lm._WordHashes().of(words)
-    return [[(size, h) if i else None for h, i in zip(found.tolist(), inside.tolist())]
-            for size, (found, inside) in enumerate(backoff_lm.sequences(hashes, order), 1)]
-
-
-def test_model_is_a_probability_and_base_is_exact(prose_docs, odd):
-    train = prose_docs.where("doc_id % 2 = 0")
-    model = backoff_lm.train_backoff_model(train)
-    texts = [backoff_lm.tokens(r.text.encode()) for r in train.collect()]
-    known = Counter(t for words in texts for t in words)
-    assert (model.train_tokens, model.train_words) == (known.total(), len(known))
-    counts = counted_sequences(model)
-    uniform = model.train_tokens + model.train_words + 1
-
-    def score(words):
-        found = [(np.array([counts[s] if s else 0 for s in row]), np.array([bool(s) for s in row]))
-                 for row in hashed_sequences(words)]
-        return np.log10(backoff_lm.token_probabilities(found, uniform, model.prior)).sum()
-
-    # After any context, the known words and one unknown word make up everything.
-    for context in ([], [b"the"], [b"the", b"of"], [b"unseen"], [b"unseen", b"the"]):
-        before = score(context) if context else 0
-        total = sum(10 ** (score([*context, w]) - before) for w in [*known, b"?unseen?"])
-        assert total == pytest.approx(1)
-    rows = backoff_lm.score_documents(odd, model).collect()
-    assert len(rows) == odd.count()
-    texts = {r.doc_id: r.text for r in odd.where("doc_id > 3").collect()}
-    for r in rows:
-        if r.doc_id in texts:
-            words = backoff_lm.tokens((texts[r.doc_id] or "").encode())
-            assert r.n_tokens == len(words) and r.n_known == sum(w in known for w in words)
-            assert r.base_score == pytest.approx(
-                sum(math.log10((known.get(w, 0) + 1) / uniform) for w in words))
-            assert r.score == pytest.approx(score(words))
-
-
-def test_model_counts_every_sequence_however_rare(spark, monkeypatch):
-    monkeypatch.setattr(backoff_lm, "STRETCH_BYTES", 1 << 16)
-    # Among many common words, one pair that stands in the corpus only twice.
-    texts = [prose(7, ENGLISH, 90_000), "rare pair", "a Rare pair"]
-    docs = spark.createDataFrame([document(i, t) for i, t in enumerate(texts)], SCHEMA)
-    model = backoff_lm.train_backoff_model(docs)
-    expected = Counter(s for t in texts for row in hashed_sequences(backoff_lm.tokens(t.encode()))
-                       for s in row if s)
-    assert model.stretches > 1 and counted_sequences(model) == expected
-    asked = spark.createDataFrame([document(1, "rare pair"), document(2, "pair rare")], SCHEMA)
-    score = {r.doc_id: r.score for r in backoff_lm.score_documents(asked, model).collect()}
-    assert score[1] > score[2] + 2
-
-
-def test_model_of_an_empty_table(empty, odd):
-    model = backoff_lm.train_backoff_model(empty)
-    assert {r.base_score for r in backoff_lm.score_documents(odd, model).collect()} == {0.0}
-    assert backoff_lm.score_documents(empty, model).count() == 0
+def brute_force_scores(train, texts, order=3, prior=16.0):
+    """``n_tokens, n_known, train_tokens, base_score, score`` by counting plain word tuples."""
+    split = lambda text: "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").translate(
+        dict.fromkeys(b"\t\n\x0b\x0c\r", " ")).split(" ")
+    words_of = lambda text: [w for w in split(text) if w] + [None]
+    counts = Counter(tuple(words[i:i + size]) for words in map(words_of, train)
+                     for size in range(1, order + 1) for i in range(len(words) - size + 1))
+    total = sum(n for s, n in counts.items() if len(s) == 1)
+    uniform = total + sum(len(s) == 1 for s in counts) + 1
+
+    def probability(context, word):
+        if not context:
+            return (counts[word,] + 1) / uniform
+        return ((counts[*context, word] + prior * probability(context[1:], word))
+                / (counts[context] + prior))
+
+    for text in texts:
+        words = words_of(text)
+        yield (len(words), sum(counts[w,] > 0 for w in words), total,
+               sum(math.log10((counts[w,] + 1) / uniform) for w in words),
+               sum(math.log10(probability(tuple(words[max(0, i - order + 1):i]), w))
+                   for i, w in enumerate(words)))
+
+
+@pytest.mark.parametrize("order,block,stretch,walk", [
+    (3, 1 << 24, 1 << 24, 512), (3, 5_000, 3_000, 7), (1, 5_000, 9_000, 5), (4, 1 << 20, 9_000, 3)])
+def test_scores_match_a_plain_model(odd, prose_docs, monkeypatch, order, block, stretch, walk):
+    for name, value in [("BLOCK_BYTES", block), ("STRETCH_BYTES", stretch), ("WALK_TOKENS", walk)]:
+        monkeypatch.setattr(backoff_lm, name, value)
+    docs = odd.union(prose_docs.where("doc_id > 20 and doc_id < 90"))
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    scores = brute_force_scores([t for i, t in rows if i is not None and i % 3], [t for _, t in rows],
+                                order)
+    by_row = lambda row: (row[0] is None, row[0], row[1:])
+    expected = sorted(((i, *s) for (i, _), s in zip(rows, scores)), key=by_row)
+    found = sorted(map(tuple, backoff_lm.score_documents(
+        docs, F.col("doc_id") % 3 != 0, order=order).collect()), key=by_row)
+    assert [r[:4] for r in found] == [r[:4] for r in expected]
+    for mine, plain in zip(found, expected):
+        assert mine[4:] == pytest.approx(plain[4:])
+
+
+def test_model_that_learned_nothing(empty, odd):
+    rows = backoff_lm.score_documents(odd, F.lit(None).cast("boolean")).collect()
+    assert {(r.n_known, r.train_tokens, r.base_score, r.score) for r in rows} == {(0, 0, 0.0, 0.0)}
+    assert backoff_lm.score_documents(empty, F.lit(True)).count() == 0
 
 
 def roots_of(size, linked):
