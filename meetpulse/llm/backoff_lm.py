@@ -9,7 +9,8 @@ for it, if need be after some failure arcs, adds up their weights, and leaves th
 Neither words nor sequences have a bound, and none are left out. Texts stay in blocks as they
 were read. Each block sends its distinct sequences once, with their counts, to where all
 blocks' counts are added up, gets the sums back, and builds the part of the automaton that
-its texts can reach. Sequences go by a 64-bit hash, and a row has a sorted stretch of them.
+its texts can reach. Words go by a 64-bit hash, and longer sequences by one with so many bits
+that fewer than one in a million match another by chance. A row has a sorted stretch of them.
 
 A null or empty text is a single end token. Repeated rows are scored one by one, columns not
 named are ignored, and an empty table gives no rows.
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meetpulse.llm.common import raw_texts
+from meetpulse.llm.common import give_back_memory, raw_texts
 
 #: Stands for the end of a text; no word is empty.
 END = b""
@@ -68,15 +69,19 @@ def _before(values: np.ndarray) -> np.ndarray:
     return moved
 
 
-def sequences(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size: the hash of the sequence ending at each token, and if one text holds it."""
+def sequences(words: np.ndarray, order: int,
+              bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size: the hash of the sequence ending at each token, and if one text holds it.
+
+    Hashes of words have 64 bits, those of longer sequences only the given number.
+    """
     hashes, inside = words, np.ones(len(words), bool)
     follows = _before(words != _END_HASH)
     yield hashes, inside
     for _ in range(1, order):
         hashes = _before(hashes) * _STEP + words
         inside = _before(inside) & follows
-        yield hashes, inside
+        yield hashes >> np.uint64(64 - bits), inside
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -100,9 +105,9 @@ def _unpack_sorted(packed: bytes, n: int) -> np.ndarray:
     return np.cumsum(_unpack(packed, n), dtype=np.uint64)
 
 
-def _stretches(hashes: np.ndarray, number: int) -> Iterator[tuple[int, slice]]:
+def _stretches(hashes: np.ndarray, bits: int, number: int) -> Iterator[tuple[int, slice]]:
     """Where each of ``number`` equal stretches of the hash range lies in sorted hashes."""
-    of = ((hashes >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)
+    of = ((hashes >> np.uint64(bits - 32)) * np.uint64(number)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(of, prepend=np.uint64(number)))
     for start, end in zip(starts, [*starts[1:], len(of)]):
         yield int(of[start]), slice(start, end)
@@ -116,13 +121,16 @@ def text_blocks(docs: DataFrame, learned: Column, doc_id: str, text: str) -> Dat
         first = TaskContext.get().partitionId() << 32
 
         def block() -> pa.RecordBatch:
-            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            words, places, counts = np.unique(np.concatenate(texts), return_inverse=True,
+                                              return_counts=True)
+            order = np.argsort(-counts, kind="stable")  # small numbers for frequent words
+            places = np.argsort(order)[places]
             lengths, taught = np.array([len(t) for t in texts]), np.array(marks)
             columns = [[first + number],
                        pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()),
                                                 pa.concat_arrays(ids)), [marks],
                        pa.array([lengths], pa.list_(pa.int64())), [int(lengths[taught].sum())],
-                       [len(words)], [_pack_sorted(words)], [_pack(places.astype(np.uint32))]]
+                       [len(words)], [_pack(words[order])], [_pack(places.astype(np.uint32))]]
             return pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
                 names=["block", "ids", "learned", "lengths", "taught", "n", "words", "places"])
@@ -139,6 +147,7 @@ def text_blocks(docs: DataFrame, learned: Column, doc_id: str, text: str) -> Dat
                     known, number, held, texts, marks, ids = _WordHashes(), number + 1, 0, [], [], []
         if texts:
             yield block()
+        give_back_memory()
 
     return docs.select(doc_id, text, F.coalesce(learned, F.lit(False))).mapInArrow(
         pack, f"block bigint, ids array<{kind}>, learned array<boolean>, lengths array<bigint>, "
@@ -147,11 +156,11 @@ def text_blocks(docs: DataFrame, learned: Column, doc_id: str, text: str) -> Dat
 
 def _block_words(row: dict) -> np.ndarray:
     """The word hashes of all tokens of a block."""
-    return _unpack_sorted(row["words"], row["n"])[
+    return _unpack(row["words"], row["n"])[
         _unpack(row["places"], sum(row["lengths"]), np.uint32)]
 
 
-def count_sequences(blocks: DataFrame, order: int, stretches: int) -> DataFrame:
+def count_sequences(blocks: DataFrame, order: int, bits: int, stretches: int) -> DataFrame:
     """For each block, the training counts of its distinct sequences, in order of their hashes.
 
     ``distinct`` adds up to the number of sequences of each size that the training texts have.
@@ -161,16 +170,17 @@ def count_sequences(blocks: DataFrame, order: int, stretches: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 taught, rows = np.repeat(row["learned"], row["lengths"]), []
-                for size, (hashes, inside) in enumerate(sequences(_block_words(row), order), 1):
+                for size, (hashes, inside) in enumerate(sequences(_block_words(row), order, bits), 1):
                     distinct, places = np.unique(hashes[inside], return_inverse=True)
                     counts = np.bincount(places[taught[inside]], minlength=len(distinct))
                     rows += [(row["block"], size, at, part.stop - part.start,
                               _pack_sorted(distinct[part]), _pack(counts[part].astype(np.uint64)))
-                             for at, part in _stretches(distinct, stretches)]
+                             for at, part in _stretches(distinct, bits if size > 1 else 64, stretches)]
                 types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), types)],
                     names=["block", "size", "stretch", "n", "hashes", "counts"])
+        give_back_memory()
 
     def add_up(table: pa.Table) -> pa.Table:
         sizes = table.column("n").to_pylist()
@@ -287,7 +297,8 @@ def score_documents(docs: DataFrame, learned: Column, doc_id: str = "doc_id", te
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).head()[0]
     blocks = text_blocks(docs, learned, doc_id, text).checkpoint()
-    counts = count_sequences(blocks, order, size // STRETCH_BYTES + 1).checkpoint()
+    bits = min(64, max(32, size.bit_length() + 20))
+    counts = count_sequences(blocks, order, bits, size // STRETCH_BYTES + 1).checkpoint()
     total = blocks.agg(F.coalesce(F.sum("taught"), F.lit(0))).head()[0]
     distinct = counts.where("size = 1").agg(F.coalesce(F.sum("distinct"), F.lit(0))).head()[0]
     uniform = total + distinct + 1
@@ -299,7 +310,7 @@ def score_documents(docs: DataFrame, learned: Column, doc_id: str = "doc_id", te
         for reply in right.sort_by("stretch").to_pylist():
             replies[reply["size"]].append(_unpack(reply["counts"], reply["n"]))
         found = []
-        for size, (hashes, inside) in enumerate(sequences(_block_words(row), order), 1):
+        for size, (hashes, inside) in enumerate(sequences(_block_words(row), order, bits), 1):
             places = np.full(len(hashes), -1)
             places[inside] = np.unique(hashes[inside], return_inverse=True)[1]
             found.append((places, np.concatenate([np.zeros(0), *replies[size]])))

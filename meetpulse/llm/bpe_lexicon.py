@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meetpulse.llm.common import texts
+from meetpulse.llm.common import give_back_memory, texts
 from meetpulse.llm.encoding import byte_values, pieces
 
 #: How byte-level tokenizers of this family split a text into units to merge.
@@ -216,6 +216,8 @@ def frequent_units(docs: DataFrame, text: str = "text", min_share: float = 2 **
                     yield frequent(whole)
                     whole.clear()
         yield frequent(whole)
+        whole.clear()
+        give_back_memory()
 
     counted = (docs.select(text).mapInArrow(count, "unit string, n bigint")
                .groupBy("unit").agg(F.sum("n").alias("n")).checkpoint())
@@ -327,5 +329,7 @@ def bpe_round_trip(text: str | Column, lexicon: bytes, vocabulary: str) -> Colum
             ids = _encoded(encoder, column)
             yield pa.StructArray.from_arrays([ids, _decoded(encoder.model.bytes, ids)],
                                              names=["ids", "decoded"])
+            del column, ids
+            give_back_memory()
 
     return encode_and_decode(text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -58,3 +59,13 @@ def texts(column: pa.Array) -> Iterator[str]:
     """Each text, one at a time; a null text is empty."""
     for value in column:
         yield value.as_py() or ""
+
+
+def give_back_memory() -> None:
+    """Return to the system what a worker has freed.
+
+    Workers live on between stages beside the JVM, so what idle ones still hold adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # GNU systems
+        trim(0)

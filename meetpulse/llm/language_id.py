@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meetpulse.llm.common import texts
+from meetpulse.llm.common import give_back_memory, texts
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -112,6 +112,7 @@ def _document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(held, -1)), pa.array(np.append(found[held], total))],
             names=["bucket", "n"])
+        give_back_memory()
 
     rows = (docs.select(text).mapInArrow(count, "bucket bigint, n bigint")
             .groupBy("bucket").agg(F.sum("n").alias("n")).collect())  # at most BUCKETS + 1 rows
@@ -209,6 +210,7 @@ def identify_language(text: str | Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(column: pa.Array) -> pa.Array:
         found = [model.predict(value) for value in texts(column)]
+        give_back_memory()
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()),
              pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meetpulse.llm.common import raw_texts
+from meetpulse.llm.common import give_back_memory, raw_texts
 from meetpulse.llm.components import connected_components
 
 SEED = 42
@@ -64,6 +64,7 @@ def simhash(text: str | Column, shingle: int = 3) -> Column:
     @F.arrow_udf("bigint")
     def fingerprint(column: pa.Array) -> pa.Array:
         found = np.array([fingerprint_of(raw, shingle) for raw in raw_texts(column)], np.uint64)
+        give_back_memory()
         return pa.array(found.view(np.int64))
 
     return fingerprint(text)
