@@ -35,6 +35,8 @@ END = b""
 BLOCK_BYTES = 16 << 20
 #: Text bytes whose sequences of one size share a stretch of hashes.
 STRETCH_BYTES = 16 << 20
+#: Tokens, in whole texts, that share one automaton.
+PART_TOKENS = 1 << 19
 #: Tokens after which a long text goes on as another walk, side by side with the first.
 WALK_TOKENS = 512
 
@@ -203,53 +205,58 @@ def count_sequences(blocks: DataFrame, order: int, bits: int, stretches: int) ->
 
 
 class Automaton:
-    """The states and arcs that a block's texts can reach.
+    """The states and arcs that some texts can reach.
 
-    ``found`` has for each size of sequence the place among the distinct ones of the sequence
-    ending at each token (-1: none), and their training counts.
+    ``found`` yields for each size of sequence the place among the distinct ones of the
+    sequence ending at each token (-1: none), and their training counts. Only those of the next
+    smaller size are held.
     """
 
-    def __init__(self, found: list[tuple[np.ndarray, np.ndarray]], uniform: int, prior: float):
-        self.order, self.words = len(found), found[0][0]
-        self.width = len(found[0][1])
-        self.back, self.fail = [np.zeros(1)], [np.zeros(1, np.int64)]  # state 0 has no context
-        keys, weights, targets = [], [], []
-        n_states, shares, states = 1, None, None
+    def __init__(self, found: Iterator[tuple[np.ndarray, np.ndarray]], order: int, uniform: int,
+                 prior: float):
+        self.order = order
+        back, fail = [np.zeros(1)], [np.zeros(1, np.int32)]  # state 0 has no context
+        keys, weights, targets, n_states = [], [], [], 1
+        shorter = lasting = shares = states = None
         for size, (places, counts) in enumerate(found, 1):
             # Where each distinct sequence ends for the first time.
-            ends = np.zeros(len(counts), np.int64)
-            inside = np.flatnonzero(places >= 0)
-            ends[places[inside[::-1]]] = inside[::-1]
-            seen = np.flatnonzero(counts > 0)
+            ends = np.zeros(len(counts), np.int32)
+            inside = np.flatnonzero(places >= 0)[::-1]
+            ends[places[inside]] = inside
+            del inside
             if size == 1:
+                self.words, width = places, len(counts)
                 shares_now = (counts + 1) / uniform
-                arcs, source = np.arange(len(counts)), np.zeros(len(counts), np.int64)
+                arcs, source = np.arange(width), np.zeros(width, np.int64)
             else:
-                shorter, lasting = found[size - 2]
                 context = shorter[ends - 1]
-                shares_now = (counts + prior * shares[shorter[ends]]) / (lasting[context] + prior)
-                arcs, source = seen, states[context[seen]]
-            if size < self.order:
-                states_now = np.zeros(len(counts), np.int64)
-                states_now[seen] = n_states + np.arange(len(seen))
-                n_states += len(seen)
-                self.back.append(np.log10(prior / (counts[seen] + prior)))
-                self.fail.append(np.zeros(len(seen), np.int64) if size == 1
-                                 else states[found[size - 2][0][ends[seen]]])
-                target = states_now[arcs]
-            else:  # the longest context leaves out the first word
-                states_now = None
-                target = (np.zeros(len(arcs), np.int64) if size == 1
-                          else states[found[size - 2][0][ends[arcs]]])
-            keys.append(source * self.width + self.words[ends[arcs]])
-            weights.append(np.log10(shares_now[arcs]))
-            targets.append(target)
-            shares, states = shares_now, states_now
-        keys = np.concatenate(keys)
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.weights, self.targets = np.concatenate(weights)[order], np.concatenate(targets)[order]
-        self.back, self.fail = np.concatenate(self.back), np.concatenate(self.fail)
+                shares_now = counts + prior * shares[shorter[ends]]
+                shares_now /= lasting[context] + prior
+                arcs = np.flatnonzero(counts > 0)
+                source = states[context[arcs]].astype(np.int64)
+                del context
+            ending = ends[arcs]
+            suffix = np.zeros(len(arcs), np.int32) if size == 1 else states[shorter[ending]]
+            if size < order:
+                seen = counts[arcs] > 0
+                states = np.zeros(len(counts), np.int32)
+                states[arcs[seen]] = n_states + np.arange(seen.sum())
+                n_states += int(seen.sum())
+                back.append(np.log10(prior / (counts[arcs[seen]] + prior)))
+                fail.append(suffix[seen])
+                suffix = states[arcs]  # the longest context leaves out no word yet
+            # States of longer contexts have greater numbers, so the parts follow in order.
+            source = source * width + self.words[ending]
+            by_key = np.argsort(source)
+            keys.append(source[by_key])
+            weights.append(np.log10(shares_now[arcs[by_key]]))
+            targets.append(suffix[by_key])
+            shorter, lasting, shares = places, counts, shares_now
+            del places, counts, shares_now, source, by_key, arcs, ending, suffix, ends
+        del shorter, lasting, shares, states
+        self.width, self.back, self.fail = width, np.concatenate(back), np.concatenate(fail)
+        self.keys, self.weights = np.concatenate(keys), np.concatenate(weights)
+        self.targets = np.concatenate(targets)
 
     def walk(self, lengths: np.ndarray) -> np.ndarray:
         """The weight that each token adds, with all texts walked side by side.
@@ -287,6 +294,25 @@ class Automaton:
         return out
 
 
+def token_weights(found: list[tuple[np.ndarray, np.ndarray]], lengths: np.ndarray, uniform: int,
+                  prior: float) -> np.ndarray:
+    """The log10 probability of each token of a block, a part of its texts at a time."""
+    stops = np.cumsum(lengths)
+    weights, cuts = [], np.flatnonzero(np.diff((stops - 1) // PART_TOKENS)) + 1
+    for part in np.split(np.arange(len(lengths)), cuts):
+        tokens_of = slice(stops[part[0]] - lengths[part[0]], stops[part[-1]])
+
+        def of_part() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for places, counts in found:
+                own = places[tokens_of].copy()
+                held = own >= 0
+                distinct, own[held] = np.unique(own[held], return_inverse=True)
+                yield own, counts[distinct]
+
+        weights.append(Automaton(of_part(), len(found), uniform, prior).walk(lengths[part]))
+    return np.concatenate(weights)
+
+
 def score_documents(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text",
                     order: int = 3, prior: float = 16.0) -> DataFrame:
     """Token counts and log10 probabilities of all documents, learned from the marked ones.
@@ -309,20 +335,25 @@ def score_documents(docs: DataFrame, learned: Column, doc_id: str = "doc_id", te
         replies: dict[int, list] = {size: [] for size in range(1, order + 1)}
         for reply in right.sort_by("stretch").to_pylist():
             replies[reply["size"]].append(_unpack(reply["counts"], reply["n"]))
-        found = []
-        for size, (hashes, inside) in enumerate(sequences(_block_words(row), order, bits), 1):
-            places = np.full(len(hashes), -1)
-            places[inside] = np.unique(hashes[inside], return_inverse=True)[1]
-            found.append((places, np.concatenate([np.zeros(0), *replies[size]])))
-        known = found[0][1][found[0][0]]
+
+        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for size, (hashes, inside) in enumerate(sequences(_block_words(row), order, bits), 1):
+                places = np.full(len(hashes), -1, np.int32)
+                places[inside] = np.unique(hashes[inside], return_inverse=True)[1]
+                yield places, np.concatenate([np.zeros(0), *replies.pop(size)])
+
+        whole = list(found())
+        known = whole[0][1][whole[0][0]]
         starts = np.cumsum(lengths) - lengths
         add_up = lambda values: np.add.reduceat(values, starts)
-        return pa.table({
+        result = pa.table({
             "doc_id": left.column("ids").combine_chunks().flatten(), "n_tokens": lengths,
             "n_known": add_up((known > 0).astype(np.int64)),
             "train_tokens": np.full(len(lengths), total),
             "base_score": add_up(np.log10((known + 1) / uniform)),
-            "score": add_up(Automaton(found, uniform, prior).walk(lengths))})
+            "score": add_up(token_weights(whole, lengths, uniform, prior))})
+        give_back_memory()
+        return result
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(

@@ -47,7 +47,8 @@ def brute_force_scores(train, texts, order=3, prior=16.0):
 @pytest.mark.parametrize("order,block,stretch,walk", [
     (3, 1 << 24, 1 << 24, 512), (3, 5_000, 3_000, 7), (1, 5_000, 9_000, 5), (4, 1 << 20, 9_000, 3)])
 def test_scores_match_a_plain_model(odd, prose_docs, monkeypatch, order, block, stretch, walk):
-    for name, value in [("BLOCK_BYTES", block), ("STRETCH_BYTES", stretch), ("WALK_TOKENS", walk)]:
+    for name, value in [("BLOCK_BYTES", block), ("STRETCH_BYTES", stretch), ("WALK_TOKENS", walk),
+                        ("PART_TOKENS", 100 * walk)]:
         monkeypatch.setattr(backoff_lm, name, value)
     docs = odd.union(prose_docs.where("doc_id > 20 and doc_id < 90"))
     rows = [(r.doc_id, r.text) for r in docs.collect()]
