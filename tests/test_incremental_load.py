@@ -1,6 +1,5 @@
 """The incremental load: arrival bounds, late rows, and stops at any point."""
 
-import datetime as dt
 from collections import Counter
 
 import pytest

@@ -8,7 +8,6 @@ import pytest
 
 from meetpulse.operators.served import last_run_before
 from meetpulse.plans import hourly, views
-from meetpulse.streaming.view_store import ViewStore
 from tests.compare import assert_same_rows, duck
 from tests.conftest import tables
 
