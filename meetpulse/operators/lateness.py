@@ -43,15 +43,38 @@ def batch_watermarks(timed: DataFrame, messages: DataFrame,
             .drop("_max"))
 
 
-def late_records(timed: DataFrame, marks: DataFrame) -> DataFrame:
-    """Records with an event time, flagged ``dropped`` when their window had closed."""
+def late_records(timed: DataFrame, marks: DataFrame, *keep: str) -> DataFrame:
+    """Records with an event time, flagged ``dropped`` when their window had closed.
+
+    ``keep`` names further columns of the records to return.
+    """
     w = F.window("event_time", WINDOW)
     return (timed.where(F.col("event_time").isNotNull())
-            .select("msg_id", "event_time", w.alias("w"), "batch_hour")
+            .select("msg_id", "event_time", w.alias("w"), "batch_hour", *keep)
             .join(broadcast_if_small(marks), "batch_hour")
             .withColumn("dropped", F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False)))
             .select("msg_id", "event_time", F.col("w.start").alias("window_start"),
-                    "batch_hour", "watermark", "dropped"))
+                    "batch_hour", "watermark", "dropped", *keep))
+
+
+def named_entries(records: DataFrame, *keep: str) -> DataFrame:
+    """``field, key, item`` of each view entry that a record names, beside ``keep`` columns."""
+    entry = lambda field, key, item: F.struct(
+        F.lit(field).alias("field"), F.col(key).cast("string").alias("key"),
+        F.col(item).cast("string").alias("item"))
+    return records.select(*keep, F.inline(F.array(
+        entry("cities", "group_country", "group_city"), entry("group_ids", "group_city", "group_id"),
+        entry("group_names", "group_city", "group_name"),
+        entry("group_events", "group_id", "event_id")))).where("key is not null and item is not null")
+
+
+def first_named(entries: DataFrame) -> DataFrame:
+    """The first batches in which a kept and in which a dropped record names each entry.
+
+    The fold of two results is the result of all their rows, so it also merges stored ones.
+    """
+    return entries.groupBy("field", "key", "item").agg(
+        F.min("kept_hour").alias("kept_hour"), F.min("dropped_hour").alias("dropped_hour"))
 
 
 def dropped_per_batch(timed: DataFrame, marks: DataFrame) -> DataFrame:

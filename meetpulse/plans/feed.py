@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meetpulse.functions.time import calendar_parts, tumbling_window
 from meetpulse.operators import approx, decode, lateness, quarantine
 from meetpulse.operators.decode import RECORD_COLUMNS
-from meetpulse.plans.common import messages, records, table
+from meetpulse.plans.common import latest_states, messages, records
 from meetpulse.session import ensure_checkpoint_dir, ensure_utc, new_work_dir
 from meetpulse.sources.messages import as_text, stream_messages
 from meetpulse.sources.paths import table_path
@@ -151,24 +151,12 @@ def latest_rsvp_response(spark: SparkSession, tables_dir: str,
 
 
 def event_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many people to expect at each event, by the latest answer of every RSVP.
-
-    Archive and feed count together. The greatest ``mtime`` wins; on a tie the feed
-    does, and within the feed the message landed last.
-    """
-    def answers(rows: DataFrame, from_feed: bool, msg_id: Column, event_id: str) -> DataFrame:
-        latest = F.struct("mtime", F.lit(from_feed).alias("from_feed"), msg_id.alias("msg_id"),
-                          F.col(event_id).alias("event_id"), "response", "guests")
-        return (rows.where(F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull())
-                .select("rsvp_id", latest.alias("latest")))
-
-    archive = answers(table(spark, tables_dir, "rsvps"), False, F.lit(None).cast("bigint"),
-                      "event.event_id")
-    feed = answers(records(spark, tables_dir), True, F.col("msg_id"), "event_id")
-    latest = archive.unionByName(feed).groupBy("rsvp_id").agg(F.max("latest").alias("latest"))
+    """How many people to expect at each event, by the latest answer of every RSVP."""
+    latest = latest_states(spark, tables_dir, event_id="event.event_id", response="response",
+                           guests="guests")
     going = F.count_if(F.col("response") == "yes")
     guests = F.coalesce(F.sum(F.when(F.col("response") == "yes", F.col("guests"))), F.lit(0))
-    return (latest.select("latest.*").where(F.col("event_id").isNotNull()).groupBy("event_id")
+    return (latest.where(F.col("event_id").isNotNull()).groupBy("event_id")
             .agg(going.alias("going"), F.count_if(F.col("response") == "no").alias("declined"),
                  guests.alias("guests"), (going + guests).alias("headcount")))
 
