@@ -56,10 +56,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, be it with other values."""
+    """Drop documents that hold a benchmark item, be it with other values.
+
+    Items of one or two words are ordinary phrases and don't count here.
+    """
     ensure_checkpoint_dir(spark)
     leaks = template_leaks(docs.select(_row_key().alias("row_key"), "text"),
-                           read_table(spark, tables_dir, "benchmark"), doc_id="row_key")
+                           read_table(spark, tables_dir, "benchmark"), doc_id="row_key", min_words=3)
     found = leaks.select(F.col("doc_id").alias("row_key")).distinct().checkpoint()
     rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
     return rows.join(broadcast_if_small(found), "row_key", "left_anti").select("row.*")

@@ -1,31 +1,24 @@
 """Quality rules: how far a document's character and word use is from its language's.
 
-For each language, the corpus gives two reference histograms: shares of character
-classes, and shares of the language's most common words with all other words as
-one more bin. A document is held against every reference by the Jensen-Shannon
-distance, and its least distance counts. Texts that are too short for a fair
-histogram are not judged by it. Plain repetition and length rules go first.
+For each labelled language, the corpus gives two reference histograms: shares of
+character classes, and shares of the words that most of its documents have, with all
+other words as one more bin. A document is held against every reference by the
+Jensen-Shannon distance, and its least distance counts. Texts that are too short for a
+fair histogram are not judged by it, and neither are texts in a language without a
+reference: letters with hardly a common word. Plain repetition and length rules go first.
 
 All of it is column expressions. A null or empty text has no words and fails.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meetpulse.llm.common import UPPER, WHITE_SPACE, words_of
 
-#: The most common words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it as was with be by on are this from at or an not",
-    "fr": "de la le et les des en un une du que est dans qui par pour au sur pas plus ce il",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como",
-}
-ALL_WORDS = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
+#: Shares of character classes, and of each common word of any language, by language.
+References = dict[str, tuple[list[float], dict[str, float]]]
 SYMBOLS = "#*$%&|<>"
 _CLASSES = {
     "upper": UPPER,
@@ -59,13 +52,30 @@ def _total(numbers: Column, kind: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda a, b: a + b.cast(kind))
 
 
-def _measured(docs: DataFrame, text: str, *kept: Column) -> DataFrame:
+def _plain_words(text: Column) -> Column:
+    """Words in lower case without the marks that end a sentence or a part of it."""
+    return F.split(F.lower(text), "[\\x20\\x09-\\x0D.,;:!?]+")
+
+
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang",
+                 most: int = 25) -> list[str]:
+    """The words that most documents of each language have, of all languages together."""
+    held = (docs.where(F.col(lang).isNotNull())
+            .select(F.col(lang).alias("lang"),
+                    F.explode(F.array_distinct(_plain_words(F.col(text)))).alias("word"))
+            .where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found = held.withColumn("place", place).where(F.col("place") <= most).select("word").distinct()
+    return sorted(row.word for row in found.collect())  # languages times ``most`` at most
+
+
+def _measured(docs: DataFrame, text: str, common: list[str], *kept: Column) -> DataFrame:
     """Character-class counts and the common words of each text, beside ``kept`` columns."""
     value = F.coalesce(F.col(text), F.lit(""))
-    plain = F.split(F.lower(value), "[\\x20\\x09-\\x0D.,;:!?]+")
+    plain = _plain_words(value)
     reduced = docs.select(
         *kept, value.alias("text"), words_of(value).alias("words"),
-        F.filter(plain, lambda w: w.isin(ALL_WORDS)).alias("common"),
+        F.filter(plain, lambda w: w.isin(common)).alias("common"),
         _reduced(value).alias("reduced")).withColumn("n_symbols", _count(F.col("reduced"), "#"))
     count = {name: _count(F.col("reduced"), stand) for name, stand in _STANDS.items()}
     count["lower"] = F.length("text") - F.length("reduced")
@@ -73,13 +83,14 @@ def _measured(docs: DataFrame, text: str, *kept: Column) -> DataFrame:
     return reduced.withColumn("classes", F.array(*map(count.get, _CLASSES), F.length("text")))
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang"
-                        ) -> dict[str, tuple[list[float], list[float]]]:
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
+                        most: int = 25) -> References:
     """Shares of character classes and of common words for each language, over all rows.
 
-    Languages without a text get no reference.
+    Each language adds ``most`` common words. Languages without a text get no reference.
     """
-    measured = _measured(docs.where(F.col(lang).isin(list(COMMON_WORDS))), text,
+    common = common_words(docs, text, lang, most)
+    measured = _measured(docs.where(F.col(lang).isNotNull()), text, common,
                          F.col(lang).alias("lang"))
     n = len(_CLASSES) + 1
     bins = F.concat(
@@ -97,9 +108,8 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang"
     for language, found in counted.items():
         if found[str(n - 1)] and found["words"]:
             classes = [found[str(i)] / found[str(n - 1)] for i in range(n - 1)]
-            words = [found.get(f"w:{w}", 0) / found["words"] for w in ALL_WORDS]
             references[language] = ([*classes, max(0.0, 1 - sum(classes))],
-                                    [*words, max(0.0, 1 - sum(words))])
+                                    {w: found.get(f"w:{w}", 0) / found["words"] for w in common})
     return references
 
 
@@ -118,18 +128,26 @@ def _class_distance(reference: list[float]) -> Column:
         (_part(p, F.lit(q)) for p, q in zip(shares, reference)), F.lit(0.0))))
 
 
-def _word_distance(reference: list[float]) -> Column:
-    """``word_shares`` lists only the bins that the document has.
+def _word_distance(words: dict[str, float]) -> Column:
+    """``word_shares`` lists only the bins that the document has; the last is all other words.
 
     A bin that only the reference has adds half its share.
     """
+    reference = [*words.values(), max(0.0, 1 - sum(words.values()))]
     shares = F.array(*map(F.lit, reference))
     present = F.transform("word_shares", lambda s: _part(s.share, F.element_at(shares, s.bin))
                           - F.element_at(shares, s.bin) / 2)
     return F.sqrt(F.greatest(F.lit(0.0), F.lit(0.5) * sum(reference) + _total(present, "double")))
 
 
-def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], list[float]]],
+def _in_no_known_language() -> Column:
+    """Hardly a common word, though most characters are letters or spaces."""
+    letters = F.length("text") - F.length(F.regexp_replace("text", "[\\p{L}\\p{M}\\s]+", ""))
+    return F.when(100 * F.size("common") < F.size("words"),
+                  4 * letters >= 3 * F.length("text")).otherwise(False)
+
+
+def divergence_rules(docs: DataFrame, references: References,
                      doc_id: str = "doc_id", text: str = "text", min_words: int = 10,
                      max_repeated: int = 20, min_chars: int = 200, max_class_distance: float = 0.25,
                      min_histogram_words: int = 200, max_word_distance: float = 0.3) -> DataFrame:
@@ -141,7 +159,8 @@ def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], l
     ``min_chars`` characters and ``min_histogram_words`` words.
     """
     word = lambda i: F.get("words", i)
-    measured = _measured(docs, text, F.col(doc_id).alias("doc_id"))
+    common = list(next(iter(references.values()))[1]) if references else []
+    measured = _measured(docs, text, common, F.col(doc_id).alias("doc_id"))
     size = F.size("words")
     windows = F.transform(
         F.slice("words", 1, F.greatest(size - (WINDOW - 1), F.lit(0))),
@@ -154,14 +173,15 @@ def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], l
         (F.length("text") - F.get("classes", F.lit(list(_CLASSES).index("space"))))
         .cast("bigint").alias("word_chars"),
         F.col("n_symbols").cast("bigint").alias("n_symbols"),
-        lines.alias("lines"), windows.alias("windows"), sorted_common.alias("common"))
+        lines.alias("lines"), windows.alias("windows"), sorted_common.alias("common"),
+        _in_no_known_language().alias("foreign"))
     # Most texts repeat no window and need no sorting.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     sorted_windows = F.when(repeats, F.sort_array(F.transform(
         "windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))).otherwise(
             F.array().cast("array<struct<hash:bigint,at:int>>"))
     counted = counted.select(
-        "doc_id", "classes", "n_words", "word_chars", "n_symbols", "common",
+        "doc_id", "classes", "n_words", "word_chars", "n_symbols", "common", "foreign",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         sorted_windows.alias("windows"), F.array_distinct("common").alias("distinct"))
     same = lambda h, i: F.coalesce(F.get("windows", i).hash == h.hash, F.lit(False))
@@ -169,14 +189,14 @@ def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], l
         F.filter("windows", lambda h, i: same(h, i - 1) | same(h, i + 1)), lambda h: h.at))
     first = lambda w: F.array_position("common", w)
     total = F.greatest(F.col("n_words"), F.lit(1))
-    other = F.struct(F.lit(len(ALL_WORDS) + 1).cast("int").alias("bin"),
+    other = F.struct(F.lit(len(common) + 1).cast("int").alias("bin"),
                      ((F.col("n_words") - F.size("common")) / total).alias("share"))
     word_bins = F.transform("distinct", lambda w, i: F.struct(
-        F.array_position(F.array(*map(F.lit, ALL_WORDS)), w).cast("int").alias("bin"),
+        F.array_position(F.array(*map(F.lit, common or [""])), w).cast("int").alias("bin"),
         ((F.coalesce(first(F.get("distinct", i + 1)), F.size("common") + 1) - first(w))
          / total).alias("share")))
     counted = counted.select(
-        "doc_id", "classes", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", "classes", "n_words", "word_chars", "n_symbols", "n_dup_lines", "foreign",
         places.alias("places"), F.concat(word_bins, F.array(other)).alias("word_shares"))
     # Windows that overlap share words, so each adds the words up to the next one.
     covered = _total(F.transform("places", lambda p, i: F.least(
@@ -184,7 +204,7 @@ def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], l
     least = lambda distance, side: F.least(
         *(distance(reference[side]) for reference in references.values()), F.lit(1.0), F.lit(1.0))
     judged = counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "foreign",
         covered.alias("n_repeat_words"), F.get("classes", F.lit(len(_CLASSES))).alias("n_chars"),
         (least(_class_distance, 0) if references else F.lit(0.0)).alias("class_distance"),
         (least(_word_distance, 1) if references else F.lit(0.0)).alias("word_distance"))
@@ -193,4 +213,5 @@ def divergence_rules(docs: DataFrame, references: dict[str, tuple[list[float], l
     strange = ((F.col("n_chars") >= min_chars) & (F.col("class_distance") > max_class_distance)
                | (F.col("n_words") >= min_histogram_words)
                & (F.col("word_distance") > max_word_distance))
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & ~strange}).drop("n_chars")
+    kept = ~failed & (F.col("foreign") | ~strange)
+    return judged.withColumns({"base_failed": failed, "kept": kept}).drop("n_chars", "foreign")

@@ -71,10 +71,7 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def features(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        grams = ngram_counts(text)
-        if grams is None:
-            return None
+    def features(self, grams: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         buckets, counts = grams
         values = (1 + np.log(counts)) * self.idf[buckets]
         return buckets, values / max(float(np.sqrt(values @ values)), 1e-9)
@@ -84,10 +81,10 @@ class LanguageModel:
         return values @ self.weights[buckets]
 
     def predict(self, text: str) -> tuple[str, float]:
-        features = self.features(text)
-        if features is None or not self.languages:
+        grams = ngram_counts(text)
+        if grams is None or not self.languages:
             return UNDETERMINED, 0.0
-        shares = _softmax(self.logits(features) / self.temperature)
+        shares = _softmax(self.logits(self.features(grams)) / self.temperature)
         best = int(shares.argmax())
         return self.languages[best], float(shares[best])
 
@@ -125,6 +122,14 @@ def _document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return frequencies, total
 
 
+def _grams(column: pa.Array) -> pa.Array:
+    """The n-gram counts of each text: ``BUCKETS`` numbers at most, however long it is."""
+    rows = [grams and {"buckets": grams[0], "counts": grams[1]}
+            for grams in map(ngram_counts, texts(column))]
+    give_back_memory()
+    return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
+
+
 def _sample_by_language(labelled: DataFrame, text: str, lang: str, most: int,
                         least: int) -> DataFrame:
     """About ``most`` rows, shared out as the languages are, but ``least`` of each at least.
@@ -159,10 +164,13 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     if not total:
         return LanguageModel([], frequencies, np.zeros((BUCKETS, 0)))
     idf = np.log((1 + total) / (1 + frequencies)) + 1
-    sample = _sample_by_language(labelled, text, lang, max_sample, min_per_language).collect()
-    languages = sorted({row[1] for row in sample})
+    sample = (_sample_by_language(labelled, text, lang, max_sample, min_per_language)
+              .select(F.arrow_udf(_grams, "struct<buckets:array<int>,counts:array<int>>")("text")
+                      .alias("grams"), "lang").collect())
+    languages = sorted({row.lang for row in sample})
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
-    rows = [(f, languages.index(row[1])) for row in sample if (f := model.features(row[0]))]
+    rows = [(model.features(tuple(map(np.array, row.grams))), languages.index(row.lang))
+            for row in sample if row.grams]
     held_back = rows[::5] if len(rows) >= 50 else []
     fitted = [r for i, r in enumerate(rows) if i % 5] if held_back else rows
     model.weights = _ftrl(fitted, len(languages), alpha, beta, l1, l2, epochs)

@@ -38,17 +38,25 @@ TEMPLATES = [
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms
         of the GNU General Public License as published by the Free Software Foundation"""),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
-        International License"""),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by", """This work is licensed under a Creative Commons Attribution 4.0 International
-        License"""),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are
         permitted provided that the following conditions are met"""),
     ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"""),
 ]
 
+#: Creative Commons licences by label.
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+for _label, _name in CREATIVE_COMMONS.items():
+    TEMPLATES.append((_label, f"Licensed under {_label.upper().replace('-', ' ', 1)} 4.0."))
+    TEMPLATES += [(_label, f"This work is licensed under {article} Creative Commons {_name} 4.0 "
+                           "International License") for article in ("a", "the")]
+
 #: Bytes that are not in a word become spaces; A to Z become lower case.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -192,6 +200,22 @@ class LicenseAutomaton:
                       for t, c in done)
 
 
+def fullest_spans(spans: list[tuple[str, int, int, float]], min_covered: float
+                  ) -> list[tuple[str, int, int, float]]:
+    """Spans that cover enough of their template; where two overlap, the fuller one.
+
+    Licences share much of their wording, so a notice partly matches those of its kin too.
+    """
+    kept: list[tuple[str, int, int, float]] = []
+    fullness = lambda span: (span[3], span[2] - span[1])
+    for span in sorted((s for s in spans if s[3] >= min_covered), key=lambda s: (s[1], s[2], s[0])):
+        if not kept or span[1] >= kept[-1][2]:
+            kept.append(span)
+        elif fullness(span) > fullness(kept[-1]):
+            kept[-1] = span
+    return kept
+
+
 def license_scan(text: str | Column, templates: list[tuple[str, str]] = TEMPLATES,
                  phrases: dict[str, str] = PHRASES, min_run: int = 4, max_gap: int = 8,
                  min_covered: float = 0.8) -> Column:
@@ -209,12 +233,12 @@ def license_scan(text: str | Column, templates: list[tuple[str, str]] = TEMPLATE
         for raw in raw_texts(column):
             sequence = words(raw)
             places, runs = automaton.scan(sequence, min_run)
-            spans = automaton.spans(runs, max_gap) if runs else []
+            spans = fullest_spans(automaton.spans(runs, max_gap), min_covered) if runs else []
             rows.append({
                 "n_words": len(sequence),
                 "places": [{"label": a, "start": s} for a, s in places],
                 "spans": [{"label": a, "start": s, "stop": e, "covered": c}
-                          for a, s, e, c in spans if c >= min_covered]})
+                          for a, s, e, c in spans]})
         return pa.array(rows, type=_ARROW_TYPE)
 
     return scan(text)

@@ -8,7 +8,8 @@ to one: a question with new values repeats each of them wherever the original
 repeats its own. Runs that stand there word for word count in any case.
 
 All of it is column expressions and joins. A null or empty text has no runs. An
-item with fewer words than a run is sought as a whole, down to ``min_words``.
+item with fewer words than a run is sought as a whole. Where a template says too little,
+because an item is very short or mostly numbers, its exact words and values are sought.
 """
 
 from __future__ import annotations
@@ -40,8 +41,12 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}%\\x01-\\x05]+"), "")
 
 
-def _runs(docs: DataFrame, key: str, text: str, sizes: list[int]) -> DataFrame:
-    """``(key, at, size, run, slots)``: every run of the given sizes in each text."""
+def _runs(docs: DataFrame, key: str, text: str, sizes: list[int], exact_below: int) -> DataFrame:
+    """``(key, run, at, slots, telling)``: every run of the given sizes in each text.
+
+    A run is ``telling`` if it has ``exact_below`` words or more and slots for half of them
+    at most. The hash of any other run covers the values in its slots as well.
+    """
     words = docs.select(F.col(key).alias(key), template_words(F.col(text)).alias("words"))
     is_slot = lambda w: w < _LAST_SLOT
     hashed = words.select(
@@ -53,23 +58,30 @@ def _runs(docs: DataFrame, key: str, text: str, sizes: list[int]) -> DataFrame:
         hashes = F.slice("hashes", 1, F.greatest(F.size("hashes") - (size - 1), F.lit(0)))
         return F.transform(hashes, lambda h, i: F.struct(
             F.xxhash64(F.lit(size), h, *(F.get("hashes", i + k) for k in range(1, size)))
-            .alias("run"), i.alias("at"),
+            .alias("run"), i.alias("at"), F.lit(size).alias("size"),
             F.when(F.col("slotted"), F.filter(F.slice("words", i + 1, F.lit(size)), is_slot))
             .alias("slots")))
 
-    return hashed.select(key, F.inline(F.concat(*map(runs, sizes))))
+    few_slots = F.when(F.col("slots").isNull(), True).otherwise(F.size("slots") * 2 <= F.col("size"))
+    telling = (F.col("size") >= exact_below) & few_slots
+    found = hashed.select(key, F.inline(F.concat(*map(runs, sizes)))).withColumn("telling", telling)
+    return found.select(key, "at", "slots", "telling", F.when(F.col("telling"), F.col("run"))
+                        .otherwise(F.xxhash64("run", "slots")).alias("run"))
 
 
 def template_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                    item_id: str = "item_id", text: str = "text", run_words: int = 8,
-                   min_words: int = 5, min_covered: float = 0.3,
+                   min_words: int = 1, exact_below: int = 5, min_covered: float = 0.3,
                    max_shift: int = 16) -> DataFrame:
     """``(doc_id, item_id, covered, same_values)`` for each item found in a document.
 
     ``covered`` is the share of the item's runs that stand in one passage of the
     document, ``same_values`` whether its numbers, names and units are unchanged.
     Up to ``max_shift`` words may be put in or left out between two runs.
-    Runs with more slots than half their words say too little and don't count.
+    Runs with more slots than half their words say too little and count only for items
+    that have no others; they must stand there with the same values, and so must items of
+    fewer than ``exact_below`` words. An item of one word stands wherever that word does;
+    ``min_words`` leaves such items out. Documents without an id count as one.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("item_text"))
     lengths = items.select(F.least(F.size(template_words(F.col("item_text"))), F.lit(run_words))
@@ -80,20 +92,20 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
         return docs.sparkSession.createDataFrame(
             [], f"doc_id {kind}, item_id {dict(items.dtypes)['item_id']}, covered double, "
                 "same_values boolean")
-    telling = (F.size(F.coalesce("slots", F.array().cast("array<string>"))) * 2 <= run_words)
     # A short item has one run, its whole text; a longer one only runs of the full size.
     parts = [_runs(items.where(F.size(template_words(F.col("item_text"))) == size)
                    if size < run_words else
                    items.where(F.size(template_words(F.col("item_text"))) >= size),
-                   "item_id", "item_text", [size]) for size in sizes]
+                   "item_id", "item_text", [size], exact_below) for size in sizes]
     wanted = parts[0]
     for part in parts[1:]:
         wanted = wanted.union(part)
-    wanted = wanted.where(telling).select("item_id", "run", F.col("at").alias("item_at"),
-                                          F.col("slots").alias("item_slots"))
+    any_telling = F.max("telling").over(Window.partitionBy("item_id"))
+    wanted = (wanted.withColumn("any_telling", any_telling).where("telling or not any_telling")
+              .select("item_id", "run", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")))
     totals = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_runs"))
     found = (_runs(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("doc_text")),
-                   "doc_id", "doc_text", sizes)
+                   "doc_id", "doc_text", sizes, exact_below).drop("telling")
              .join(broadcast_if_small(wanted), "run"))
     # Runs without slots have null for them.
     changed = F.coalesce(F.col("item_slots") != F.col("slots"), F.lit(False))

@@ -67,3 +67,15 @@ def test_licence_templates_survive_small_changes(spark):
     row = spark.createDataFrame([(changed,)], "text string").select(
         license_scan.license_scan("text").alias("s")).head()
     assert [s.label for s in row.s.spans] == ["mit"] and row.s.spans[0].covered > 0.9
+
+
+def test_creative_commons_notices_get_their_own_label(spark):
+    names = {"by": "", "by-sa": "-ShareAlike", "by-nd": "-NoDerivatives", "by-nc": "-NonCommercial",
+             "by-nc-sa": "-NonCommercial-ShareAlike", "by-nc-nd": "-NonCommercial-NoDerivatives"}
+    texts = [(f"cc-{short}", text) for short, name in names.items() for text in (
+        f"Notes. This work is licensed under a Creative Commons Attribution{name} 4.0 International License.",
+        f"This work is licensed under the Creative Commons Attribution{name} 4.0 International License, see",
+        f"Licensed under CC {short.upper()} 4.0. Notes.")]
+    found = (spark.createDataFrame(texts, "label string, text string")
+             .select("label", license_scan.license_scan("text").spans.label.alias("labels")).collect())
+    assert {(r.label, *r.labels) for r in found} == {(f"cc-{short}",) * 2 for short in names}

@@ -135,6 +135,25 @@ def test_leaks_with_other_values_must_be_consistent(spark, odd, empty):
     assert template_leaks(docs, benchmark.where("item_id = 2")).count() == 0
 
 
+def test_items_that_are_short_or_mostly_numbers(spark):
+    """Without a telling template they are found with their own words and values only."""
+    items = {1: "Compute 12 34 56 78 90 11 times 5 plus 7", 2: "Who discovered penicillin first?",
+             3: "What is 7 times 8", 4: "yes"}
+    texts = {
+        1: "So now: " + items[1] + ", please.", 2: "He asked: who discovered penicillin first? Nobody knew.",
+        3: items[3] + "? And then what?", 4: items[1].replace("56", "57"), 5: "What is 7 times 9",
+        6: "who discovered first penicillin", 7: "Yes and no."}
+    docs = spark.createDataFrame([document(*t) for t in texts.items()], SCHEMA)
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    found = lambda **limits: {(r.doc_id, r.item_id) for r in template_leaks(docs, benchmark, **limits)
+                              .where("same_values and covered = 1").collect()}
+    assert found() == {(1, 1), (2, 2), (3, 3), (7, 4)}
+    assert found(min_words=3) == {(1, 1), (2, 2), (3, 3)}
+    # Five words with two values still tell enough to be found with other values.
+    changed = template_leaks(docs, benchmark).where("not same_values").collect()
+    assert [(r.doc_id, r.item_id) for r in changed] == [(5, 3)]
+
+
 def test_leaks_with_values_of_another_length(spark):
     item = ("On the first day of the long summer holidays Anna walks from the old mill to the "
             "harbour and back while Peter waits at home with the dog, so who of them has gone "
@@ -173,3 +192,21 @@ def test_divergence_rules_count_exactly(odd, empty, prose_docs):
     shouted = divergence_rules(prose_docs.withColumn("text", F.upper("text")), references)
     assert shouted.where("kept").count() == 0
     assert divergence_rules(empty, language_references(empty)).count() == 0
+
+
+def test_every_labelled_language_has_a_reference(spark, prose_docs):
+    """Russian has a reference if rows are labelled so; Greek has none and isn't judged."""
+    russian = "и в не на я что тот быть с он а по это она этот к но они мы весь".split()
+    greek = "και το να του η της με που την από για είναι στο ένα τα".split()
+    labelled = spark.createDataFrame(
+        [document(1000 + i, prose(i, russian, 250), "ru") for i in range(40)], SCHEMA)
+    docs = prose_docs.union(labelled)
+    references = language_references(docs)
+    assert set(references) == {"en", "de", "ru"} and {"the", "der", "что"} <= set(references["ru"][1])
+    marks = " ".join("%&$ §§ =+/ 17 {}" for _ in range(100))
+    others = spark.createDataFrame(
+        [document(1, prose(3, greek, 300)), document(2, prose(99, russian, 300)),
+         document(3, " ".join(f"{i}{marks[i % 40:i % 40 + 9]}" for i in range(300)))], SCHEMA)
+    kept = {r.doc_id: r.kept for r in divergence_rules(others, references).collect()}
+    assert kept == {1: True, 2: True, 3: False}
+    assert divergence_rules(labelled, references).where("not kept").count() == 0
