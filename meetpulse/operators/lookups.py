@@ -27,6 +27,9 @@ ROUTE_GROUP_EVENTS = "/streaming/group_event/"
 KEYED_ROUTES = {"country_cities": ROUTE_CITIES, "events": ROUTE_EVENT,
                 "city_groups": ROUTE_CITY_GROUPS, "group_cards": ROUTE_GROUP_EVENTS}
 
+#: Tasks that the requests for one key are dealt to at most.
+KEY_SLICES = 16
+
 
 def requests_for(requests: DataFrame, route: str) -> DataFrame:
     return requests.where(F.col("route") == F.lit(route)).select(
@@ -76,6 +79,29 @@ def _as_of(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
         F.col("since") <= F.col("requested_at"))
 
 
+def _elements_at(requests: DataFrame, rows: DataFrame, key: str, *elements: str) -> DataFrame:
+    """``request_id``, the key and an ascending list ``<element>s`` of what it held at the time.
+
+    A key's elements are gathered once, with their first arrival, and each request picks from
+    that list. So no pair of a request and an element is ever shuffled. The requests of a
+    popular key are dealt into slices, each with a copy of the list, and so to several tasks.
+    """
+    # A repeated request counts with its last time, when the view held the most.
+    asked = (requests.groupBy("request_id", F.col("arg").alias(key))
+             .agg(F.max("requested_at").alias("requested_at"))
+             .withColumn("slice", F.pmod(F.xxhash64("request_id"), F.lit(KEY_SLICES))))
+    first = rows.groupBy(key, *elements).agg(F.min("since").alias("since"))
+    held = first.groupBy(key).agg(F.min("since").alias("known_since"), *(
+        F.sort_array(F.collect_list(F.when(F.col(e).isNotNull(), F.struct(e, "since")))).alias(f"{e}s")
+        for e in elements))
+    copies = held.join(asked.select(key, "slice").distinct(), key)
+    # The merge join keeps the slices of a key apart, which a broadcast would not.
+    hits = asked.join(copies.hint("merge"), [key, "slice"]).where("known_since <= requested_at")
+    return hits.select("request_id", key, *(
+        F.filter(f"{e}s", lambda held: held.since <= F.col("requested_at"))[e].alias(f"{e}s")
+        for e in elements))
+
+
 def cities_for_country(requests: DataFrame, rows: DataFrame) -> DataFrame:
     hits = _as_of(requests_for(requests, ROUTE_CITIES), rows, "country")
     return hits.groupBy("request_id", "country").agg(
@@ -83,10 +109,8 @@ def cities_for_country(requests: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def groups_for_city(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    hits = _as_of(requests_for(requests, ROUTE_CITY_GROUPS), rows, "city")
-    return hits.groupBy("request_id", "city").agg(
-        F.sort_array(F.collect_set("group_id")).alias("group_ids"),
-        F.sort_array(F.collect_set("group_name")).alias("group_names"))
+    return _elements_at(requests_for(requests, ROUTE_CITY_GROUPS), rows, "city",
+                        "group_id", "group_name")
 
 
 def first_cards(event_rows: DataFrame) -> DataFrame:
