@@ -103,9 +103,8 @@ def _elements_at(requests: DataFrame, rows: DataFrame, key: str, *elements: str)
 
 
 def cities_for_country(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    hits = _as_of(requests_for(requests, ROUTE_CITIES), rows, "country")
-    return hits.groupBy("request_id", "country").agg(
-        F.sort_array(F.collect_set("city")).alias("cities"))
+    return _elements_at(requests_for(requests, ROUTE_CITIES), rows, "country", "city").select(
+        "request_id", "country", F.col("citys").alias("cities"))
 
 
 def groups_for_city(requests: DataFrame, rows: DataFrame) -> DataFrame:

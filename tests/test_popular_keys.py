@@ -43,3 +43,14 @@ def test_groups_of_a_popular_city(spark, tmp_path):
         assert row["group_names"] == [f"Group {n:03}" for n in range((held + 1) // 2)]
     # The lists of all answers together hold over 600,000 ids.
     assert shuffled_bytes(found) < 2_000_000
+
+
+def test_cities_of_a_popular_country(spark, tmp_path):
+    """City i comes in minute i + 1."""
+    rows = [("Milu", f"City {i:03}", at(i + 1)) for i in range(ELEMENTS)]
+    view = stored(spark, tmp_path / "view", rows, "country string, city string, since timestamp")
+    found = lookups.cities_for_country(asked(spark, tmp_path, lookups.ROUTE_CITIES), view)
+    answers = {r["request_id"]: r["cities"] for r in found.collect()}
+    assert answers == {i: [f"City {n:03}" for n in range(min(i, ELEMENTS))]
+                       for i in range(1, REQUESTS)}
+    assert shuffled_bytes(found) < 2_000_000
