@@ -3,6 +3,9 @@
 import json
 import struct
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from meetpulse.operators.decode import decode_archive
 from meetpulse.plans.archive import roll_rsvp_archive
 from meetpulse.schema import FEED_SCHEMA
@@ -63,3 +66,16 @@ def test_only_touched_buckets_are_read(spark, tmp_path):
     assert found[0]["event"] == {"event_name": None, "event_id": "17", "time": None, "event_url": None}
     assert found[0]["member"] is None
     assert found[0]["group"]["group_topics"] == [{"urlkey": None, "topic_name": "A"}]
+
+
+def test_rows_are_written_once(spark, tmp_path):
+    """New rows go to the table alone, without a copy of the batch in another folder."""
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "version", "value")])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["id", "version"])
+    for start in (0, 50):
+        rows = spark.range(start, start + 100).selectExpr("id", "id % 3 AS version", f"{start} AS value")
+        table.add_absent(rows.unionByName(rows.withColumn("value", F.lit(-1))), -F.col("value"))
+    found = {r["id"]: r["value"] for r in table.rows().collect()}
+    assert found == {i: 0 if i < 100 else 50 for i in range(150)}
+    assert not list((tmp_path / "checkpoints").rglob("part-*"))
