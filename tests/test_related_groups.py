@@ -9,6 +9,7 @@ from meetpulse.plans.groups import related_groups
 from tests import feed_oracle
 from tests.compare import duck
 from tests.conftest import tables
+from tests.shuffles import shuffled_bytes
 
 
 def brute_force(memberships, most=5):
@@ -41,3 +42,16 @@ def test_a_member_of_thousands_of_groups(spark):
     rows += [(pick.randrange(2, 60), pick.randrange(2_000)) for _ in range(3_000)]
     found = most_related(spark.createDataFrame(rows, "member_id bigint, group_id bigint"))
     assert {tuple(r) for r in found.collect()} == brute_force(rows)
+
+
+def test_busy_members_do_not_pair_all_their_groups(spark, tmp_path):
+    """Eight members are in nearly all groups, and hundreds of others in two to four."""
+    pick = random.Random(5)
+    rows = [(m, g) for m in range(8) for g in range(800) if pick.random() < 0.9]
+    rows += [(m, g) for m in range(8, 1_200) for g in pick.sample(range(800), pick.randint(2, 4))]
+    path = str(tmp_path / "memberships")
+    spark.createDataFrame(rows, "member_id bigint, group_id bigint").write.parquet(path)
+    found = most_related(spark.read.parquet(path))
+    assert {tuple(r) for r in found.collect()} == brute_force(rows)
+    # Counting all pairs of groups would shuffle over 10 million bytes.
+    assert shuffled_bytes(found) < 5_000_000
